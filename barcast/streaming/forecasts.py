@@ -1,0 +1,74 @@
+"""Streams that produce baseline forecasts."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from barcast.operators.serving import QUESTION, answer_with_baseline, replies
+from barcast.session import checkpoint
+from barcast.settings import HORIZON, LOOKBACK
+from barcast.sources.requests import parse_requests
+from barcast.sources.tables import with_double_prices
+from barcast.store.derived import refresh_forecasts
+from barcast.store.loads import load_bar_records
+from barcast.store.market import MarketStore
+from barcast.streaming.runner import Pace, run_stream
+
+_DAILY_KEY = ["date", *QUESTION.keys]
+_DAILY_KEY_SCHEMA = "date date, symbol string, n_days_backward int, n_days_forward int"
+_FORECAST_SCHEMA = f"{_DAILY_KEY_SCHEMA}, predicted_return double, final_price double"
+_REPLY_SCHEMA = (
+    f"request_id bigint, {_DAILY_KEY_SCHEMA}, "
+    "actual map<string,double>, predicted map<string,double>, error string"
+)
+
+
+def stream_forecast_requests(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Answer requests as they land, and return each day's forecasts with how often they were asked.
+
+    ``stream_replies`` gets one reply per request id, and ``requested_forecasts`` one row per day,
+    symbol and day counts. Replies are written last, since they mark a request as dealt with.
+    """
+    store = MarketStore(spark, store_dir, data_dir)
+    sent = store.table("stream_replies", _REPLY_SCHEMA)
+    forecasts = store.table("requested_forecasts", _FORECAST_SCHEMA)
+
+    def load(requests: DataFrame) -> None:
+        unanswered = parse_requests(requests).join(sent.read(), "request_id", "left_anti")
+        answers = checkpoint(answer_with_baseline(unanswered, with_double_prices(store.bars.read())))
+        made = answers.where("status = 'ok'").selectExpr(
+            *_DAILY_KEY, "predicted_return", "element_at(predicted_prices, -1) AS final_price"
+        )
+        daily = made.dropDuplicates(_DAILY_KEY)
+        forecasts.append(daily.join(forecasts.read(), _DAILY_KEY, "left_anti"))
+        sent.append(replies(answers, "date", "n_days_backward", "n_days_forward"))
+
+    run_stream(store, "requests", data_dir, "forecast_requests", load, pace)
+    answered = sent.read().where("error IS NULL")
+    demand = answered.groupBy(_DAILY_KEY).agg(F.count("*").alias("n_requests"))
+    return demand.join(forecasts.read(), _DAILY_KEY)
+
+
+def stream_latest_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    pace: Pace = Pace(),
+    lookback: int = LOOKBACK,
+    horizon: int = HORIZON,
+) -> DataFrame:
+    """Upsert bar records as they land and renew the forecasts of their symbols after each batch.
+
+    A correction can spoil any past bar and so pull older ones into the window. Forecasts are
+    therefore recomputed from the bar table, not from a bounded state.
+    """
+    store = MarketStore(spark, store_dir, data_dir)
+
+    def load(records: DataFrame) -> None:
+        load_bar_records(store, records)
+        refresh_forecasts(store, lookback, horizon)
+
+    run_stream(store, "latest_forecasts", data_dir, "bar_feed", load, pace)
+    return refresh_forecasts(store, lookback, horizon)
