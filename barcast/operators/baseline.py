@@ -21,6 +21,13 @@ def baseline_windows(samples: DataFrame, sampling: Sampling) -> DataFrame:
     return window_ends(with_baseline(samples, sampling.lookback), sampling)
 
 
+def baseline_predictions(samples: DataFrame, sampling: Sampling) -> DataFrame:
+    """One row per window, as learned models give it: ``symbol, model, end_date, targets, predicted``."""
+    predicted = f"array_repeat(naive, {sampling.horizon}) AS predicted"
+    windows = baseline_windows(samples, sampling)
+    return windows.selectExpr("symbol", "'naive' AS model", "end_date", "targets", predicted)
+
+
 def baseline_forecasts(bars: DataFrame, lookback: int, horizon: int) -> DataFrame:
     """The current forecast of each symbol that has ``lookback`` kept bars."""
     require_positive(horizon=horizon)

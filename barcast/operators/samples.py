@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame
 from barcast.functions.columns import each
 from barcast.operators.returns import labelled_rows
 from barcast.operators.series import SYMBOL, Series, with_position
+from barcast.schemas import RETURNS
+from barcast.session import checkpoint
 from barcast.settings import Sampling
 
 
@@ -67,6 +69,12 @@ def sample_rows(bars: DataFrame, sampling: Sampling) -> DataFrame:
     return with_split(trimmed_rows(bars, sampling), sampling)
 
 
+def stored_samples(bars: DataFrame, sampling: Sampling) -> DataFrame:
+    """What models need of ``sample_rows``, checkpointed for jobs that read it many times."""
+    columns = ("symbol", "date", "split", "row_no", "split_rows", *RETURNS, "targets")
+    return checkpoint(sample_rows(bars, sampling).selectExpr(*columns))
+
+
 def training_rows(bars: DataFrame, sampling: Sampling) -> DataFrame:
     """The train split alone: all that exploration may look at."""
     return sample_rows(bars, sampling).where("split = 'train'")

@@ -1,6 +1,7 @@
 """Standardise returns with statistics taken from the training windows alone."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barcast.functions.columns import each, exprs
 from barcast.operators.series import SYMBOL, Series
@@ -12,6 +13,13 @@ MIN_DEVIATION = 1e-7
 STATISTICS = (*each("{0}_mean", RETURNS), *each("{0}_variance", RETURNS))
 
 
+def _weight(lookback: int | str) -> str:
+    """SQL for the number of training windows that hold a sample row."""
+    n_windows = f"split_rows - {lookback} + 1"
+    holding = f"least(row_no + 1, split_rows - row_no, {lookback}, {n_windows})"
+    return f"if(split = 'train', greatest({holding}, 0), 0) AS _weight"
+
+
 def with_window_statistics(
     samples: DataFrame, lookback: int | str, series: Series = SYMBOL
 ) -> DataFrame:
@@ -21,16 +29,13 @@ def with_window_statistics(
     is spelled out. ``lookback`` is a number or a column. Also adds ``n_train``, the number of
     training windows; the statistics are null where it is 0.
     """
-    n_windows = f"split_rows - {lookback} + 1"
-    holding = f"least(row_no + 1, split_rows - row_no, {lookback}, {n_windows})"
-    weight = f"if(split = 'train', greatest({holding}, 0), 0) AS _weight"
 
     def weighted_mean(value: str) -> str:
         return f"try_divide(sum(_weight * {value}) {series.whole}, sum(_weight) {series.whole})"
 
     squared_deviation = "({0} - {0}_mean) * ({0} - {0}_mean)"
     return (
-        samples.selectExpr("*", weight)
+        samples.selectExpr("*", _weight(lookback))
         .selectExpr(
             "*",
             f"sum(_weight) {series.whole} DIV {lookback} AS n_train",
@@ -48,6 +53,23 @@ def fit_scalers(samples: DataFrame, lookback: int) -> DataFrame:
     return fitted.selectExpr("symbol", "n_train", *STATISTICS)
 
 
+def fit_market_scaler(samples: DataFrame, lookback: int) -> dict[str, float]:
+    """``n_train`` and the ``STATISTICS`` over the training windows of all symbols together."""
+    mean = "coalesce(try_divide(sum(_weight * {0}), sum(_weight)), 0)"
+    mean_square = "try_divide(sum(_weight * {0} * {0}), sum(_weight))"
+    pooled = samples.selectExpr("*", _weight(lookback)).selectExpr(
+        f"coalesce(sum(_weight) DIV {lookback}, 0) AS n_train",
+        *each(mean + " AS {0}_mean", RETURNS),
+        *each(f"greatest({mean_square} - pow({mean}, 2), 0) AS {{0}}_variance", RETURNS),
+    )
+    return pooled.first().asDict()
+
+
+def with_market_scores(rows: DataFrame, scaler: dict[str, float]) -> DataFrame:
+    """Add the standard scores under a scaler from ``fit_market_scaler``."""
+    return with_standard_scores(rows.withColumns({name: F.lit(scaler[name]) for name in STATISTICS}))
+
+
 def with_standard_scores(rows: DataFrame) -> DataFrame:
     """Add ``open_z`` to ``volume_z`` to rows that carry returns and ``STATISTICS``."""
     deviation = f"greatest(sqrt({{0}}_r_variance), {MIN_DEVIATION})"

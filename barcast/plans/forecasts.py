@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barcast.functions.columns import exprs
 from barcast.operators.baseline import BASELINE_CONFIG, baseline_forecasts
 from barcast.operators.forecasts import as_predictions, forecast_table, in_cents, price_maps
-from barcast.operators.serving import answer_with_baseline, replies
+from barcast.operators.serving import ANSWER_COLUMNS, answer_with_baseline, replies
 from barcast.session import checkpoint
 from barcast.settings import DEFAULT_RUN_DATE, HORIZON, LOOKBACK
 from barcast.sources.requests import parse_requests
@@ -16,15 +16,6 @@ from barcast.sources.tables import read_bars, read_table
 from barcast.store.loads import store_predictions
 from barcast.store.market import MarketStore
 
-ANSWER_COLUMNS = (
-    "request_id",
-    "status",
-    "actual_dates",
-    "actual_prices",
-    "predicted_dates",
-    "predicted_prices",
-)
-
 
 def forecast_all_symbols(
     spark: SparkSession,
