@@ -26,6 +26,8 @@ from barcast.store.tables import Table
 
 def append_unseen(table: Table, rows: DataFrame) -> None:
     """Add the rows, once each, whose id (the table's first column) is not in the table yet."""
+    if rows.isEmpty():
+        return
     held = table.read()
     row_id = held.columns[0]
     table.append(rows.select(held.columns).distinct().join(held, row_id, "left_anti"))
