@@ -51,7 +51,8 @@ def count_sorted(values: str, comparison: str, at_most: int) -> Column:
     """
     strides = ", ".join(str(2**power) for power in reversed(range(at_most.bit_length())))
     advance = f"if(get({values}, found + stride - 1) {comparison}, found + stride, found)"
-    return F.expr(f"aggregate(array({strides}), 0, (found, stride) -> {advance})")
+    search = f"aggregate(array({strides}), 0, (found, stride) -> {advance})"
+    return F.expr(f"if({values} IS NULL, 0, {search})")
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:

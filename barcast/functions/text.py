@@ -22,10 +22,13 @@ def tidy(text: Column | str) -> Column:
     return F.regexp_replace(strip(text), _BLANK + "{2,}", " ")
 
 
-def parse_day(text: Column | str) -> Column:
+def parse_day(text: Column) -> Column:
     """A real calendar day written yyyy-MM-dd, with any white space around it."""
     pattern = rf"\A{_WHITE_SPACE}*+({DAY_PATTERN}){_WHITE_SPACE}*+\z"
-    return F.regexp_extract(text, pattern, 1).try_cast("date")
+    # Nearly all texts are a day just as Spark prints it, which is quicker to see than to match.
+    day = text.try_cast("date")
+    is_plain = (day.cast("string") == text) & (text >= "0001")
+    return F.when(is_plain, day).otherwise(F.regexp_extract(text, pattern, 1).try_cast("date"))
 
 
 def parse_number(text: Column) -> Column:

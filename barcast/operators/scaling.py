@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.functions.columns import each, exprs
+from barcast.functions.columns import each
 from barcast.operators.series import SYMBOL, Series
 from barcast.schemas import MEASURES, RETURNS
 
@@ -70,11 +70,15 @@ def with_market_scores(rows: DataFrame, scaler: dict[str, float]) -> DataFrame:
     return with_standard_scores(rows.withColumns({name: F.lit(scaler[name]) for name in STATISTICS}))
 
 
-def with_standard_scores(rows: DataFrame) -> DataFrame:
-    """Add ``open_z`` to ``volume_z`` to rows that carry returns and ``STATISTICS``."""
+def standard_scores(prefix: str = "") -> list[str]:
+    """SQL for ``open_z`` to ``volume_z``, from the returns after ``prefix`` and ``STATISTICS``."""
     deviation = f"greatest(sqrt({{0}}_r_variance), {MIN_DEVIATION})"
-    scores = each(f"({{0}}_r - {{0}}_r_mean) / {deviation} AS {{0}}_z", MEASURES)
-    return rows.select("*", *exprs(*scores))
+    return each(f"({prefix}{{0}}_r - {{0}}_r_mean) / {deviation} AS {{0}}_z", MEASURES)
+
+
+def with_standard_scores(rows: DataFrame) -> DataFrame:
+    """Add the standard scores to rows that carry returns and ``STATISTICS``."""
+    return rows.selectExpr("*", *standard_scores())
 
 
 def standardize(rows: DataFrame, scalers: DataFrame) -> DataFrame:

@@ -13,9 +13,14 @@ from pyspark.sql import functions as F
 from barcast.functions.columns import count_sorted
 
 BROADCAST_BYTES = 32 * 2**20
-ROWS_PER_SALT = 250_000
+HOT_KEY_ROWS = 250_000
 MAX_HOT_KEYS = 10_000
-CUTS = 1024
+MAX_CUTS = 1024
+
+
+def _frequent_keys(rows: DataFrame, key: Sequence[str], above: int) -> DataFrame:
+    """``_key``, the hash, and ``count`` of each key that has more rows than ``above``."""
+    return rows.groupBy(F.xxhash64(*key).alias("_key")).count().where(f"count > {above}")
 
 
 def lookup(
@@ -23,20 +28,21 @@ def lookup(
     answers: DataFrame,
     key: Sequence[str],
     row_id: str,
-    rows_per_salt: int = ROWS_PER_SALT,
+    rows_per_salt: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Left-join ``answers``, which are unique per ``key``, to ``rows``, where a key may be hot.
 
-    The rows of a frequent key are spread by ``row_id`` over as many salts as they need, and its
-    answer is copied to each. Other keys join as usual.
+    Keys are counted first. The rows of a frequent one are spread by ``row_id`` over as many salts
+    as they need, and its answer is copied to each. Other keys join as usual.
     """
-    hashed = F.xxhash64(*key).alias("_key")
-    frequent = rows.groupBy(hashed).count().where(f"count > {rows_per_salt}")
+    frequent = _frequent_keys(rows, key, rows_per_salt)
+    if frequent.isEmpty():
+        return rows.join(answers, list(key), "left")
     hot = frequent.orderBy(F.desc("count"), "_key").limit(MAX_HOT_KEYS)
     salts = F.broadcast(hot.selectExpr("_key", f"ceil(count / {rows_per_salt}) AS _salts"))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        counted = side.select("*", hashed).join(salts, "_key", "left")
+        counted = side.withColumn("_key", F.xxhash64(*key)).join(salts, "_key", "left")
         return counted.selectExpr(*side.columns, f"{salt} AS _salt")
 
     spread = salted(rows, f"pmod(xxhash64({row_id}), coalesce(_salts, 1))")
@@ -62,28 +68,43 @@ def with_membership(
 
 
 def _cuts(placed: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per key, the ascending ``_place`` of its rows in a fixed-size, even sample of all rows.
+    """Per key, the ascending ``_place`` of its rows in a bounded, even sample of all rows.
 
     A key gets cuts in proportion to its share of the rows, so most keys get none.
     """
-    sample = placed.select(*key, "_place").orderBy(F.xxhash64(*key, "_place"), *key, "_place")
+    shuffled = placed.select(*key, "_place").orderBy(F.xxhash64(*key, "_place"), *key, "_place")
     cuts = F.sort_array(F.collect_list("_place")).alias("_cuts")
-    return sample.limit(CUTS).groupBy(*key).agg(cuts)
+    return shuffled.limit(MAX_CUTS).groupBy(*key).agg(cuts)
 
 
 def _block() -> Column:
-    return count_sorted("_cuts", "< _place", at_most=CUTS)
+    return count_sorted("_cuts", "< _place", at_most=MAX_CUTS)
 
 
 def with_previous(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], columns: Sequence[str]
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
-    """Add ``previous``: ``columns`` of the key's preceding row. ``order`` is unique in a key.
+    """Add ``previous``: ``columns`` of the key's preceding row, as a struct.
 
-    A large key is cut into blocks that different tasks sort. The row at a cut ends one block and
-    is lent to the next, as the predecessor of that block's first row.
+    Rows that agree in ``key`` and ``order`` must be copies, and come out once. If some key is hot,
+    keys are cut into blocks that different tasks sort. The row at a cut ends one block and is lent
+    to the next, as the predecessor of that block's first row.
     """
     placed = rows.withColumn("_place", F.struct(*order))
+    if _frequent_keys(rows, key, hot_key_rows).isEmpty():
+        in_key = Window.partitionBy(*key).orderBy(*order)
+        paired = placed.select(
+            *rows.columns,
+            F.lag(F.struct(*columns)).over(in_key).alias("previous"),
+            F.lag("_place").over(in_key).eqNullSafe(placed["_place"]).alias("_is_copy"),
+        )
+        return paired.where("NOT _is_copy").drop("_is_copy")
+
+    placed = rows.distinct().withColumn("_place", F.struct(*order))
     homed = placed.join(F.broadcast(_cuts(placed, key)), list(key), "left")
     blocks = "explode(if(get(_cuts, _home) = _place, array(_home, _home + 1), array(_home)))"
     in_block = Window.partitionBy(*key, "_block").orderBy(*order)

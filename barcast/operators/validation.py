@@ -69,7 +69,7 @@ def _with_listed(rows: DataFrame, companies: DataFrame, row_id: str) -> DataFram
 
 def judge_bar_records(records: DataFrame, companies: DataFrame) -> DataFrame:
     """Judge ``bar_feed`` records one by one, adding ``day``, their parsed date. Nulls may load."""
-    dated = records.withColumn("day", parse_day("date"))
+    dated = records.withColumn("day", parse_day(records["date"]))
     rules = {
         "no_symbol": "symbol IS NULL",
         "unknown_symbol": "symbol IS NOT NULL AND NOT is_listed",
@@ -125,7 +125,7 @@ def judge_pages(pages: DataFrame) -> DataFrame:
         "repeated_symbol": _repeats("members.symbol"),
         "too_long": f"exists(members, member -> {_any_too_long('member.')})",
     }
-    return _judge(pages.distinct().withColumn("members", members), rules)
+    return _judge(pages.withColumn("members", members), rules)
 
 
 _PREDICTION_RULES = {

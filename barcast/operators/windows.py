@@ -70,9 +70,9 @@ def segments(
     )
 
 
-def expand_windows(packed: DataFrame, lookback: int, flat: bool = False) -> DataFrame:
+def expand_windows(packed: DataFrame, flat: bool = False) -> DataFrame:
     """One row per window of ``segments``; ``features`` is a list of rows, or one flat list."""
-    width = len(RETURNS) if flat else 1
+    span, width = "(size(dates) - n_windows)", len(RETURNS) if flat else 1
     if flat:
         packed = packed.withColumn("inputs", F.flatten("inputs"))
     return packed.selectExpr("*", "posexplode(targets) AS (offset, window_targets)").selectExpr(
@@ -80,8 +80,8 @@ def expand_windows(packed: DataFrame, lookback: int, flat: bool = False) -> Data
         "split",
         "first_window + offset AS window_no",
         "dates[offset] AS start_date",
-        f"dates[offset + {lookback - 1}] AS end_date",
-        f"slice(inputs, offset * {width} + 1, {lookback * width}) AS features",
+        f"dates[offset + {span}] AS end_date",
+        f"slice(inputs, offset * {width} + 1, ({span} + 1) * {width}) AS features",
         "window_targets AS targets",
     )
 

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from barcast.functions.columns import each, exprs, row_per
-from barcast.operators.baseline import baseline_windows, with_baseline
+from barcast.operators.baseline import baseline_predictions, baseline_windows, with_baseline
 from barcast.operators.returns import kept_bars, with_targets
 from barcast.operators.samples import sample_rows
-from barcast.operators.scoring import leaderboard, mean_errors
+from barcast.operators.scoring import leaderboard, mean_errors, prediction_steps
 from barcast.operators.sectors import with_sector
 from barcast.operators.series import SYMBOL, with_trailing_means
 from barcast.schemas import PRICE_RETURNS
@@ -23,6 +23,14 @@ def _test_windows(bars: DataFrame, sampling: Sampling) -> DataFrame:
     return baseline_windows(sample_rows(bars, sampling).where("split = 'test'"), sampling)
 
 
+def naive_forecast(
+    spark: SparkSession, data_dir: str, *, sampling: Sampling = Sampling()
+) -> DataFrame:
+    """The baseline's prediction for every test window and day ahead, shaped like a learned model's."""
+    test = sample_rows(read_bars(spark, data_dir), sampling).where("split = 'test'")
+    return prediction_steps(baseline_predictions(test, sampling))
+
+
 def evaluate_naive(
     spark: SparkSession, data_dir: str, *, sampling: Sampling = Sampling()
 ) -> DataFrame:

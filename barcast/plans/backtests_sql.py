@@ -7,6 +7,11 @@ from barcast.schemas import PRICE_RETURNS
 _STEPS = "range(1, 6) AS steps(step)"
 _ERRORS = "avg(miss * miss) AS mse, avg(abs(miss)) AS mae"
 
+BASELINE_PREDICTIONS = f"""WITH {SERIES}
+SELECT symbol, end_date, step::INT AS step, end_targets[step] AS actual, naive AS predicted
+FROM windows, {_STEPS} WHERE split = 'test'
+"""
+
 BASELINE_ERRORS = f"""WITH {SERIES},
 misses AS (
     SELECT symbol, split, 'start' AS anchor, unnest(start_targets) - naive AS miss FROM windows

@@ -20,9 +20,9 @@ from barcast.store.market import MarketStore
 
 def html_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbol, name and sector in each row of every page's member table, not yet validated."""
-    pages = read_table(spark, data_dir, "company_pages").select("page_id", "html").distinct()
+    pages = read_table(spark, data_dir, "company_pages")
     rows = pages.select("page_id", F.posexplode(page_members("html")).alias("index", "member"))
-    return rows.selectExpr("page_id", "index + 1 AS row_no", "member.*")
+    return rows.selectExpr("page_id", "index + 1 AS row_no", "member.*").distinct()
 
 
 def clean_company_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barcast.functions.columns import exprs, labels_where, row_per
+from barcast.functions.columns import any_of, each, exprs, first_label_where, labels_where, row_per
 from barcast.operators.returns import kept_bars, labelled_rows, with_returns, with_targets
 from barcast.operators.samples import (
     sample_rows,
@@ -15,7 +15,7 @@ from barcast.operators.samples import (
     with_trim_verdict,
 )
 from barcast.operators.series import latest, with_position
-from barcast.schemas import BAR_COLUMNS, PRICE_RETURNS, RETURNS
+from barcast.schemas import BAR_COLUMNS, MEASURES, PRICE_RETURNS, RETURNS
 from barcast.settings import (
     BATCH_SIZE,
     DEPLOYMENT_RATIOS,
@@ -37,6 +37,26 @@ def log_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.select("symbol", "date", "previous_date", *RETURNS)
 
 
+def dropped_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars that never become features, with the ``reason`` and the returns that are ``missing``.
+
+    It shows where a repair of the bar table would win samples back: one bad value costs two days.
+    """
+    reason = first_label_where(
+        {
+            "bad_value": any_of(each("{0} IS NULL OR {0} <= 0", MEASURES)),
+            "first_bar": "previous_date IS NULL",
+            "after_bad_value": "true",
+        }
+    )
+    missing = {name: f"{name} IS NULL" for name in RETURNS}
+    return (
+        with_returns(read_bars(spark, data_dir))
+        .where(any_of(missing.values()))
+        .select("symbol", "date", reason.alias("reason"), labels_where(missing).alias("missing"))
+    )
+
+
 def build_feature_table(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, horizon: int = HORIZON
 ) -> DataFrame:

@@ -1,10 +1,19 @@
 """What the jobs in ``features`` return with their default options, in DuckDB's SQL."""
 
 from barcast.plans.shared_sql import RETURN_LIST, SERIES, listed, long_returns
-from barcast.schemas import PRICE_RETURNS
+from barcast.schemas import MEASURES, PRICE_RETURNS, RETURNS
 
 LOG_RETURNS = f"WITH {SERIES} SELECT symbol, date, previous_date, {RETURN_LIST} FROM returns"
 
+DROPPED_BARS = f"""WITH {SERIES}
+SELECT symbol, date,
+    CASE WHEN ({listed("{0} > 0", MEASURES, " AND ")}) IS NOT TRUE THEN 'bad_value'
+        WHEN previous_date IS NULL THEN 'first_bar' ELSE 'after_bad_value' END AS reason,
+    list_filter([{listed("CASE WHEN {0} IS NULL THEN '{0}' END", RETURNS)}],
+        lambda name: name IS NOT NULL) AS missing
+FROM returns ANTI JOIN kept USING (symbol, date)
+"""
+
 FEATURE_TABLE = f"""WITH {SERIES}
 SELECT symbol, date, open, high, low, close, volume, {RETURN_LIST},
     {listed("lead(close_r, {0}) OVER w AS close_r{0}", range(1, 6))}

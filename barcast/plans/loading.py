@@ -17,7 +17,7 @@ from barcast.operators.validation import judge_attempts
 from barcast.schemas import BAR_COLUMNS, COMPANY_COLUMNS, PREDICTION_KEY, PRICE_TYPE
 from barcast.session import checkpoint
 from barcast.sources.csv_bars import CSV_COLUMNS, CSV_DIALECT, csv_schema
-from barcast.sources.tables import read_table
+from barcast.sources.tables import read_files, read_table
 from barcast.store.derived import refresh_returns
 from barcast.store.lifecycle import delete_companies, drop_store, fill_store
 from barcast.store.loads import (
@@ -38,14 +38,11 @@ def init_market_store(
     Tables that exist are kept, unless ``recreate`` asks for the store to be dropped first.
     """
     store = MarketStore(spark, store_dir)
-    tables = {
-        "companies": store.companies,
-        "daily_bars": store.bars,
-        "predictions": store.predictions,
-    }
+    tables = store.main_tables
+    inputs = [read_files(spark, data_dir, name) for name in tables]
     if recreate:
         drop_store(store)
-    fill_store(store, *(read_table(spark, data_dir, name) for name in tables))
+    fill_store(store, *inputs)
 
     def report(name: str) -> DataFrame:
         day = "date(NULL)" if name == "companies" else "date"

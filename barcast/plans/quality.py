@@ -72,7 +72,7 @@ def check_domain(spark: SparkSession, data_dir: str) -> DataFrame:
         return rows.selectExpr(f"inline(array({', '.join(counts)}))")
 
     listings = with_tidy_company(read_table(spark, data_dir, "company_feed")).select("company.*")
-    records = read_table(spark, data_dir, "bar_feed").withColumn("day", parse_day("date"))
+    records = read_table(spark, data_dir, "bar_feed").withColumn("day", parse_day(F.col("date")))
     attempts = read_table(spark, data_dir, "prediction_feed")
     unfit = {"date": "date IS NOT NULL AND day IS NULL"} | {m: is_unfit(m) for m in MEASURES}
     return _stack(
@@ -174,7 +174,7 @@ def bar_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     A bar's versions are the stored one, then its records in the order in which they were fetched.
     """
     order = ("fetched_at", "record_id")
-    records = as_stored_bars(_judged_records(spark, data_dir).where("is_valid"), *order).distinct()
+    records = as_stored_bars(_judged_records(spark, data_dir).where("is_valid"), *order)
     stored = read_table(spark, data_dir, "daily_bars")
     versions = records.unionByName(stored, allowMissingColumns=True)
     changed = labels_where({name: f"NOT {name} <=> previous.{name}" for name in MEASURES})

@@ -16,7 +16,7 @@ from barcast.sources.tables import read_bars, read_table
 from barcast.store.market import MarketStore
 
 # Neighbouring windows repeat each other's bytes. Zstandard finds that; dictionaries would hide it.
-_WINDOW_FILE_OPTIONS = {"compression": "zstd", "parquet.enable.dictionary": "false"}
+_SPELLED_OUT_OPTIONS = {"compression": "zstd", "parquet.enable.dictionary": "false"}
 
 
 def build_training_windows(
@@ -25,19 +25,22 @@ def build_training_windows(
     *,
     store_dir: str | None = None,
     sampling: Sampling = Sampling(anchor="start"),
+    spelled_out: bool = False,
 ) -> DataFrame:
-    """Write ``training_windows``, one folder per split, for trainers outside Spark.
+    """Write ``training_windows``, one folder per split, and return the written windows row by row.
 
     A window is a run of consecutive trimmed rows of one split, each with its five returns. By
     default it is paired with the targets of its first row; see ``Sampling.anchor``.
+
+    On storage, overlapping windows share their rows, and ``expand_windows`` reads them back.
+    ``spelled_out`` stores each window by itself instead, which is ``lookback`` times the values.
     """
+    store = MarketStore(spark, store_dir)
     packed = segments(sample_rows(read_bars(spark, data_dir), sampling), sampling)
-    return MarketStore(spark, store_dir).publish(
-        "training_windows",
-        expand_windows(packed, sampling.lookback),
-        partition_by=["split"],
-        options=_WINDOW_FILE_OPTIONS,
-    )
+    if spelled_out:
+        windows = expand_windows(packed)
+        return store.publish("training_windows", windows, ["split"], options=_SPELLED_OUT_OPTIONS)
+    return expand_windows(store.publish("training_windows", packed, ["split"]))
 
 
 def forecast_windows(
@@ -50,7 +53,7 @@ def forecast_windows(
     samples = sample_rows(read_bars(spark, data_dir), sampling)
     shortened = samples.withColumn("split_rows", samples["split_rows"] - sampling.horizon)
     packed = segments(shortened.where("row_no < split_rows"), sampling)
-    return expand_windows(packed, sampling.lookback, flat=True).drop("window_no")
+    return expand_windows(packed, flat=True).drop("window_no")
 
 
 def deployment_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,16 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barcast.functions.columns import each
 from barcast.schemas import PRICES, SCHEMAS
+from barcast.store.market import MarketStore
+from barcast.store.tables import empty_table
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where the table lies: one Parquet file, or a folder of them."""
-    return f"{data_dir}/{name}.parquet"
+def read_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read ``<name>.parquet``, which is one file or a folder of them."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the tables in ``SCHEMAS``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one of the tables in ``SCHEMAS``; if ``data_dir`` is a store that has it, from there."""
+    stored = MarketStore(spark, data_dir).main_tables.get(name)
+    if stored and stored.version():
+        return stored.read().select(empty_table(spark, SCHEMAS[name]).columns)
+    return read_files(spark, data_dir, name)
 
 
 def with_double_prices(bars: DataFrame) -> DataFrame:
@@ -24,8 +29,3 @@ def with_double_prices(bars: DataFrame) -> DataFrame:
 def read_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the bar table for analysis."""
     return with_double_prices(read_table(spark, data_dir, "daily_bars"))
-
-
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """No rows, in a form that the optimiser knows to be empty."""
-    return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS row) LIMIT 0")

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barcast.schemas import BAR_KEY, SCHEMAS
 from barcast.session import new_folder
-from barcast.sources.tables import empty_table, read_table, table_path
-from barcast.store.tables import KeyedTable, Table, path_exists
+from barcast.store.tables import KeyedTable, Table, empty_table, path_exists
 
 
 class MarketStore:
@@ -34,6 +33,11 @@ class MarketStore:
         )
         self.retry_queue = self.table("retry_queue", SCHEMAS["api_responses"])
 
+    @property
+    def main_tables(self) -> dict[str, Table]:
+        """The company, bar and prediction tables by name."""
+        return {"companies": self.companies, "daily_bars": self.bars, "predictions": self.predictions}
+
     def table(self, name: str, schema: str | None = None, **settings) -> Table:
         """The table of this name; ``settings`` are those of ``Table``."""
         return Table(self.spark, f"{self.root}/{name}", schema, **settings)
@@ -61,6 +65,7 @@ class MarketStore:
         return table.read().select(rows.columns)
 
     def _seed(self, name: str) -> DataFrame:
-        if self.seed_dir and path_exists(self.spark, table_path(self.seed_dir, name)):
-            return read_table(self.spark, self.seed_dir, name)
+        path = f"{self.seed_dir}/{name}.parquet"
+        if self.seed_dir and path_exists(self.spark, path):
+            return self.spark.read.schema(SCHEMAS[name]).parquet(path)
         return empty_table(self.spark, SCHEMAS[name])

@@ -46,9 +46,11 @@ def test_membership_is_the_same_beyond_the_broadcast_limit(spark, rows, monkeypa
 
 
 def test_previous_is_a_lag_that_spreads_the_hot_key(rows):
-    paired = skew.with_previous(rows, ["key"], ["time", "id"], ["id"])
-    lagged = F.lag("id").over(Window.partitionBy("key").orderBy("time", "id"))
-    assert tuples(paired, "id", "previous.id") == tuples(rows, "id", lagged)
+    repeated = rows.union(rows.where("id % 3 = 0"))
+    lagged = tuples(rows, "id", F.lag("id").over(Window.partitionBy("key").orderBy("time", "id")))
+    for hot_key_rows in (2 * N_ROWS, 100):
+        paired = skew.with_previous(repeated, ["key"], ["time", "id"], ["id"], hot_key_rows)
+        assert tuples(paired, "id", "previous.id") == lagged
     assert largest_partition(paired) < N_ROWS / 6
 
 
