@@ -56,7 +56,7 @@ def _literal(text: str) -> object:
 
 
 def job_options(job: Callable[..., DataFrame], assignments: Sequence[str]) -> dict:
-    """Keyword options from texts like ``horizon=10``, ``network=gru`` or ``sampling.lookback=60``."""
+    """Options from texts like ``horizon=10``, ``network=gru`` or ``sampling.lookback=60``."""
     defaults = {"sampling": Sampling(), "training": Training()} | (job.__kwdefaults__ or {})
     options = {"run_date": datetime.date.today()} if "run_date" in defaults else {}
     for assignment in assignments:
@@ -82,7 +82,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[places], help="run a job over the whole market")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE")
-    run.add_argument("--output", help="new folder for the result; otherwise its first rows are shown")
+    run.add_argument("--output", help="new folder for the result; else its first rows are shown")
 
     one = commands.add_parser("predict", parents=[places], help="forecast one symbol, as JSON")
     one.add_argument("symbol")

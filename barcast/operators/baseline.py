@@ -12,7 +12,7 @@ BASELINE_CONFIG = '{"model":"naive"}'
 
 
 def with_baseline(rows: DataFrame, lookback: int) -> DataFrame:
-    """Add ``naive``, the baseline's prediction from the ``lookback`` rows that end with this one."""
+    """Add ``naive``, the baseline's prediction from the ``lookback`` rows up to this one."""
     return with_trailing_means(rows, naive=("close_r", lookback))
 
 
@@ -22,7 +22,7 @@ def baseline_windows(samples: DataFrame, sampling: Sampling) -> DataFrame:
 
 
 def baseline_predictions(samples: DataFrame, sampling: Sampling) -> DataFrame:
-    """One row per window, as learned models give it: ``symbol, model, end_date, targets, predicted``."""
+    """One row per window: ``symbol, model, end_date, targets, predicted``."""
     predicted = f"array_repeat(naive, {sampling.horizon}) AS predicted"
     windows = baseline_windows(samples, sampling)
     return windows.selectExpr("symbol", "'naive' AS model", "end_date", "targets", predicted)

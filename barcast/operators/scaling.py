@@ -67,7 +67,8 @@ def fit_market_scaler(samples: DataFrame, lookback: int) -> dict[str, float]:
 
 def with_market_scores(rows: DataFrame, scaler: dict[str, float]) -> DataFrame:
     """Add the standard scores under a scaler from ``fit_market_scaler``."""
-    return with_standard_scores(rows.withColumns({name: F.lit(scaler[name]) for name in STATISTICS}))
+    statistics = {name: F.lit(scaler[name]) for name in STATISTICS}
+    return with_standard_scores(rows.withColumns(statistics))
 
 
 def standard_scores(prefix: str = "") -> list[str]:

@@ -11,16 +11,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.functions.columns import count_sorted
+from barcast.settings import SEED
 
 BROADCAST_BYTES = 32 * 2**20
 HOT_KEY_ROWS = 250_000
 MAX_HOT_KEYS = 10_000
 MAX_CUTS = 1024
+_SAMPLED_PER_HOT_KEY = 200
 
 
-def _frequent_keys(rows: DataFrame, key: Sequence[str], above: int) -> DataFrame:
-    """``_key``, the hash, and ``count`` of each key that has more rows than ``above``."""
-    return rows.groupBy(F.xxhash64(*key).alias("_key")).count().where(f"count > {above}")
+def has_hot_key(rows: DataFrame, key: Sequence[Column | str], limit: int = HOT_KEY_ROWS) -> bool:
+    """Whether some key comes near ``limit`` rows, judged from a sample. It only picks a plan."""
+    share = min(1.0, _SAMPLED_PER_HOT_KEY / limit)
+    counts = rows.sample(share, SEED).groupBy(*key).count()
+    return not counts.where(f"count > {share * limit / 2}").isEmpty()
 
 
 def lookup(
@@ -32,17 +36,18 @@ def lookup(
 ) -> DataFrame:
     """Left-join ``answers``, which are unique per ``key``, to ``rows``, where a key may be hot.
 
-    Keys are counted first. The rows of a frequent one are spread by ``row_id`` over as many salts
-    as they need, and its answer is copied to each. Other keys join as usual.
+    The rows of a frequent key are spread by ``row_id`` over as many salts as they need, and its
+    answer is copied to each. Other keys join as usual.
     """
-    frequent = _frequent_keys(rows, key, rows_per_salt)
-    if frequent.isEmpty():
+    if not has_hot_key(rows, key, rows_per_salt):
         return rows.join(answers, list(key), "left")
+    hashed = F.xxhash64(*key).alias("_key")
+    frequent = rows.groupBy(hashed).count().where(f"count > {rows_per_salt}")
     hot = frequent.orderBy(F.desc("count"), "_key").limit(MAX_HOT_KEYS)
     salts = F.broadcast(hot.selectExpr("_key", f"ceil(count / {rows_per_salt}) AS _salts"))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        counted = side.withColumn("_key", F.xxhash64(*key)).join(salts, "_key", "left")
+        counted = side.select("*", hashed).join(salts, "_key", "left")
         return counted.selectExpr(*side.columns, f"{salt} AS _salt")
 
     spread = salted(rows, f"pmod(xxhash64({row_id}), coalesce(_salts, 1))")
@@ -82,28 +87,29 @@ def _block() -> Column:
 
 
 def with_previous(
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    columns: Sequence[str],
-    hot_key_rows: int = HOT_KEY_ROWS,
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """Add ``previous``: ``columns`` of the key's preceding row, as a struct.
 
-    Rows that agree in ``key`` and ``order`` must be copies, and come out once. If some key is hot,
-    keys are cut into blocks that different tasks sort. The row at a cut ends one block and is lent
-    to the next, as the predecessor of that block's first row.
+    Rows that agree in ``key`` and ``order`` must be copies, and come out once. One task sorts each
+    key, so where ``has_hot_key`` holds, use ``with_previous_in_blocks``.
     """
-    placed = rows.withColumn("_place", F.struct(*order))
-    if _frequent_keys(rows, key, hot_key_rows).isEmpty():
-        in_key = Window.partitionBy(*key).orderBy(*order)
-        paired = placed.select(
-            *rows.columns,
-            F.lag(F.struct(*columns)).over(in_key).alias("previous"),
-            F.lag("_place").over(in_key).eqNullSafe(placed["_place"]).alias("_is_copy"),
-        )
-        return paired.where("NOT _is_copy").drop("_is_copy")
+    in_key, place = Window.partitionBy(*key).orderBy(*order), F.struct(*order)
+    paired = rows.select(
+        "*",
+        F.lag(F.struct(*columns)).over(in_key).alias("previous"),
+        F.lag(place).over(in_key).eqNullSafe(place).alias("_is_copy"),
+    )
+    return paired.where("NOT _is_copy").drop("_is_copy")
 
+
+def with_previous_in_blocks(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """``with_previous`` with large keys cut into blocks that different tasks sort.
+
+    The row at a cut ends one block and is lent to the next, as its first row's predecessor.
+    """
     placed = rows.distinct().withColumn("_place", F.struct(*order))
     homed = placed.join(F.broadcast(_cuts(placed, key)), list(key), "left")
     blocks = "explode(if(get(_cuts, _home) = _place, array(_home, _home + 1), array(_home)))"

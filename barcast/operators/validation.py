@@ -110,7 +110,10 @@ def with_tidy_company(listings: DataFrame) -> DataFrame:
 
 def judge_listings(listings: DataFrame) -> DataFrame:
     """Judge ``company_feed`` listings by their tidied texts, which are added as ``company``."""
-    rules = {"no_symbol": "coalesce(company.symbol, '') = ''", "too_long": _any_too_long("company.")}
+    rules = {
+        "no_symbol": "coalesce(company.symbol, '') = ''",
+        "too_long": _any_too_long("company."),
+    }
     return _judge(with_tidy_company(listings), rules)
 
 
@@ -135,7 +138,7 @@ _PREDICTION_RULES = {
 
 
 def judge_attempts(attempts: DataFrame) -> DataFrame:
-    """Judge attempts to store a prediction. A null in the key is refused: it could never conflict."""
+    """Judge attempts to store a prediction. A key with a null is refused: it cannot conflict."""
     incomplete = any_of(each("{0} IS NULL", (*PREDICTION_KEY, "value")))
     return _judge(attempts, {"incomplete": incomplete} | _PREDICTION_RULES)
 

@@ -26,7 +26,7 @@ def _test_windows(bars: DataFrame, sampling: Sampling) -> DataFrame:
 def naive_forecast(
     spark: SparkSession, data_dir: str, *, sampling: Sampling = Sampling()
 ) -> DataFrame:
-    """The baseline's prediction for every test window and day ahead, shaped like a learned model's."""
+    """Predict every test window with the baseline, in the same shape as the learned models."""
     test = sample_rows(read_bars(spark, data_dir), sampling).where("split = 'test'")
     return prediction_steps(baseline_predictions(test, sampling))
 
@@ -71,7 +71,7 @@ def sector_horizon_errors(
 def baseline_leaderboard(
     spark: SparkSession, data_dir: str, *, sampling: Sampling = Sampling()
 ) -> DataFrame:
-    """Rank the baseline against two controls by test error: no change, and the last return again."""
+    """Rank by test error the baseline and two controls: no change, and the last return again."""
     windows = _test_windows(read_bars(spark, data_dir), sampling)
     scores = (
         windows.selectExpr("symbol", "targets", "naive", "0D AS zero", "close_r AS last")

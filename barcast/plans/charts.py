@@ -12,7 +12,7 @@ from barcast.sources.tables import read_bars, read_table
 
 
 def candles(spark: SparkSession, data_dir: str, *, n_bars: int = LOOKBACK) -> DataFrame:
-    """Each symbol's last kept bars as candles. Slots are consecutive, so closed days leave no gap."""
+    """Each symbol's last kept bars as candles, in slots that leave no gap for closed days."""
     rows = latest(kept_bars(read_table(spark, data_dir, "daily_bars")), n_bars)
     return rows.selectExpr(
         *BAR_COLUMNS, "row_no AS slot", "if(close >= open, 'up', 'down') AS direction"
@@ -22,7 +22,7 @@ def candles(spark: SparkSession, data_dir: str, *, n_bars: int = LOOKBACK) -> Da
 def return_panels(
     spark: SparkSession, data_dir: str, *, n_bars: int = TRADING_DAYS_PER_YEAR
 ) -> DataFrame:
-    """The four price returns of each symbol's last trading year, in long form for stacked panels."""
+    """The four price returns of each symbol's last trading year, in long form for panels."""
     rows = latest(kept_bars(read_bars(spark, data_dir)), n_bars)
     return rows.select("symbol", "date", row_per("series", PRICE_RETURNS, value="{0}"))
 

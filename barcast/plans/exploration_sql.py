@@ -7,8 +7,9 @@ _TRAINING = f"""{SERIES},
 training AS {long_returns("samples WHERE split = 'train'")},
 summaries AS (
     SELECT symbol, feature, count(*) AS n_rows, avg(value) AS mean, stddev_samp(value) AS stddev,
-        min(value) AS minimum, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
-        quantile_cont(value, 0.75) AS q3, max(value) AS maximum,
+        min(value) AS minimum, quantile_cont(value, 0.25) AS q1,
+        quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q3,
+        max(value) AS maximum,
         CASE WHEN count(*) >= 3 AND count(DISTINCT value) > 1 AND count(DISTINCT close_r) > 1
             THEN corr(close_r, value) END AS corr_close,
         CASE WHEN count(DISTINCT value) > 1 THEN regr_slope(close_r, value) END AS slope,

@@ -10,6 +10,7 @@ from barcast.operators.fetching import plan_loads, retry_history
 from barcast.operators.series import SYMBOL
 from barcast.operators.validation import with_tidy_company
 from barcast.schemas import BAR_COLUMNS, COMPANY_COLUMNS, DAY_COUNTS
+from barcast.session import on_all_cores
 from barcast.sources.pages import page_members
 from barcast.sources.requests import parse_requests
 from barcast.sources.responses import classify_responses, series_bars
@@ -18,9 +19,13 @@ from barcast.store.loads import accept_csv_lines
 from barcast.store.market import MarketStore
 
 
+def _classified_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classify_responses(on_all_cores(read_table(spark, data_dir, "api_responses")))
+
+
 def html_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbol, name and sector in each row of every page's member table, not yet validated."""
-    pages = read_table(spark, data_dir, "company_pages")
+    pages = on_all_cores(read_table(spark, data_dir, "company_pages"))
     rows = pages.select("page_id", F.posexplode(page_members("html")).alias("index", "member"))
     return rows.selectExpr("page_id", "index + 1 AS row_no", "member.*").distinct()
 
@@ -35,7 +40,7 @@ def clean_company_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each response is usable, rate-limited, for an unknown symbol, or malformed."""
-    responses = classify_responses(read_table(spark, data_dir, "api_responses"))
+    responses = _classified_responses(spark, data_dir)
     n_entries = "array_size(array_distinct(map_keys(series))) AS n_entries"
     return responses.selectExpr("response_id", "symbol", "status", n_entries).distinct()
 
@@ -43,9 +48,9 @@ def response_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unadjusted bars of all usable responses, typed but not yet validated.
 
-    Repeated deliveries are merged after parsing, so the bodies are never shuffled.
+    Repeated deliveries are merged after parsing, where they are much smaller.
     """
-    responses = classify_responses(read_table(spark, data_dir, "api_responses"))
+    responses = _classified_responses(spark, data_dir)
     return (
         responses.select("response_id", "symbol", F.inline(series_bars(responses["series"])))
         .select("response_id", "date_text", *BAR_COLUMNS)
@@ -55,7 +60,7 @@ def json_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's fetch history, flagging those whose last fetch ran into the rate limit."""
-    return retry_history(classify_responses(read_table(spark, data_dir, "api_responses")))
+    return retry_history(_classified_responses(spark, data_dir))
 
 
 def load_plan(spark: SparkSession, data_dir: str) -> DataFrame:

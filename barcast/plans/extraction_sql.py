@@ -43,7 +43,8 @@ _UNQUOTED = """CASE WHEN field.{0} LIKE '"%' THEN replace(field.{0}[2:-2], '""',
 CSV_TABLES = f"""
     fields AS (
         SELECT line_id, {listed(_UNQUOTED, _FIELDS)}
-        FROM (SELECT *, regexp_extract(line, '^{_LINE}$', {list(_FIELDS)}) AS field FROM csv_lines)),
+        FROM (SELECT *, regexp_extract(line, '^{_LINE}$', {list(_FIELDS)}) AS field
+            FROM csv_lines)),
     csv_bars AS (
         SELECT line_id, symbol, try_cast(date AS DATE) AS date,
             {listed("try_cast({0} AS DOUBLE) AS {0}", PRICES)}, try_cast(volume AS BIGINT) AS volume

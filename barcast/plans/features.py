@@ -38,7 +38,7 @@ def log_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dropped_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars that never become features, with the ``reason`` and the returns that are ``missing``.
+    """The bars that never become features, with the ``reason`` and the ``missing`` returns.
 
     It shows where a repair of the bar table would win samples back: one bad value costs two days.
     """
@@ -72,7 +72,7 @@ def build_feature_table(
 
 
 def last_sample(spark: SparkSession, data_dir: str, *, lookback: int = LOOKBACK) -> DataFrame:
-    """Each symbol's latest kept bars, untrimmed and numbered from the oldest: a forecast's input."""
+    """Each symbol's latest kept bars, untrimmed and numbered: the input of its next forecast."""
     rows = latest(kept_bars(read_bars(spark, data_dir)), lookback)
     return rows.select("symbol", "date", "row_no", "close", *RETURNS)
 

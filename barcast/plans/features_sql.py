@@ -56,6 +56,7 @@ placed AS (
         ELSE 'test' END THEN date END AS day
     FROM trimmed, candidates, splits)
 SELECT symbol, ratios, split, count(day) AS n_rows, min(day) AS first_date, max(day) AS last_date,
-    greatest(count(day) - 99, 0) AS n_windows, (greatest(count(day) - 99, 0) + 63) // 64 AS n_batches
+    greatest(count(day) - 99, 0) AS n_windows,
+    (greatest(count(day) - 99, 0) + 63) // 64 AS n_batches
 FROM placed GROUP BY symbol, ratios, split
 """

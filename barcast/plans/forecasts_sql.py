@@ -5,7 +5,8 @@ from barcast.plans.shared_sql import BASELINE, REQUESTS, SERIES, cents, weekday_
 FORECAST_TABLE = f"""WITH {SERIES}, {BASELINE}
 SELECT symbol, date, 'actual' AS type, close AS price FROM kept WHERE age <= 100 AND n_kept >= 100
 UNION ALL
-SELECT symbol, {weekday_after("last_date", "step")}, 'predicted', last_close * exp(step * mean_return)
+SELECT symbol, {weekday_after("last_date", "step")}, 'predicted',
+    last_close * exp(step * mean_return)
 FROM baseline, range(1, 6) AS steps(step)
 """
 

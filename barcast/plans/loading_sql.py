@@ -90,8 +90,9 @@ FROM counted
 """
 
 ATTEMPT_OUTCOMES = f"""WITH {ATTEMPTS}
-SELECT attempt_id, CASE WHEN NOT is_valid THEN 'rejected' WHEN winner_id IS NULL THEN 'already_stored'
-    WHEN winner_id = attempt_id THEN 'inserted' ELSE 'repeat' END AS outcome,
+SELECT attempt_id,
+    CASE WHEN NOT is_valid THEN 'rejected' WHEN winner_id IS NULL THEN 'already_stored'
+        WHEN winner_id = attempt_id THEN 'inserted' ELSE 'repeat' END AS outcome,
     CASE WHEN is_valid THEN winner_id END AS winner_id
 FROM attempts LEFT JOIN inserted USING ({KEY})
 """

@@ -1,6 +1,7 @@
 """Statistics pooled over sectors or the whole market.
 
 These groups grow with the data, so each is reduced to a sketch or to bins before the shuffle.
+What is broadcast back to the rows has one row per return, so five at most.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,14 +100,15 @@ def market_return_kde_approx(
         )
     )
     features = checkpoint(ranges.where("minimum < maximum"))
+    cell = F.expr(f"floor((value - minimum) / bandwidth * {_CELLS_PER_BANDWIDTH}) AS cell")
     cells = (
         values.join(F.broadcast(features), "feature")
-        .groupBy("feature", F.expr(f"floor((value - minimum) / bandwidth * {_CELLS_PER_BANDWIDTH})"))
+        .groupBy("feature", cell)
         .agg(*exprs("count(*) AS weight", "avg(value) AS centre"))
     )
     last_point = CURVE_POINTS - 1
-    edge = f"(centre {{0}} {_KERNEL_REACH} * bandwidth - minimum) / (maximum - minimum) * {last_point}"
-    first, last = each(edge, "-+")
+    point_at = f"(centre + {{0}} * bandwidth - minimum) / (maximum - minimum) * {last_point}"
+    first, last = each(point_at, (-_KERNEL_REACH, _KERNEL_REACH))
     reached = f"sequence(int(greatest(floor({first}), 0)), int(least(ceil({last}), {last_point})))"
     kernel = f"exp(-0.5 * pow(({grid_x('point')} - centre) / bandwidth, 2))"
     masses = (
@@ -129,7 +131,7 @@ def market_return_kde_approx(
 def return_pair_density(
     spark: SparkSession, data_dir: str, *, sampling: Sampling = Sampling()
 ) -> DataFrame:
-    """All symbols' open and volume returns against their close returns, counted on a 20 by 20 grid."""
+    """The market's open and volume returns against close returns, counted on a 20 by 20 grid."""
     training = training_rows(read_bars(spark, data_dir), sampling)
     rows = checkpoint(training.select("symbol", "close_r", *EXPLANATORY_RETURNS))
     points = rows.select("symbol", row_per("feature", EXPLANATORY_RETURNS, x="{0}", y="close_r"))

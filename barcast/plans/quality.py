@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barcast.functions.columns import exprs, labels_where
 from barcast.functions.text import parse_day, strip
-from barcast.operators.skew import lookup, with_previous
+from barcast.operators.skew import has_hot_key, lookup, with_previous, with_previous_in_blocks
 from barcast.operators.validation import (
     as_stored_bars,
     is_out_of_range,
@@ -36,7 +36,7 @@ def _judged_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per incoming column: its nulls, and its negative prices or volumes or day counts below one."""
+    """Per incoming column: nulls, and negative prices or volumes or day counts below one."""
 
     def count(table: str, columns: tuple[str, ...]) -> DataFrame:
         counts = (
@@ -103,7 +103,7 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The symbols of stored and incoming bars that no company has, counted before they are joined."""
+    """The symbols of stored and incoming bars that no company has, with their row counts."""
     counts = {
         table: read_table(spark, data_dir, table)
         .where("symbol IS NOT NULL")
@@ -132,7 +132,11 @@ def quarantine_bars(
         set_aside(store, "bar_feed", refused)
         return refused.select("record_id", "fetch_id", "reasons")
 
-    return run_together(spark, refuse, lambda: store.publish("loadable_bars", loadable.distinct()))[0]
+    def accept() -> DataFrame:
+        return store.publish("loadable_bars", loadable.distinct())
+
+    refused, _ = run_together(spark, refuse, accept)
+    return refused
 
 
 def fetch_batch_verdicts(
@@ -155,7 +159,7 @@ def fetch_batch_verdicts(
         verdicts = store.publish(
             "fetch_verdicts", counts.selectExpr("*", "n_invalid + n_repeated_keys = 0 AS accepted")
         )
-        decided = lookup(records, verdicts.select("fetch_id", "accepted"), ["fetch_id"], "record_id")
+        decided = lookup(records, verdicts, ["fetch_id"], "record_id")
         accepted = as_stored_bars(decided.where("accepted"), "record_id", "fetch_id", "fetched_at")
         failed = decided.where("NOT accepted").select(
             *read_table(spark, data_dir, "bar_feed").columns, "reasons"
@@ -173,13 +177,15 @@ def bar_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A bar's versions are the stored one, then its records in the order in which they were fetched.
     """
-    order = ("fetched_at", "record_id")
+    feed, order = read_table(spark, data_dir, "bar_feed"), ("fetched_at", "record_id")
     records = as_stored_bars(_judged_records(spark, data_dir).where("is_valid"), *order)
     stored = read_table(spark, data_dir, "daily_bars")
     versions = records.unionByName(stored, allowMissingColumns=True)
+    is_skewed = has_hot_key(feed, ["symbol", parse_day(feed["date"])])
+    pair_up = with_previous_in_blocks if is_skewed else with_previous
     changed = labels_where({name: f"NOT {name} <=> previous.{name}" for name in MEASURES})
     return (
-        with_previous(versions, BAR_KEY, order, MEASURES)
+        pair_up(versions, BAR_KEY, order, MEASURES)
         .where(f"previous != struct({', '.join(MEASURES)})")
         .select(
             "record_id",

@@ -3,7 +3,10 @@
 from barcast.plans.shared_sql import LISTINGS, RECORDS, UNFIT, day_of, listed, stripped
 from barcast.schemas import DAY_COUNTS, MEASURES, PREDICTION_KEY
 
-_RANGE_RULES = [("bar_feed", m, 0) for m in MEASURES] + [("prediction_feed", d, 1) for d in DAY_COUNTS]
+_RANGE_RULES = [
+    *(("bar_feed", measure, 0) for measure in MEASURES),
+    *(("prediction_feed", day_count, 1) for day_count in DAY_COUNTS),
+]
 
 RANGE_VIOLATIONS = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS n_rows,

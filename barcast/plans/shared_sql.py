@@ -26,7 +26,8 @@ def tidied(text: str) -> str:
 
 def day_of(text: str) -> str:
     """The day that the text names, or null."""
-    digits = f"regexp_extract({text}, '^[{_SPACE}]*([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})[{_SPACE}]*$', 1)"
+    day = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    digits = f"regexp_extract({text}, '^[{_SPACE}]*({day})[{_SPACE}]*$', 1)"
     return f"CASE WHEN {digits} NOT LIKE '0000%' THEN try_cast({digits} AS DATE) END"
 
 
@@ -118,7 +119,7 @@ UNFIT = {price: f"(isnan({price}) OR abs(round({price}, 6)) >= 1e9)" for price i
 }
 IS_UNFIT = f"coalesce({' OR '.join(UNFIT.values())}, false)"
 IS_NEGATIVE = f"coalesce({listed('{0} < 0', MEASURES, ' OR ')}, false)"
-# Going through text rounds the number as it is written, not its binary neighbour.
+# Through text, a half is judged on the number as it is written, not on its binary neighbour.
 STORED_VALUES = f"""{listed("try_cast({0}::VARCHAR AS DECIMAL(15, 6)) AS {0}", PRICES)},
     try_cast(round(volume) AS BIGINT) AS volume"""
 
@@ -145,8 +146,8 @@ RECORDS = record_tables()
 
 MERGED = f"""
     winners AS (
-        SELECT * FROM incoming QUALIFY
-            row_number() OVER (PARTITION BY symbol, date ORDER BY fetched_at DESC, source_id DESC) = 1),
+        SELECT * FROM incoming QUALIFY row_number() OVER (
+            PARTITION BY symbol, date ORDER BY fetched_at DESC, source_id DESC) = 1),
     merged AS (
         SELECT symbol, date, {", ".join(MEASURES)}, source_id FROM winners
         UNION ALL
@@ -192,7 +193,8 @@ KEY = "date, config, symbol, n_days_backward, n_days_forward"
 ATTEMPTS = f"""
     attempts AS (
         SELECT DISTINCT *, coalesce(date IS NOT NULL AND config IS NOT NULL AND value IS NOT NULL
-            AND length(symbol) <= 10 AND n_days_backward > 0 AND n_days_forward > 0, false) AS is_valid
+            AND length(symbol) <= 10 AND n_days_backward > 0 AND n_days_forward > 0,
+            false) AS is_valid
         FROM prediction_feed),
     inserted AS (
         SELECT {KEY}, min(attempt_id) AS winner_id

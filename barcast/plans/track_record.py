@@ -51,7 +51,7 @@ def _mean_over_steps(error: str) -> Column:
 
 
 def stored_prediction_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each usable prediction as prices on weekdays, starting from the last close known on its day."""
+    """Each usable prediction as prices on weekdays, from the last close known on its day."""
     forecasts = _as_forecasts(_usable_predictions(spark, data_dir), read_bars(spark, data_dir), 1)
     steps = forecast_steps(forecasts, "prediction_id", "symbol", "actual_dates[0] AS base_date")
     return steps.selectExpr(

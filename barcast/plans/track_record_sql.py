@@ -20,7 +20,8 @@ based AS (
     FROM usable ASOF LEFT JOIN kept ON usable.symbol = kept.symbol AND usable.date >= kept.date),
 steps AS (SELECT *, unnest(range(1, len(predicted) + 1))::INT AS step FROM based),
 paths AS (
-    SELECT prediction_id, step, symbol, base_date, {weekday_after("base_date", "step")} AS target_date,
+    SELECT prediction_id, step, symbol, base_date,
+        {weekday_after("base_date", "step")} AS target_date,
         base_close * exp(list_sum(predicted[:step])) AS price
     FROM steps WHERE n_known > 0),
 scored AS (

@@ -150,7 +150,9 @@ def target_leak_audit(
         is_beyond="{0}_reach > split_end",
     )
     counts = exprs(
-        "count(*) AS n_windows", "count_if(is_inside) AS n_inside", "count_if(is_beyond) AS n_beyond"
+        "count(*) AS n_windows",
+        "count_if(is_inside) AS n_inside",
+        "count_if(is_beyond) AS n_beyond",
     )
     anchored = windows.select("symbol", "split", per_anchor)
     return anchored.groupBy("symbol", "split", "anchor").agg(*counts)

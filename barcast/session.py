@@ -16,6 +16,7 @@ DEFAULT_CONFIG = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -72,6 +73,16 @@ def task_count(spark: SparkSession, waves: int = 1) -> int:
     return max(shuffle_partitions, waves * spark.sparkContext.defaultParallelism)
 
 
+def on_all_cores(scanned: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer partitions than there are cores, by its first column.
+
+    Raw payloads compress so well that a file too small to be split can take long to parse.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    is_narrow = scanned.rdd.getNumPartitions() < cores
+    return scanned.repartition(cores, scanned.columns[0]) if is_narrow else scanned
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     inherit = inheritable_thread_target(spark)

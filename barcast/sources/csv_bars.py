@@ -2,16 +2,25 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.functions.text import DAY_PATTERN, NUMBER_PATTERN
-from barcast.schemas import BAR_COLUMNS, BAR_KEY, MEASURES, PRICES
+from barcast.schemas import BAR_KEY, MEASURES, PRICES
 
 CSV_COLUMNS = ("date", "symbol", *MEASURES)
 
 # Quotes are doubled inside quoted fields, and white space is part of a field.
-CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_DIALECT = {
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+# Line ids leave room for files of a terabyte.
+_OFFSET_BITS = 40
 
 
 def csv_schema(price_type: str) -> str:
@@ -35,15 +44,26 @@ _LINE_PATTERN = ",".join(
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files as the table ``csv_lines``; ``line_id`` rises through each file.
+    """CSV files as the table ``csv_lines``; ``line_id`` rises through the files in name order.
 
-    Each file is read as one value to number its lines, which suits hand-kept exports.
+    Lines are numbered within each split of a file, starting from the split's byte offset. A line
+    has at least one byte, so the numbers of different splits cannot meet.
     """
-    files = spark.read.text(path, wholetext=True).selectExpr(
-        "xxhash64(_metadata.file_path) AS file_id",
-        r"posexplode(split(regexp_replace(value, '\r?\n\\z', ''), '\r?\n')) AS (index, line)",
+    lines = spark.read.text(path)
+    names = pa.array(sorted(lines.inputFiles()), pa.string())
+    files = spark.createDataFrame(pa.table({"file": names, "file_id": np.arange(len(names))}))
+    placed = lines.selectExpr(
+        "value AS line",
+        "input_file_name() AS file",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS read_order",
+    )
+    in_split = "row_number() OVER (PARTITION BY file, split_start ORDER BY read_order)"
+    return (
+        placed.selectExpr("*", f"split_start + {in_split} AS place")
+        .join(files, "file")
+        .selectExpr(f"shiftleft(file_id, {_OFFSET_BITS}) + place AS line_id", "file_id", "line")
     )
-    return files.selectExpr("shiftleft(file_id, 31) + index AS line_id", "file_id", "line")
 
 
 def with_line_fault(lines: DataFrame) -> DataFrame:
@@ -62,7 +82,7 @@ def with_line_fault(lines: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame, symbols: Sequence[str] | None = None) -> DataFrame:
     """Well-formed lines as bars with their ``line_id``, of the given symbols or of all."""
     parsed = F.from_csv("line", csv_schema("double"), CSV_DIALECT).alias("bar")
-    bars = lines.select("line_id", parsed).select("line_id", "bar.*").select(*BAR_COLUMNS, "line_id")
+    bars = lines.select("line_id", parsed).select("line_id", "bar.*")
     return bars if symbols is None else bars.where(F.col("symbol").isin(list(symbols)))
 
 

@@ -28,6 +28,10 @@ class _FirstTableBody(HTMLParser):
     def handle_comment(self, data: str) -> None:
         self._end_text()
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Read ``<![...>`` as a comment, like a browser. The base class raises on unknown kinds."""
+        return self.parse_bogus_comment(start, report)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         self._end_text()
         if (tag == "tbody" and not self._body_seen) or (tag == "table" and self._open_rows):

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from barcast.functions.columns import each
 from barcast.operators.baseline import baseline_forecasts
 from barcast.operators.returns import affected_returns, with_returns
-from barcast.schemas import BAR_COLUMNS, BAR_KEY, RETURNS
+from barcast.schemas import BAR_KEY, RETURNS
 from barcast.session import checkpoint
 from barcast.sources.tables import with_double_prices
 from barcast.store.market import MarketStore
@@ -33,8 +33,7 @@ def _symbols_changed_since(store: MarketStore, version: int) -> DataFrame | None
 
 
 def _bars_of(store: MarketStore, symbols: DataFrame | None, version: int) -> DataFrame:
-    bars = with_double_prices(store.bars.read(version))
-    return bars if symbols is None else bars.join(symbols, "symbol", "left_semi")
+    return with_double_prices(store.bars.read(version, only=symbols))
 
 
 def return_table(store: MarketStore) -> KeyedTable:
@@ -44,12 +43,19 @@ def return_table(store: MarketStore) -> KeyedTable:
     )
 
 
+def clear_returns(store: MarketStore) -> None:
+    """Bring the return table, if there is one, in line with a bar table that was just emptied."""
+    table = return_table(store)
+    if table.version():
+        table.replace(table.read().limit(0), f"{_LABEL_PREFIX}{store.bars.version()}")
+
+
 def refresh_returns(store: MarketStore) -> DataFrame:
     """Upsert the returns that bar changes have affected since the last refresh, and return them."""
     table, version = return_table(store), store.bars.version()
     reflected = _reflected_version(table)
     symbols = _symbols_changed_since(store, reflected)
-    before, after = (_bars_of(store, symbols, v).select(*BAR_COLUMNS) for v in (reflected, version))
+    before, after = _bars_of(store, symbols, reflected), _bars_of(store, symbols, version)
     affected = checkpoint(affected_returns(before, after))
     table.upsert(affected, f"{_LABEL_PREFIX}{version}")
     return affected
@@ -60,8 +66,8 @@ def refresh_forecasts(store: MarketStore, lookback: int, horizon: int) -> DataFr
 
     A correction can leave a symbol with too few kept bars. Its row is then blanked, and not shown.
     """
-    table = store.keyed_table(f"latest_forecasts_{lookback}_{horizon}", _FORECAST_SCHEMA, ["symbol"])
-    version = store.bars.version()
+    name = f"latest_forecasts_{lookback}_{horizon}"
+    table, version = store.keyed_table(name, _FORECAST_SCHEMA, ["symbol"]), store.bars.version()
     symbols = _symbols_changed_since(store, _reflected_version(table)) if table.version() else None
     forecasts = baseline_forecasts(_bars_of(store, symbols, version), lookback, horizon).selectExpr(
         "symbol",

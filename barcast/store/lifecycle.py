@@ -10,7 +10,7 @@ from barcast.operators.validation import (
     judge_stored_predictions,
 )
 from barcast.session import run_together
-from barcast.store.derived import return_table
+from barcast.store.derived import clear_returns, return_table
 from barcast.store.market import MarketStore
 from barcast.store.tables import Table
 
@@ -48,11 +48,9 @@ def fill_store(
 
 def drop_store(store: MarketStore) -> None:
     """Empty the three tables, dependants first. Their old versions stay on storage."""
-    returns = return_table(store)
     for table in (store.predictions, store.bars, store.companies):
         table.replace(table.read().limit(0), _DROPPED)
-    if returns.version():
-        returns.replace(returns.read().limit(0), f"bars.{store.bars.version()}")
+    clear_returns(store)
 
 
 def delete_companies(store: MarketStore, symbols: DataFrame) -> None:

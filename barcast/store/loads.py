@@ -18,7 +18,7 @@ from barcast.operators.validation import (
     judge_responses,
 )
 from barcast.schemas import PREDICTION_KEY
-from barcast.session import cached, checkpoint, run_together, task_count
+from barcast.session import cached, checkpoint, on_all_cores, run_together, task_count
 from barcast.sources.csv_bars import parse_lines, with_line_fault
 from barcast.store.market import MarketStore
 from barcast.store.tables import Table
@@ -41,7 +41,9 @@ def set_aside(store: MarketStore, source: str, judged: DataFrame) -> None:
 def load_listings(store: MarketStore, listings: DataFrame) -> int | None:
     """Upsert valid company listings. Returns the table's new version, or None if none was valid."""
     judged = judge_listings(listings)
-    valid = judged.where("is_valid").selectExpr("company.*", "fetched_at", "listing_id AS source_id")
+    valid = judged.where("is_valid").selectExpr(
+        "company.*", "fetched_at", "listing_id AS source_id"
+    )
     return run_together(
         store.spark,
         lambda: store.companies.upsert(valid),
@@ -51,7 +53,7 @@ def load_listings(store: MarketStore, listings: DataFrame) -> int | None:
 
 def load_pages(store: MarketStore, pages: DataFrame) -> int | None:
     """Upsert the companies of every page that is valid as a whole."""
-    with cached(judge_pages(pages)) as judged:
+    with cached(judge_pages(on_all_cores(pages))) as judged:
         members = judged.where("is_valid").selectExpr(
             "inline(members)", "fetched_at", "page_id AS source_id"
         )
@@ -75,7 +77,7 @@ def load_bar_records(store: MarketStore, records: DataFrame) -> int | None:
 
 def load_responses(store: MarketStore, responses: DataFrame) -> int | None:
     """Upsert the bars of every response that is valid as a whole; queue the rate-limited ones."""
-    parsed = judge_responses(responses, store.companies.read())
+    parsed = judge_responses(on_all_cores(responses), store.companies.read())
     with cached(parsed.withColumn("body", F.expr("if(is_valid, NULL, body)"))) as judged:
         entries = judged.where("is_valid").selectExpr("*", "inline(bars)")
         bars = as_stored_bars(entries, "fetched_at", "response_id AS source_id", date="date")
@@ -90,10 +92,10 @@ def load_responses(store: MarketStore, responses: DataFrame) -> int | None:
 def accept_csv_lines(
     store: MarketStore, lines: DataFrame, symbols: Sequence[str] | None = None
 ) -> DataFrame:
-    """Quarantine the malformed CSV lines and return the others as bars."""
+    """The well-formed lines as bars. The others replace the quarantine of the last reading."""
     judged = with_line_fault(lines)
     malformed = judged.where("fault != 'header'").selectExpr("*", "array(fault) AS reasons")
-    append_unseen(store.quarantine("csv_lines"), malformed)
+    store.quarantine("csv_lines").reset(malformed)
     return parse_lines(judged.where("fault IS NULL"), symbols)
 
 

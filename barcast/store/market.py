@@ -36,7 +36,11 @@ class MarketStore:
     @property
     def main_tables(self) -> dict[str, Table]:
         """The company, bar and prediction tables by name."""
-        return {"companies": self.companies, "daily_bars": self.bars, "predictions": self.predictions}
+        return {
+            "companies": self.companies,
+            "daily_bars": self.bars,
+            "predictions": self.predictions,
+        }
 
     def table(self, name: str, schema: str | None = None, **settings) -> Table:
         """The table of this name; ``settings`` are those of ``Table``."""

@@ -178,6 +178,18 @@ class KeyedTable(Table):
         super().__init__(spark, path, f"{schema}, {self._ORIGIN}", stamped_seed)
         self.key = key
 
+    def read(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The winning rows; ``only`` narrows them first to its values of some key columns.
+
+        Winners are picked within partitions of the first key column, where each key occurs once
+        per folder at most. Work that follows by that column reuses the shuffle.
+        """
+        folders = self._live_folders(version)
+        rows = self._read(folders)
+        if only is not None:
+            rows = rows.join(only, only.columns, "left_semi").select(rows.columns)
+        return self._newest(rows.repartition(self.key[0])) if len(folders) > 1 else rows
+
     def upsert(self, batch: DataFrame, label: str | None = None) -> int | None:
         """Merge ``batch``, which may repeat keys, and return the version; None if it is empty."""
         if batch.isEmpty():
@@ -185,7 +197,7 @@ class KeyedTable(Table):
         rows = self._stamp(batch, self._next_version())
         folders = self._live_folders()
         if self._is_due_for_rewrite(folders):
-            return self.replace(self._newest(super()._read(folders).unionByName(rows)), label)
+            return self.replace(self._newest(self._read(folders).unionByName(rows)), label)
         return self._write(self._newest(rows), "added", label)
 
     def reset(self, rows: DataFrame, label: str | None = None) -> int:
@@ -202,10 +214,6 @@ class KeyedTable(Table):
             .alias("action")
         )
 
-    def _read(self, folders: list[_Folder]) -> DataFrame:
-        rows = super()._read(folders)
-        return self._newest(rows) if len(folders) > 1 else rows
-
     def _stamp(self, rows: DataFrame, version: int) -> DataFrame:
         blank = empty_table(self.spark, self.schema)
         stamped = rows.withColumns({"updated_in": F.lit(version), "created_in": F.lit(version)})

@@ -36,7 +36,8 @@ def stream_forecast_requests(
 
     def load(requests: DataFrame) -> None:
         unanswered = parse_requests(requests).join(sent.read(), "request_id", "left_anti")
-        answers = checkpoint(answer_with_baseline(unanswered, with_double_prices(store.bars.read())))
+        bars = with_double_prices(store.bars.read(only=requests.select("symbol").distinct()))
+        answers = checkpoint(answer_with_baseline(unanswered, bars))
         made = answers.where("status = 'ok'").selectExpr(
             *_DAILY_KEY, "predicted_return", "element_at(predicted_prices, -1) AS final_price"
         )

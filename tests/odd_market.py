@@ -31,7 +31,8 @@ def random_walk(symbol, n_bars, seed, last_day=date(2024, 5, 31), memory=0.0):
     returns = 0.012 * rng.standard_t(5, n_bars)
     for index in range(1, n_bars):
         returns[index] += memory * returns[index - 1]
-    prices = 50 * np.exp(np.cumsum(returns)[:, None] + rng.normal(0, 0.004, (n_bars, 4)) * [1, 1, 1, 0])
+    around_the_close = rng.normal(0, 0.004, (n_bars, 4)) * [1, 1, 1, 0]
+    prices = 50 * np.exp(np.cumsum(returns)[:, None] + around_the_close)
     volumes = rng.integers(1_000, 5_000_000_000, n_bars)
     return [
         (symbol, last_day - timedelta(n_bars - 1 - index), *map(price, row), int(volumes[index]))
@@ -74,11 +75,12 @@ def _bar_feed(bars):
     values += [999999999.9999994, 999999999.9999996, 1e9]
     volumes = [NAN, INFINITY, -1.0, 0.5, 2.5, 0.49999999999999994, 2.0**63, 2.0**63 - 1024, None]
     dates = [None, "", "n/a", "2023-02-29", "2024-02-29", "2024-6-3", "2024-06-03 x", "0000-01-01"]
-    dates += ["  2024-06-04\r\n", "2024-06-04\xa0", "2024-06-04T00:00", "２０２４-06-05", "20240605"]
+    dates += ["\u2003 2024-06-04\r\n", "2024-06-04\xa0", "2024-06-04T00:00"]
+    dates += ["２０２４-06-05", "20240605"]
     usual = (1.5, 2.5, 1.0, 2.0)
     restated = [row for row in bars if row[0] == "LONG"][-30:]
     records = [
-        *((1, at(3), "N1", f"2024-07-{i + 1:02}", 1.0, v, 1.0, v, 5.0) for i, v in enumerate(values)),
+        *((1, at(3), "N1", f"2024-07-{i:02}", *(1.0, v) * 2, 5.0) for i, v in enumerate(values, 1)),
         *((2, at(3), "N6", f"2024-07-{i + 1:02}", *usual, v) for i, v in enumerate(volumes)),
         *((3, at(4), "N7", text, *usual, 5.0) for text in dates),
         *((4, at(4), s, "2024-06-03", *usual, 5.0) for s in [None, "long", " LONG", "", "X" * 11]),
@@ -114,7 +116,8 @@ def _api_responses():
     numbers = ["-1", "1e9", " +1.5E2 ", "", "1,204.5", "NaN", "1d", "0x10", None, 3, 2.5e-3, True]
     numbers += ["1.0000005", ".5", "5.", "\t1", [1], "Infinity"]
     bodies = [
-        *(None, "", "null", "[]", "{}", "7", '"text"', "<html>", f"[{good}]", good.replace('"', "'")),
+        *(None, "", "null", "[]", "{}", "7", '"text"', "<html>", f"[{good}]"),
+        good.replace('"', "'"),
         *(good[:-1], good[:-9], good + " x", good + "}", f"{good},{good}", f" \n{good}\n "),
         *(body(series) for series in (None, {}, [], "{}", 5, "")),
         body({"2024-06-03": entry()}, Information=None),
@@ -148,13 +151,14 @@ def _api_responses():
 
 
 def page(*rows):
-    cells = ("".join(f"<td>{text}</td>" for text in row) for row in [("Symbol", "Name", "Sector"), *rows])
-    return f"<html><table><tbody>{''.join(f'<tr>{row}</tr>' for row in cells)}</tbody></table></html>"
+    table = [("Symbol", "Name", "Sector"), *rows]
+    markup = "".join(f"<tr><td>{'</td><td>'.join(row)}</td></tr>" for row in table)
+    return f"<html><table><tbody>{markup}</tbody></table></html>"
 
 
 def _company_feed():
     listings = [
-        (1, at(5), " LONG\x1c", " Long \t\n Holdings\xa0", "Fuels\nand\tOres"),
+        (1, at(5), " LONG\x1c", "\u2003Long \t\n Holdings\xa0", "Fuels\nand\tOres"),
         (1, at(5), "LONG", "Tied, later id", None),
         (2, at(4), "LONG", "Late and old", "Media"),
         (2, at(6), "LONG", "n" * 101, "Media"),
@@ -165,7 +169,7 @@ def _company_feed():
         (3, at(4), " \t", "Blank", "Media"),
         (3, at(4), "", "Empty", "Media"),
         (3, at(4), "ELEVENCHARS", "Too long", "g" * 51),
-        (3, at(4), "A  ​  B", "Zero width is no space\n", "x\x85"),
+        (3, at(4), "A  \u200b  B", "Zero width is no space\n", "x\x85"),
         (3, at(4), "HOLES", None, None),
     ]
     rows = [(number, *listing) for number, listing in enumerate(listings, 1)]

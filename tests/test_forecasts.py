@@ -47,14 +47,15 @@ def test_documents_hold_prices_in_cents_by_date(spark, odd_dir, store_dir):
 
 
 def test_a_daily_forecast_is_stored_once_per_run_date(spark, odd_dir, store_dir):
-    def save(run_date):
-        return forecasts.save_daily_forecasts(spark, odd_dir, store_dir=store_dir, run_date=run_date)
+    def save(day):
+        return forecasts.save_daily_forecasts(spark, odd_dir, store_dir=store_dir, run_date=day)
 
     first, again = save("2024-06-04").collect(), save(date(2024, 6, 4)).collect()
     assert all(row.inserted for row in first) and not any(row.inserted for row in again)
     stored = MarketStore(spark, store_dir).predictions.read()
     added = {row.symbol: row for row in stored.where("date = '2024-06-04'").collect()}
-    assert stored.count() == spark.read.parquet(f"{odd_dir}/predictions.parquet").count() + len(first)
+    n_before = spark.read.parquet(f"{odd_dir}/predictions.parquet").count()
+    assert stored.count() == n_before + len(first)
     for row in again:
         prediction = added[row.symbol]
         assert prediction[:-1] == (row.existing_id, date(2024, 6, 4), NAIVE, row.symbol, 100, 5)

@@ -26,7 +26,8 @@ def apply(spark, function, values, data_type="string"):
 def test_tidy_agrees_with_python_on_all_white_space(spark):
     blanks = [chr(code) for code in range(sys.maxunicode) if chr(code).isspace()]
     rng = random.Random(0)
-    texts = ["".join(rng.choices([*blanks, *"ab😀​﻿᠎" * 4], k=8)) for _ in range(2000)]
+    alphabet = [*blanks, *"ab😀\u200b\ufeff\u180e" * 4]
+    texts = ["".join(rng.choices(alphabet, k=8)) for _ in range(2000)]
     texts.append("a" + " " * 200_000 + "b ")
     expected = [re.sub(r"\s\s+", " ", text.strip()) for text in texts]
     assert apply(spark, tidy, [*texts, None]) == [*expected, None]
@@ -34,7 +35,7 @@ def test_tidy_agrees_with_python_on_all_white_space(spark):
 
 
 def test_parse_day_takes_only_real_padded_days(spark):
-    texts = ["  2024-02-29\n", "2023-02-29", "2024-2-29", "2024-02-29 x", "+2024-02-29", None]
+    texts = ["\u2003 2024-02-29\n", "2023-02-29", "2024-2-29", "2024-02-29 x", "+2024-02-29", None]
     assert apply(spark, parse_day, texts) == [date(2024, 2, 29), *[None] * 5]
 
 
@@ -71,8 +72,8 @@ def test_compounding_equals_multiplying_day_by_day(spark):
 
 
 def test_half_cents_go_to_the_even_cent(spark):
-    prices = [[0.125, 0.375, 1.005, 2.675]]
-    assert apply(spark, lambda _: to_cents("value"), prices, "array<double>") == [[0.12, 0.38, 1.0, 2.68]]
+    prices, cents = [0.125, 0.375, 1.005, 2.675], [0.12, 0.38, 1.0, 2.68]
+    assert apply(spark, lambda _: to_cents("value"), [prices], "array<double>") == [cents]
 
 
 def test_count_sorted(spark):

@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from barcast.operators import skew
-from tests.support import assert_same_table, settings, tuples
+from barcast.operators import history, skew
+from barcast.plans import extraction, forecasts, loading, quality, track_record, windows
+from tests.support import assert_same_table, run_sql, settings, tuples
+from tests.test_sql_definitions import DEFINITIONS
 
 N_ROWS = 30_000
 SHUFFLED_JOINS = {
@@ -30,6 +32,35 @@ def largest_partition(frame):
     return frame.rdd.glom().map(len).max()
 
 
+def test_a_hot_key_is_found_from_a_sample(rows):
+    assert skew.has_hot_key(rows, ["key"], limit=N_ROWS // 2)
+    assert not skew.has_hot_key(rows.where("key != 'hot'"), ["key"], limit=1000)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        extraction.fetch_retry_queue,
+        forecasts.serve_naive_requests,
+        loading.init_market_store,
+        loading.insert_predictions_if_absent,
+        loading.refresh_daily_bars,
+        quality.bar_corrections,
+        quality.fetch_batch_verdicts,
+        track_record.stored_model_leaderboard,
+        windows.deployment_windows,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_jobs_give_the_same_result_on_their_large_scale_paths(spark, odd_dir, monkeypatch, job):
+    for module in (skew, quality):
+        monkeypatch.setattr(module, "has_hot_key", lambda *_: True)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(history, "ROWS_PER_SALT", 2)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_table(job(spark, odd_dir).toArrow(), run_sql(odd_dir, DEFINITIONS[job]))
+
+
 def test_lookup_is_a_left_join_that_spreads_the_hot_key(rows):
     answers = rows.where("key NOT LIKE '9%'").groupBy("key").agg(F.min("id").alias("first"))
     joined = skew.lookup(rows, answers, ["key"], "id", rows_per_salt=100)
@@ -48,8 +79,8 @@ def test_membership_is_the_same_beyond_the_broadcast_limit(spark, rows, monkeypa
 def test_previous_is_a_lag_that_spreads_the_hot_key(rows):
     repeated = rows.union(rows.where("id % 3 = 0"))
     lagged = tuples(rows, "id", F.lag("id").over(Window.partitionBy("key").orderBy("time", "id")))
-    for hot_key_rows in (2 * N_ROWS, 100):
-        paired = skew.with_previous(repeated, ["key"], ["time", "id"], ["id"], hot_key_rows)
+    for pair_up in (skew.with_previous, skew.with_previous_in_blocks):
+        paired = pair_up(repeated, ["key"], ["time", "id"], ["id"])
         assert tuples(paired, "id", "previous.id") == lagged
     assert largest_partition(paired) < N_ROWS / 6
 

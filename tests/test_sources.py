@@ -1,4 +1,4 @@
-"""Parsers of raw payloads. All pages, bodies and lines here are made up, many deliberately broken."""
+"""Parsers of raw payloads. All pages, bodies and lines here are made up, the broken ones too."""
 
 import html
 import json
@@ -11,30 +11,30 @@ from barcast.sources.csv_bars import last_restatements, read_csv_lines
 from barcast.store.loads import accept_csv_lines
 from barcast.store.market import MarketStore
 from tests.odd_market import SERIES, at, body, entry, page
-from tests.support import tuples, write_tables
+from tests.support import settings, tuples, write_tables
 
 HEADER = "<tr><th>Symbol</th></tr>"
+DECOY = page(("X", "Y", "Z"))
+NESTED = "<table><tbody><tr><td>B</td></tr></tbody></table>"
 PAGES = {
-    f"<TABLE><TBODY>{HEADER}<TR><TD><a href='x>y'>A</a>\n</TD><TD><b>B &amp; C</b><sup>[1]</sup></TD>"
-    "<TD>D</TD></TR></TBODY></TABLE>": [("A", "B & C", "[1]")],
-    f"<tbody>{HEADER}<tr><td>&nbsp;<img alt=x></td><td>\x1cA  a </td><td>1 < 2</td></tr></tbody>": [
-        ("A  a", "1 < 2", None)
-    ],
-    f"<!-- {page(('X', 'Y', 'Z'))} -->{page(('<!-- note -->A', 'B', 'C'))}{page(('X', 'Y', 'Z'))}": [
-        ("A", "B", "C")
-    ],
+    f"<TABLE><TBODY>{HEADER}<TR><TD><a href='x>y'>A</a>\n</TD><TD><b>B &amp; C</b>"
+    "<sup>[1]</sup></TD><TD>D</TD></TR></TBODY></TABLE>": [("A", "B & C", "[1]")],
+    f"<tbody>{HEADER}<tr><td>&nbsp;<img alt=x></td><td>\x1cA  a\u2003</td>"
+    "<td>1 < 2</td></tr></tbody>": [("A  a", "1 < 2", None)],
+    f"<!-- {DECOY} -->{page(('<!-- note -->A', 'B', 'C'))}{DECOY}": [("A", "B", "C")],
     f"<table><thead>{HEADER}</thead><tbody>{HEADER}<tr><td>A<td>B<tr><tr><td>A<tbody><tr><td>X": [
         ("A", "B", None),
         (None, None, None),
         ("A", None, None),
     ],
-    page(("A", "<table><tbody><tr><td>B</td></tr></tbody></table>", "C"), ("D", "<style>x</style>E")): [
+    page(("A", NESTED, "C"), ("D", "<style>x</style>E")): [
         ("A", "B", "C"),
         ("B", None, None),
         ("D", "E", None),
     ],
     f"<tbody>{HEADER}<tr><td>A</td><td>cut of": [("A", "cut of", None)],
     f"<table>{HEADER}<tr><td>No body</td></tr></table>": [],
+    page(("<![if x]>A<![endif]>", "<![?]>B", "<?pi?>C")): [("A", "B", "C")],
     page(): [],
     None: [],
 }
@@ -72,7 +72,8 @@ def test_a_page_loads_whole_or_not_at_all(spark, odd_dir, store_dir):
         ("N1", "One", "Media", 2),
         ("NEW", "Tied, later id", "Media", 3),
     ]
-    unlisted = spark.read.parquet(f"{odd_dir}/companies.parquet").where("symbol NOT IN ('LONG', 'N1')")
+    stored = spark.read.parquet(f"{odd_dir}/companies.parquet")
+    unlisted = stored.where("symbol NOT IN ('LONG', 'N1')")
     assert tuples(companies.where("page_id IS NULL").drop("page_id")) == tuples(unlisted)
     refused = MarketStore(spark, store_dir).quarantine("company_pages").read()
     assert tuples(refused, "page_id", "reasons") == [
@@ -122,11 +123,14 @@ def test_csv_filter_and_quarantine(spark, odd_dir, store_dir):
 
 
 def test_csv_files_keep_their_line_order(spark, tmp_path):
-    lines = ["date,symbol,open,high,low,close,volume", *(f"2024-01-05,A,1,1,1,{n},1" for n in range(50))]
+    restatements = (f"2024-01-05,A,1,1,1,{close},1" for close in range(50))
+    lines = ["date,symbol,open,high,low,close,volume", *restatements]
     (tmp_path / "a.csv").write_bytes("\r\n".join(lines).encode() + b"\r\n")
-    (tmp_path / "b.csv").write_text("2024-01-05,B,1,1,1,7,1")
+    (tmp_path / "b é.csv").write_text("2024-01-05,B,1,1,1,7,1")
     store = MarketStore(spark)
-    bars = last_restatements(accept_csv_lines(store, read_csv_lines(spark, str(tmp_path))))
-    day = date(2024, 1, 5)
-    assert tuples(bars, "symbol", "date", "close") == [("A", day, 49.0), ("B", day, 7.0)]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        numbered = read_csv_lines(spark, str(tmp_path))
+        assert [row[2] for row in tuples(numbered)][:-1] == lines
+        bars, day = last_restatements(accept_csv_lines(store, numbered)), date(2024, 1, 5)
+        assert tuples(bars, "symbol", "date", "close") == [("A", day, 49.0), ("B", day, 7.0)]
     assert store.quarantine("csv_lines").read().isEmpty()

@@ -38,8 +38,9 @@ def test_a_failed_write_is_never_seen(spark, store_dir):
     table = Table(spark, store_dir, "id bigint")
     table.replace(spark.range(2))
     before = table.read()
+    failing = spark.range(0, 100, 1, 4).selectExpr("if(id < 99, id, raise_error('lost')) AS id")
     with pytest.raises(PySparkException):
-        table.replace(spark.range(0, 100, 1, 4).selectExpr("if(id < 99, id, raise_error('x')) AS id"))
+        table.replace(failing)
     assert tuples(table.read()) == [(0,), (1,)]
     table.append(spark.range(2, 3))
     assert tuples(table.added_since(1)) == [(2,)]
@@ -86,7 +87,7 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(named) == "hdfs:///shared"
 
 
-def test_nightly_refresh_finishes_after_a_stop_between_the_loads(spark, odd_dir, store_dir, monkeypatch):
+def test_the_nightly_run_resumes_between_its_loads(spark, odd_dir, store_dir, monkeypatch):
     store = MarketStore(spark, store_dir)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         stop_before_writing(patch, "daily_bars")
@@ -102,7 +103,7 @@ def test_nightly_refresh_finishes_after_a_stop_between_the_loads(spark, odd_dir,
         assert 0 < refused.count() == refused.select(refused.columns[0]).distinct().count()
 
 
-def test_a_stopped_cascade_leaves_no_bar_without_its_company(spark, odd_dir, store_dir, monkeypatch):
+def test_a_stopped_cascade_leaves_no_orphan_bars(spark, odd_dir, store_dir, monkeypatch):
     loading.init_market_store(spark, odd_dir, store_dir=store_dir)
     store = MarketStore(spark, store_dir)
     n_predictions = store.predictions.read().count()
@@ -116,7 +117,7 @@ def test_a_stopped_cascade_leaves_no_bar_without_its_company(spark, odd_dir, sto
     assert store.predictions.read().count() == n_predictions
 
 
-def test_init_keeps_an_existing_store_unless_told_to_recreate_it(spark, odd_dir, empty_dir, store_dir):
+def test_init_keeps_a_store_unless_told_to_recreate_it(spark, odd_dir, empty_dir, store_dir):
     first = tuples(loading.init_market_store(spark, odd_dir, store_dir=store_dir))
     assert tuples(loading.init_market_store(spark, empty_dir, store_dir=store_dir)) == first
     recreated = loading.init_market_store(spark, empty_dir, store_dir=store_dir, recreate=True)
@@ -145,7 +146,8 @@ def test_refused_and_rate_limited_responses_are_kept_apart(spark, odd_dir, store
     landed = set(tuples(spark.read.parquet(f"{odd_dir}/api_responses.parquet")))
     assert set(tuples(refused.drop("reasons"))) | set(tuples(waiting)) < landed
     assert waiting.count() == 7
-    assert refused.join(waiting, "response_id").isEmpty() and refused.join(bars, "response_id").isEmpty()
+    assert refused.join(waiting, "response_id").isEmpty()
+    assert refused.join(bars, "response_id").isEmpty()
     assert {reason for (reasons,) in tuples(refused, "reasons") for reason in reasons} == {
         *("malformed", "not_found", "unknown_symbol", "repeated_date"),
         *("bad_date", "missing_value", "negative", "unfit"),
@@ -157,7 +159,9 @@ def test_every_record_ends_on_exactly_one_side(spark, odd_dir, store_dir):
     verdicts = quality.fetch_batch_verdicts(spark, odd_dir, store_dir=store_dir)
     store = MarketStore(spark, store_dir)
     ids = sorted(set(tuples(spark.read.parquet(f"{odd_dir}/bar_feed.parquet"), "record_id")))
-    for sides in [("loadable_bars", "quarantine/bar_feed"), ("accepted_fetches", "quarantine/fetches")]:
+    by_record = ("loadable_bars", "quarantine/bar_feed")
+    by_fetch = ("accepted_fetches", "quarantine/fetches")
+    for sides in (by_record, by_fetch):
         good, bad = (tuples(store.table(side).read(), "record_id") for side in sides)
         assert good and bad and sorted(good + bad) == ids
     accepted = store.table("accepted_fetches").read().groupBy("fetch_id").count()
