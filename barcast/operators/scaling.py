@@ -1,5 +1,8 @@
 """Standardise returns with statistics taken from the training windows alone."""
 
+from collections.abc import Mapping
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,15 +74,17 @@ def with_market_scores(rows: DataFrame, scaler: dict[str, float]) -> DataFrame:
     return with_standard_scores(rows.withColumns(statistics))
 
 
-def standard_scores(prefix: str = "") -> list[str]:
-    """SQL for ``open_z`` to ``volume_z``, from the returns after ``prefix`` and ``STATISTICS``."""
+def with_standard_scores(rows: DataFrame) -> DataFrame:
+    """Add ``open_z`` to ``volume_z`` to rows that carry returns and ``STATISTICS``."""
     deviation = f"greatest(sqrt({{0}}_r_variance), {MIN_DEVIATION})"
-    return each(f"({prefix}{{0}}_r - {{0}}_r_mean) / {deviation} AS {{0}}_z", MEASURES)
+    scores = each(f"({{0}}_r - {{0}}_r_mean) / {deviation} AS {{0}}_z", MEASURES)
+    return rows.selectExpr("*", *scores)
 
 
-def with_standard_scores(rows: DataFrame) -> DataFrame:
-    """Add the standard scores to rows that carry returns and ``STATISTICS``."""
-    return rows.selectExpr("*", *standard_scores())
+def standardize_array(returns: np.ndarray, statistics: Mapping[str, float]) -> np.ndarray:
+    """The same scores inside a task, for an array whose last axis holds the five returns."""
+    means, variances = np.reshape([statistics[name] for name in STATISTICS], (2, -1))
+    return (returns - means) / np.maximum(np.sqrt(variances), MIN_DEVIATION)
 
 
 def standardize(rows: DataFrame, scalers: DataFrame) -> DataFrame:

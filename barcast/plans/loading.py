@@ -18,7 +18,7 @@ from barcast.schemas import BAR_COLUMNS, COMPANY_COLUMNS, PREDICTION_KEY, PRICE_
 from barcast.session import checkpoint
 from barcast.sources.csv_bars import CSV_COLUMNS, CSV_DIALECT, csv_schema
 from barcast.sources.tables import read_files, read_table
-from barcast.store.derived import refresh_returns
+from barcast.store.derived import create_returns, refresh_returns
 from barcast.store.lifecycle import delete_companies, drop_store, fill_store
 from barcast.store.loads import (
     load_attempts,
@@ -201,6 +201,7 @@ def incremental_return_refresh(
     Those are the returns of each new or altered bar (``changed``) and of the bar after it.
     """
     store = MarketStore(spark, store_dir, data_dir)
+    create_returns(store)
     load_bar_records(store, read_table(spark, data_dir, "bar_feed"))
     return refresh_returns(store)
 

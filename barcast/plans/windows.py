@@ -6,7 +6,7 @@ from barcast.functions.columns import exprs, row_per
 from barcast.operators.samples import sample_rows
 from barcast.operators.scaling import fit_scalers, standardize
 from barcast.operators.series import SYMBOL
-from barcast.operators.serving import QUESTION, distinct_questions, question_rows, question_samples
+from barcast.operators.serving import answerable_questions, question_windows
 from barcast.operators.windows import expand_windows, segments, window_ends, with_shuffled_batches
 from barcast.schemas import RETURNS, STANDARD_SCORES
 from barcast.session import checkpoint
@@ -15,6 +15,8 @@ from barcast.sources.requests import parse_requests
 from barcast.sources.tables import read_bars, read_table
 from barcast.store.market import MarketStore
 
+# Packed rows are wide, and a reader may hold a whole row group of them at once.
+_PACKED_OPTIONS = {"parquet.block.size": str(16 * 2**20), "parquet.enable.dictionary": "false"}
 # Neighbouring windows repeat each other's bytes. Zstandard finds that; dictionaries would hide it.
 _SPELLED_OUT_OPTIONS = {"compression": "zstd", "parquet.enable.dictionary": "false"}
 
@@ -40,7 +42,8 @@ def build_training_windows(
     if spelled_out:
         windows = expand_windows(packed)
         return store.publish("training_windows", windows, ["split"], options=_SPELLED_OUT_OPTIONS)
-    return expand_windows(store.publish("training_windows", packed, ["split"]))
+    written = store.publish("training_windows", packed, ["split"], options=_PACKED_OPTIONS)
+    return expand_windows(written)
 
 
 def forecast_windows(
@@ -56,28 +59,15 @@ def forecast_windows(
     return expand_windows(packed, flat=True).drop("window_no")
 
 
-def deployment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def deployment_windows(
+    spark: SparkSession, data_dir: str, *, sampling: Sampling = Sampling(anchor="start")
+) -> DataFrame:
     """The whole-history training windows of every requested symbol, lookback and horizon.
 
-    Windows are given by their dates and carry their first row's targets.
+    Of ``sampling``, only the trim and the anchor apply; the day counts are each request's own.
     """
     requests = parse_requests(read_table(spark, data_dir, "forecast_requests"))
-    rows = question_rows(distinct_questions(requests), read_bars(spark, data_dir))
-    # ``lead`` takes no per-row offset, but rows that are ``span`` apart are neighbours among the
-    # rows with the same remainder.
-    span = "(n_days_backward - 1)"
-    alike = f"PARTITION BY {', '.join(QUESTION.keys)}, row_no % greatest({span}, 1)"
-    return (
-        question_samples(rows, Sampling())
-        .selectExpr(
-            *QUESTION.keys,
-            "row_no AS window_no",
-            "date AS start_date",
-            f"if({span} = 0, date, lead(date) OVER ({alike} ORDER BY date)) AS end_date",
-            "targets",
-        )
-        .where("end_date IS NOT NULL")
-    )
+    return question_windows(answerable_questions(requests, read_bars(spark, data_dir)), sampling)
 
 
 def shuffled_window_batches(

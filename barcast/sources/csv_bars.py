@@ -83,7 +83,10 @@ def parse_lines(lines: DataFrame, symbols: Sequence[str] | None = None) -> DataF
     """Well-formed lines as bars with their ``line_id``, of the given symbols or of all."""
     parsed = F.from_csv("line", csv_schema("double"), CSV_DIALECT).alias("bar")
     bars = lines.select("line_id", parsed).select("line_id", "bar.*")
-    return bars if symbols is None else bars.where(F.col("symbol").isin(list(symbols)))
+    if symbols is None:
+        return bars
+    wanted = [symbols] if isinstance(symbols, str) else list(symbols)
+    return bars.where(F.col("symbol").isin(wanted))
 
 
 def last_restatements(bars: DataFrame) -> DataFrame:

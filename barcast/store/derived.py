@@ -38,9 +38,14 @@ def _bars_of(store: MarketStore, symbols: DataFrame | None, version: int) -> Dat
 
 def return_table(store: MarketStore) -> KeyedTable:
     """The five log returns of every stored bar."""
-    return store.keyed_table(
-        "daily_returns", _RETURN_SCHEMA, BAR_KEY, lambda: with_returns(_bars_of(store, None, 0))
-    )
+    return store.keyed_table("daily_returns", _RETURN_SCHEMA, BAR_KEY)
+
+
+def create_returns(store: MarketStore) -> None:
+    """Compute the whole return table, unless it exists. From then on it only needs refreshing."""
+    table, version = return_table(store), store.bars.version()
+    if not table.version():
+        table.reset(with_returns(_bars_of(store, None, version)), f"{_LABEL_PREFIX}{version}")
 
 
 def clear_returns(store: MarketStore) -> None:
@@ -52,6 +57,7 @@ def clear_returns(store: MarketStore) -> None:
 
 def refresh_returns(store: MarketStore) -> DataFrame:
     """Upsert the returns that bar changes have affected since the last refresh, and return them."""
+    create_returns(store)
     table, version = return_table(store), store.bars.version()
     reflected = _reflected_version(table)
     symbols = _symbols_changed_since(store, reflected)
