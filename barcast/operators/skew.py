@@ -52,7 +52,7 @@ def lookup(
 
     spread = salted(rows, f"pmod(xxhash64({row_id}), coalesce(_salts, 1))")
     copied = salted(answers, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-    return spread.join(copied, [*key, "_salt"], "left").drop("_salt")
+    return spread.join(copied.hint("merge"), [*key, "_salt"], "left").drop("_salt")
 
 
 def with_membership(

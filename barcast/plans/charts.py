@@ -1,11 +1,10 @@
 """Data for the price and return charts of every symbol. Drawing is left to the caller."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barcast.functions.columns import row_per
 from barcast.operators.returns import kept_bars
-from barcast.operators.series import latest
+from barcast.operators.series import latest, pack
 from barcast.schemas import BAR_COLUMNS, PRICE_RETURNS
 from barcast.settings import LOOKBACK, TRADING_DAYS_PER_YEAR
 from barcast.sources.tables import read_bars, read_table
@@ -32,10 +31,6 @@ def price_line(
 ) -> DataFrame:
     """Each symbol's closes of its last trading year as one row of ``dates`` and ``prices``."""
     rows = latest(kept_bars(read_bars(spark, data_dir)), n_bars)
-    return (
-        rows.groupBy("symbol")
-        .agg(F.expr("sort_array(collect_list(struct(date, close))) AS points"))
-        .selectExpr(
-            "symbol", "size(points) AS n_points", "points.date AS dates", "points.close AS prices"
-        )
+    return pack(rows, ["close"], "points").selectExpr(
+        "symbol", "size(points) AS n_points", "points.date AS dates", "points.close AS prices"
     )
