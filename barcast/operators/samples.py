@@ -1,6 +1,7 @@
 """From returns to samples: trim the extreme days, then split each series in time order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from barcast.functions.columns import each
 from barcast.operators.returns import labelled_rows
@@ -64,6 +65,11 @@ def with_split(rows: DataFrame, sampling: Sampling) -> DataFrame:
     )
 
 
+def on_first_row(*columns: str) -> Column:
+    """Values of a whole series as a struct on its first train row, and null on the others."""
+    return F.expr(f"if(split = 'train' AND row_no = 0, struct({', '.join(columns)}), NULL)")
+
+
 def sample_rows(bars: DataFrame, sampling: Sampling) -> DataFrame:
     """The whole way from bars to the rows that windows are cut from."""
     return with_split(trimmed_rows(bars, sampling), sampling)

@@ -1,6 +1,6 @@
 """Joins and ordered operations that stay balanced when one key holds a large share of the rows.
 
-Salts and cuts are functions of the data alone, so a retried task sends each row where the lost
+Salts and cuts use neither chance nor row order, so a retried task sends each row where the lost
 one did. Every broadcast here is either measured first or limited to a fixed number of rows, and
 those limits only steer the balance: the results are exact for all keys.
 """
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.functions.columns import count_sorted
+from barcast.session import checkpoint
 from barcast.settings import SEED
 
 BROADCAST_BYTES = 32 * 2**20
@@ -55,20 +56,19 @@ def lookup(
     return spread.join(copied.hint("merge"), [*key, "_salt"], "left").drop("_salt")
 
 
-def with_membership(
-    rows: DataFrame, members: DataFrame, key: str, row_id: str, flag: str
-) -> DataFrame:
+def with_membership(rows: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:
     """Add ``flag``: whether the text column ``key`` occurs in ``members``, where it is unique.
 
-    The members are broadcast if they measure small. Otherwise this is a salted join, before which
-    exact copies of a row are merged, because no salt could tell them apart.
+    The result is cheap to read several times. The members are broadcast if they measure small;
+    otherwise a salted join is done once and checkpointed. Its salt is the row's input partition,
+    which also spreads exact copies of a row.
     """
     marked = members.selectExpr(key, f"true AS {flag}")
     size = marked.selectExpr(f"coalesce(sum(octet_length({key}) + 32), 0)").first()[0]
     if size <= BROADCAST_BYTES:
         joined = rows.join(F.broadcast(marked), key, "left")
     else:
-        joined = lookup(rows.distinct(), marked, [key], row_id)
+        joined = checkpoint(lookup(rows, marked, [key], "spark_partition_id()"))
     return joined.selectExpr(*rows.columns, f"{flag} IS NOT NULL AS {flag}")
 
 

@@ -63,8 +63,8 @@ def _judge(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     return rows.select("*", labels_where(rules).alias("reasons"), is_valid)
 
 
-def _with_listed(rows: DataFrame, companies: DataFrame, row_id: str) -> DataFrame:
-    return with_membership(rows, companies, "symbol", row_id, flag="is_listed")
+def _with_listed(rows: DataFrame, companies: DataFrame) -> DataFrame:
+    return with_membership(rows, companies, "symbol", flag="is_listed")
 
 
 def judge_bar_records(records: DataFrame, companies: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def judge_bar_records(records: DataFrame, companies: DataFrame) -> DataFrame:
         "unknown_symbol": "symbol IS NOT NULL AND NOT is_listed",
         "bad_date": "day IS NULL",
     }
-    return _judge(_with_listed(dated, companies, "record_id"), rules | _value_rules())
+    return _judge(_with_listed(dated, companies), rules | _value_rules())
 
 
 def as_stored_bars(rows: DataFrame, *columns: str, date: str = "day") -> DataFrame:
@@ -87,7 +87,7 @@ def as_stored_bars(rows: DataFrame, *columns: str, date: str = "day") -> DataFra
 
 def judge_responses(responses: DataFrame, companies: DataFrame) -> DataFrame:
     """Judge each price-service response as a whole, adding ``status`` and the array ``bars``."""
-    classified = classify_responses(_with_listed(responses, companies, "response_id"))
+    classified = classify_responses(_with_listed(responses, companies))
     unpacked = classified.withColumn("bars", series_bars(classified["series"])).drop("series")
     bar_rules = {
         "bad_date": "bar.date IS NULL",
@@ -151,7 +151,7 @@ def judge_stored_companies(companies: DataFrame) -> DataFrame:
 def judge_stored_bars(bars: DataFrame, companies: DataFrame) -> DataFrame:
     """Judge typed bars that are taken over as they are."""
     rules = {"unknown_symbol": "NOT is_listed", "negative": _value_rules()["negative"]}
-    return _judge(_with_listed(bars, companies, "date"), rules)
+    return _judge(_with_listed(bars, companies), rules)
 
 
 def judge_stored_predictions(predictions: DataFrame) -> DataFrame:

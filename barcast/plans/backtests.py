@@ -13,7 +13,7 @@ from barcast.operators.sectors import with_sector
 from barcast.operators.series import SYMBOL, with_trailing_means
 from barcast.schemas import PRICE_RETURNS
 from barcast.settings import ANCHORS, HORIZON, LOOKBACK, Sampling, require_positive
-from barcast.sources.csv_bars import last_restatements
+from barcast.sources.csv_bars import last_restatements, read_csv_lines
 from barcast.sources.tables import read_bars, read_table
 from barcast.store.loads import accept_csv_lines
 from barcast.store.market import MarketStore
@@ -135,14 +135,16 @@ def csv_baseline_experiment(
     data_dir: str,
     *,
     store_dir: str | None = None,
+    csv_dir: str | None = None,
     sampling: Sampling = Sampling(trim_on=PRICE_RETURNS, anchor="start"),
 ) -> DataFrame:
     """The baseline's test errors straight from CSV exports, whose malformed lines are set aside.
 
     ``mae`` is already a mean over the days ahead. ``mae_per_day`` divides it by their number once
-    more, for comparison with figures that were reported that way.
+    more, for comparison with figures that were reported that way. ``csv_dir`` names files to read
+    in place of the table ``csv_lines``.
     """
-    lines = read_table(spark, data_dir, "csv_lines")
+    lines = read_csv_lines(spark, csv_dir) if csv_dir else read_table(spark, data_dir, "csv_lines")
     bars = last_restatements(accept_csv_lines(MarketStore(spark, store_dir), lines))
     errors = exprs(*mean_errors("targets", "naive", sampling.horizon))
     scores = _test_windows(bars, sampling).groupBy("symbol").agg(*errors)

@@ -11,6 +11,7 @@ from barcast.operators.series import SYMBOL
 from barcast.operators.validation import with_tidy_company
 from barcast.schemas import BAR_COLUMNS, COMPANY_COLUMNS, DAY_COUNTS
 from barcast.session import on_all_cores
+from barcast.sources.csv_bars import read_csv_lines
 from barcast.sources.pages import page_members
 from barcast.sources.requests import parse_requests
 from barcast.sources.responses import classify_responses, series_bars
@@ -75,13 +76,15 @@ def scan_csv_bars(
     data_dir: str,
     *,
     store_dir: str | None = None,
+    csv_dir: str | None = None,
     symbols: Sequence[str] | None = None,
 ) -> DataFrame:
     """One bar per well-formed line of the CSV exports; malformed lines are quarantined.
 
-    Repeated and restated days all stay, as do negative values. ``symbols`` narrows the result.
+    Repeated and restated days all stay, as do negative values. ``symbols`` narrows the result,
+    and ``csv_dir`` names files to read in place of the table ``csv_lines``.
     """
-    lines = read_table(spark, data_dir, "csv_lines")
+    lines = read_csv_lines(spark, csv_dir) if csv_dir else read_table(spark, data_dir, "csv_lines")
     return accept_csv_lines(MarketStore(spark, store_dir), lines, symbols).select(*BAR_COLUMNS)
 
 

@@ -3,8 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barcast.functions.columns import exprs, row_per
-from barcast.operators.samples import sample_rows
-from barcast.operators.scaling import fit_scalers, standardize
+from barcast.operators.samples import on_first_row, sample_rows
+from barcast.operators.scaling import (
+    STATISTICS,
+    fit_scalers,
+    with_standard_scores,
+    with_window_statistics,
+)
 from barcast.operators.series import SYMBOL
 from barcast.operators.serving import answerable_questions, question_windows
 from barcast.operators.windows import expand_windows, segments, window_ends, with_shuffled_batches
@@ -108,9 +113,14 @@ def standardized_features(
     Symbols without a training window have none and are left out.
     """
     samples = sample_rows(read_bars(spark, data_dir), sampling)
-    rows = checkpoint(samples.select("symbol", "date", "split", "row_no", "split_rows", *RETURNS))
-    scalers = MarketStore(spark, store_dir).publish("scalers", fit_scalers(rows, sampling.lookback))
-    return standardize(rows, scalers).select("symbol", "date", "split", *STANDARD_SCORES)
+    fitted = with_window_statistics(samples, sampling.lookback).where("n_train > 0")
+    scaler = on_first_row("n_train", *STATISTICS).alias("scaler")
+    scored = checkpoint(
+        with_standard_scores(fitted).select("symbol", "date", "split", *STANDARD_SCORES, scaler)
+    )
+    scalers = scored.where("scaler IS NOT NULL").select("symbol", "scaler.*")
+    MarketStore(spark, store_dir).publish("scalers", scalers)
+    return scored.drop("scaler")
 
 
 def target_leak_audit(

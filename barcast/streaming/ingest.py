@@ -67,8 +67,8 @@ def stream_prediction_store(
     def load(attempts: DataFrame) -> None:
         judged = judge_attempts(attempts)
         set_aside(store, "prediction_feed", judged)
-        stored = store.predictions.read()
-        fresh = checkpoint(first_attempts(judged).join(stored, list(PREDICTION_KEY), "left_anti"))
+        taken = store.predictions.read().select(*PREDICTION_KEY).distinct()
+        fresh = checkpoint(first_attempts(judged).join(taken, taken.columns, "left_anti"))
         append_unseen(stored_attempts, fresh)
         store_predictions(store, fresh)
 

@@ -1,5 +1,7 @@
 """The skew-proof operators give what the plain ones give, and do spread a hot key."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ SHUFFLED_JOINS = {
 def rows(spark):
     """Half of the rows share one key and one time; some keys and times are null."""
     with settings(spark, SHUFFLED_JOINS):
-        yield spark.range(N_ROWS).selectExpr(
+        yield spark.range(0, N_ROWS, numPartitions=32).selectExpr(
             "id",
             "CASE WHEN id % 2 = 0 THEN 'hot' WHEN id % 101 > 0 THEN string(id % 997) END AS key",
             "CASE WHEN id % 2 = 0 THEN 1 WHEN id % 7 > 0 THEN id % 5 END AS time",
@@ -70,10 +72,14 @@ def test_lookup_is_a_left_join_that_spreads_the_hot_key(rows):
 
 def test_membership_is_the_same_beyond_the_broadcast_limit(spark, rows, monkeypatch):
     members = spark.createDataFrame([("hot",), ("13",), ("absent",)], "key string")
-    expected = rows.selectExpr("*", "coalesce(key IN ('hot', '13'), false) AS known").toArrow()
-    assert_same_table(skew.with_membership(rows, members, "key", "id", "known").toArrow(), expected)
+    copies = rows.select("key")
+    expected = copies.selectExpr("*", "coalesce(key IN ('hot', '13'), false) AS known").toArrow()
+    assert_same_table(skew.with_membership(copies, members, "key", "known").toArrow(), expected)
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
-    assert_same_table(skew.with_membership(rows, members, "key", "id", "known").toArrow(), expected)
+    monkeypatch.setattr(skew, "lookup", partial(skew.lookup, rows_per_salt=100))
+    flagged = skew.with_membership(copies, members, "key", "known")
+    assert_same_table(flagged.toArrow(), expected)
+    assert largest_partition(flagged) < N_ROWS / 6
 
 
 def test_previous_is_a_lag_that_spreads_the_hot_key(rows):

@@ -6,9 +6,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from barcast.operators.returns import with_returns
-from barcast.plans import loading, loading_sql, quality
+from barcast.plans import extraction, loading, loading_sql, quality
 from barcast.schemas import BAR_COLUMNS, RETURNS
 from barcast.session import shared_folder
+from barcast.sources.tables import read_bars
 from barcast.store.derived import return_table
 from barcast.store.market import MarketStore
 from barcast.store.tables import KeyedTable, Table
@@ -195,3 +196,10 @@ def test_a_second_export_replaces_the_first(spark, odd_dir, small_dir, store_dir
     assert_same_table(exported.toArrow(), run_sql(small_dir, loading_sql.EXPORTED_BARS))
     headers = {file.read_text().split("\n")[0] for file in Path(store_dir).rglob("*.csv")}
     assert headers == {"date,symbol,open,high,low,close,volume"}
+
+
+def test_an_export_can_be_scanned_as_input(spark, small_dir, empty_dir, store_dir):
+    loading.export_bars_csv(spark, small_dir, store_dir=store_dir)
+    (folder,) = Path(store_dir, "exports", "daily_bars").iterdir()
+    scanned = extraction.scan_csv_bars(spark, empty_dir, csv_dir=str(folder))
+    assert_same_table(scanned.toArrow(), read_bars(spark, small_dir).toArrow())
