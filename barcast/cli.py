@@ -96,8 +96,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
-        for name, job in JOBS.items():
-            print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
+        lines = (f"{name:30}{inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
+        print("\n".join(lines).replace("``", ""))
     elif args.command == "predict":
         spark, request = build_session(args.master), (args.symbol, args.backward, args.forward)
         try:

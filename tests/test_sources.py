@@ -3,8 +3,11 @@
 import html
 import json
 import random
+import re
 from datetime import date
 
+import pandas as pd
+
 from barcast.plans.extraction import html_table_rows, response_status, scan_csv_bars
 from barcast.plans.loading import refresh_company_list
 from barcast.sources.csv_bars import last_restatements, read_csv_lines
@@ -134,3 +137,28 @@ def test_csv_files_keep_their_line_order(spark, tmp_path):
         bars, day = last_restatements(accept_csv_lines(store, numbered)), date(2024, 1, 5)
         assert tuples(bars, "symbol", "date", "close") == [("A", day, 49.0), ("B", day, 7.0)]
     assert store.quarantine("csv_lines").read().isEmpty()
+
+
+def rows_by_pattern(text):
+    """A second, much simpler reading of a page, which is enough for well-closed tables."""
+    uncommented = re.sub(r"(?s)<!--.*?-->", "<x>", text or "")
+    table_body = re.search(r"(?is)<tbody.*?</tbody>", uncommented)
+    rows = re.findall(r"(?is)<tr\b.*?</tr>", table_body[0])[1:] if table_body else []
+    pieces = (re.split(r'<(?:"[^"]*"|[^>"])*>', row) for row in rows)
+    return [[text for piece in row if (text := html.unescape(piece).strip())][:3] for row in pieces]
+
+
+def test_the_sample_pages_agree_with_a_simpler_reading(spark, sample_dir):
+    pages = pd.read_parquet(f"{sample_dir}/company_pages.parquet").drop_duplicates()
+    stored = spark.read.parquet(f"{sample_dir}/companies.parquet")
+    extracted, companies = [], {row[0]: (*row, None) for row in tuples(stored)}
+    for fetched in pages.sort_values(["fetched_at", "page_id"]).itertuples():
+        rows = rows_by_pattern(fetched.html)
+        for row_no, row in enumerate(rows, 1):
+            extracted.append((fetched.page_id, row_no, *row, *[None] * (3 - len(row))))
+        tidy = [[re.sub(r"\s\s+", " ", text) for text in row] for row in rows if len(row) == 3]
+        fits = all(len(text) <= limit for row in tidy for text, limit in zip(row, (10, 100, 50)))
+        if fits and len({row[0] for row in tidy}) == len(rows):
+            companies |= {row[0]: (*row, fetched.page_id) for row in tidy}
+    assert tuples(html_table_rows(spark, sample_dir)) == sorted(extracted)
+    assert tuples(refresh_company_list(spark, sample_dir)) == sorted(companies.values())
