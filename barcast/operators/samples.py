@@ -18,7 +18,7 @@ def trim_bounds(sampling: Sampling, over: str = "") -> list[str]:
     return each(bounds, sampling.trim_on)
 
 
-def with_trim_verdict(rows: DataFrame, sampling: Sampling, series: Series = SYMBOL) -> DataFrame:
+def with_trim_check(rows: DataFrame, sampling: Sampling, series: Series = SYMBOL) -> DataFrame:
     """Add the series' trim bounds and ``is_typical``: every return lies strictly within them."""
     inside = each("{0} > {0}_bounds[0] AND {0} < {0}_bounds[1]", sampling.trim_on)
     bounded = rows.selectExpr("*", *trim_bounds(sampling, series.whole))
@@ -28,7 +28,7 @@ def with_trim_verdict(rows: DataFrame, sampling: Sampling, series: Series = SYMB
 def trimmed_rows(bars: DataFrame, sampling: Sampling) -> DataFrame:
     """Labelled rows without the extreme days. Targets were taken before and may be extreme."""
     rows = labelled_rows(bars, sampling.horizon)
-    return with_trim_verdict(rows, sampling).where("is_typical").selectExpr(*rows.columns)
+    return with_trim_check(rows, sampling).where("is_typical").selectExpr(*rows.columns)
 
 
 def split_borders(sampling: Sampling) -> dict[str, tuple[str, str]]:

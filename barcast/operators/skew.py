@@ -22,7 +22,7 @@ _SAMPLED_PER_HOT_KEY = 200
 
 
 def has_hot_key(rows: DataFrame, key: Sequence[Column | str], limit: int = HOT_KEY_ROWS) -> bool:
-    """Whether some key comes near ``limit`` rows, judged from a sample. It only picks a plan."""
+    """Whether some key comes near ``limit`` rows, going by a sample. It only picks a plan."""
     share = min(1.0, _SAMPLED_PER_HOT_KEY / limit)
     counts = rows.sample(share, SEED).groupBy(*key).count()
     return not counts.where(f"count > {share * limit / 2}").isEmpty()

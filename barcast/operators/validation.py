@@ -1,6 +1,6 @@
 """The store's constraints, applied to each kind of input.
 
-Parquet enforces nothing, so rows are judged before they are written. Each ``judge_*`` function
+Parquet enforces nothing, so rows are checked before they are written. Each ``validate_*`` function
 adds ``reasons``, every rule that the row breaks, and ``is_valid``.
 """
 
@@ -58,7 +58,7 @@ def _repeats(values: str) -> str:
     return f"size(array_distinct(array_compact({values}))) < size(array_compact({values}))"
 
 
-def _judge(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+def _apply_rules(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     is_valid = F.expr(f"NOT {any_of(rules.values())} AS is_valid")
     return rows.select("*", labels_where(rules).alias("reasons"), is_valid)
 
@@ -67,15 +67,15 @@ def _with_listed(rows: DataFrame, companies: DataFrame) -> DataFrame:
     return with_membership(rows, companies, "symbol", flag="is_listed")
 
 
-def judge_bar_records(records: DataFrame, companies: DataFrame) -> DataFrame:
-    """Judge ``bar_feed`` records one by one, adding ``day``, their parsed date. Nulls may load."""
+def validate_bar_records(records: DataFrame, companies: DataFrame) -> DataFrame:
+    """Validate ``bar_feed`` records, adding ``day``, their parsed date. Nulls may load."""
     dated = records.withColumn("day", parse_day(records["date"]))
     rules = {
         "no_symbol": "symbol IS NULL",
         "unknown_symbol": "symbol IS NOT NULL AND NOT is_listed",
         "bad_date": "day IS NULL",
     }
-    return _judge(_with_listed(dated, companies), rules | _value_rules())
+    return _apply_rules(_with_listed(dated, companies), rules | _value_rules())
 
 
 def as_stored_bars(rows: DataFrame, *columns: str, date: str = "day") -> DataFrame:
@@ -85,8 +85,8 @@ def as_stored_bars(rows: DataFrame, *columns: str, date: str = "day") -> DataFra
     return rows.selectExpr("symbol", f"{date} AS date", *prices, volume, *columns)
 
 
-def judge_responses(responses: DataFrame, companies: DataFrame) -> DataFrame:
-    """Judge each price-service response as a whole, adding ``status`` and the array ``bars``."""
+def validate_responses(responses: DataFrame, companies: DataFrame) -> DataFrame:
+    """Validate each price-service response as a whole, adding ``status`` and the array ``bars``."""
     classified = classify_responses(_with_listed(responses, companies))
     unpacked = classified.withColumn("bars", series_bars(classified["series"])).drop("series")
     bar_rules = {
@@ -99,7 +99,7 @@ def judge_responses(responses: DataFrame, companies: DataFrame) -> DataFrame:
         "repeated_date": _repeats("bars.date"),
         **{name: f"exists(bars, bar -> {test})" for name, test in bar_rules.items()},
     }
-    return _judge(unpacked, rules)
+    return _apply_rules(unpacked, rules)
 
 
 def with_tidy_company(listings: DataFrame) -> DataFrame:
@@ -108,17 +108,17 @@ def with_tidy_company(listings: DataFrame) -> DataFrame:
     return listings.withColumn("company", F.struct(*tidied))
 
 
-def judge_listings(listings: DataFrame) -> DataFrame:
-    """Judge ``company_feed`` listings by their tidied texts, which are added as ``company``."""
+def validate_listings(listings: DataFrame) -> DataFrame:
+    """Validate ``company_feed`` listings by their tidied texts, which are added as ``company``."""
     rules = {
         "no_symbol": "coalesce(company.symbol, '') = ''",
         "too_long": _any_too_long("company."),
     }
-    return _judge(with_tidy_company(listings), rules)
+    return _apply_rules(with_tidy_company(listings), rules)
 
 
-def judge_pages(pages: DataFrame) -> DataFrame:
-    """Judge each member-list page as a whole, adding the array ``members`` with tidied texts."""
+def validate_pages(pages: DataFrame) -> DataFrame:
+    """Validate each member-list page as a whole, adding the array ``members`` with tidied texts."""
     members = F.transform(
         page_members("html"),
         lambda row: F.struct(*(tidy(row[column]).alias(column) for column in COMPANY_COLUMNS)),
@@ -128,7 +128,7 @@ def judge_pages(pages: DataFrame) -> DataFrame:
         "repeated_symbol": _repeats("members.symbol"),
         "too_long": f"exists(members, member -> {_any_too_long('member.')})",
     }
-    return _judge(pages.withColumn("members", members), rules)
+    return _apply_rules(pages.withColumn("members", members), rules)
 
 
 _PREDICTION_RULES = {
@@ -137,25 +137,25 @@ _PREDICTION_RULES = {
 }
 
 
-def judge_attempts(attempts: DataFrame) -> DataFrame:
-    """Judge attempts to store a prediction. A key with a null is refused: it cannot conflict."""
+def validate_attempts(attempts: DataFrame) -> DataFrame:
+    """Validate attempts to store a prediction. A key with a null is refused: it cannot conflict."""
     incomplete = any_of(each("{0} IS NULL", (*PREDICTION_KEY, "value")))
-    return _judge(attempts, {"incomplete": incomplete} | _PREDICTION_RULES)
+    return _apply_rules(attempts, {"incomplete": incomplete} | _PREDICTION_RULES)
 
 
-def judge_stored_companies(companies: DataFrame) -> DataFrame:
-    """Judge companies that are taken over as they are."""
-    return _judge(companies, {"too_long": _any_too_long()})
+def validate_stored_companies(companies: DataFrame) -> DataFrame:
+    """Validate companies that are taken over as they are."""
+    return _apply_rules(companies, {"too_long": _any_too_long()})
 
 
-def judge_stored_bars(bars: DataFrame, companies: DataFrame) -> DataFrame:
-    """Judge typed bars that are taken over as they are."""
+def validate_stored_bars(bars: DataFrame, companies: DataFrame) -> DataFrame:
+    """Validate typed bars that are taken over as they are."""
     rules = {"unknown_symbol": "NOT is_listed", "negative": _value_rules()["negative"]}
-    return _judge(_with_listed(bars, companies), rules)
+    return _apply_rules(_with_listed(bars, companies), rules)
 
 
-def judge_stored_predictions(predictions: DataFrame) -> DataFrame:
-    """Judge predictions that are taken over. Of those with one complete key, the first stays."""
+def validate_stored_predictions(predictions: DataFrame) -> DataFrame:
+    """Validate predictions that are taken over. Of those with one complete key, the first stays."""
     firsts = predictions.groupBy(*PREDICTION_KEY).agg(F.min("prediction_id").alias("first_id"))
     keyed = lookup(predictions, firsts, PREDICTION_KEY, "prediction_id")
-    return _judge(keyed, _PREDICTION_RULES | {"repeated_key": "prediction_id > first_id"})
+    return _apply_rules(keyed, _PREDICTION_RULES | {"repeated_key": "prediction_id > first_id"})

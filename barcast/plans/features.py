@@ -12,7 +12,7 @@ from barcast.operators.samples import (
     split_borders,
     trim_bounds,
     trimmed_rows,
-    with_trim_verdict,
+    with_trim_check,
 )
 from barcast.operators.series import latest, with_position
 from barcast.schemas import BAR_COLUMNS, MEASURES, PRICE_RETURNS, RETURNS
@@ -109,7 +109,7 @@ def extreme_price_days(
     spark: SparkSession, data_dir: str, *, sampling: Sampling = Sampling(trim_on=PRICE_RETURNS)
 ) -> DataFrame:
     """The days that a trim on the price returns removes, naming the returns at either limit."""
-    rows = with_trim_verdict(labelled_rows(read_bars(spark, data_dir), sampling.horizon), sampling)
+    rows = with_trim_check(labelled_rows(read_bars(spark, data_dir), sampling.horizon), sampling)
     too_low = labels_where({name: f"{name} <= {name}_bounds[0]" for name in sampling.trim_on})
     too_high = labels_where({name: f"{name} >= {name}_bounds[1]" for name in sampling.trim_on})
     return rows.where("NOT is_typical").select(

@@ -13,7 +13,7 @@ from barcast.functions.columns import exprs, first_label_where
 from barcast.functions.text import strip
 from barcast.operators.fetching import plan_loads
 from barcast.operators.skew import lookup
-from barcast.operators.validation import judge_attempts
+from barcast.operators.validation import validate_attempts
 from barcast.schemas import BAR_COLUMNS, COMPANY_COLUMNS, PREDICTION_KEY, PRICE_TYPE
 from barcast.session import checkpoint
 from barcast.sources.csv_bars import CSV_COLUMNS, CSV_DIALECT, csv_schema
@@ -139,7 +139,10 @@ def nightly_refresh(
 def cascade_delete_companies(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
-    """Delete the companies that no listing names any more, with their bars, and account for it."""
+    """Delete the companies that no listing names any more, with their bars, and account for it.
+
+    ``company_feed`` must hold the complete membership: given an empty one, every company goes.
+    """
     store = MarketStore(spark, store_dir, data_dir)
     listed = read_table(spark, data_dir, "company_feed").select(strip("symbol").alias("symbol"))
     companies = checkpoint(
@@ -177,7 +180,7 @@ def insert_predictions_if_absent(
     attempts = read_table(spark, data_dir, "prediction_feed")
     firsts = load_attempts(MarketStore(spark, store_dir, data_dir), attempts)
     keys = firsts.selectExpr(*PREDICTION_KEY, "attempt_id AS first_id", "existing_id")
-    judged = judge_attempts(attempts).select("attempt_id", *PREDICTION_KEY, "is_valid").distinct()
+    checked = validate_attempts(attempts).select("attempt_id", *PREDICTION_KEY, "is_valid")
     outcome = first_label_where(
         {
             "rejected": "NOT is_valid",
@@ -186,7 +189,7 @@ def insert_predictions_if_absent(
             "repeat": "true",
         }
     )
-    return lookup(judged, keys, PREDICTION_KEY, "attempt_id").select(
+    return lookup(checked.distinct(), keys, PREDICTION_KEY, "attempt_id").select(
         "attempt_id",
         outcome.alias("outcome"),
         F.expr("if(is_valid AND existing_id IS NULL, first_id, NULL) AS winner_id"),

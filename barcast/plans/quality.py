@@ -13,7 +13,7 @@ from barcast.operators.validation import (
     is_out_of_range,
     is_too_long,
     is_unfit,
-    judge_bar_records,
+    validate_bar_records,
     with_tidy_company,
 )
 from barcast.schemas import BAR_KEY, COMPANY_COLUMNS, DAY_COUNTS, MEASURES, PREDICTION_KEY
@@ -29,8 +29,8 @@ def _stack(**reports: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, named)
 
 
-def _judged_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return judge_bar_records(
+def _checked_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validate_bar_records(
         read_table(spark, data_dir, "bar_feed"), read_table(spark, data_dir, "companies")
     )
 
@@ -124,11 +124,11 @@ def quarantine_bars(
     rule that it breaks.
     """
     store = MarketStore(spark, store_dir)
-    judged = _judged_records(spark, data_dir)
-    loadable = as_stored_bars(judged.where("is_valid"), "record_id", "fetch_id", "fetched_at")
+    checked = _checked_records(spark, data_dir)
+    loadable = as_stored_bars(checked.where("is_valid"), "record_id", "fetch_id", "fetched_at")
 
     def refuse() -> DataFrame:
-        refused = checkpoint(judged.where("NOT is_valid").distinct())
+        refused = checkpoint(checked.where("NOT is_valid").distinct())
         set_aside(store, "bar_feed", refused)
         return refused.select("record_id", "fetch_id", "reasons")
 
@@ -147,7 +147,7 @@ def fetch_batch_verdicts(
     The records go to ``accepted_fetches`` or ``quarantine/fetches`` accordingly.
     """
     store = MarketStore(spark, store_dir)
-    with cached(_judged_records(spark, data_dir).distinct()) as records:
+    with cached(_checked_records(spark, data_dir).distinct()) as records:
         keys = records.groupBy("fetch_id", "is_valid", "symbol", "day").count()
         counts = keys.groupBy("fetch_id").agg(
             *exprs(
@@ -178,7 +178,7 @@ def bar_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     A bar's versions are the stored one, then its records in the order in which they were fetched.
     """
     feed, order = read_table(spark, data_dir, "bar_feed"), ("fetched_at", "record_id")
-    records = as_stored_bars(_judged_records(spark, data_dir).where("is_valid"), *order)
+    records = as_stored_bars(_checked_records(spark, data_dir).where("is_valid"), *order)
     stored = read_table(spark, data_dir, "daily_bars")
     versions = records.unionByName(stored, allowMissingColumns=True)
     is_skewed = has_hot_key(feed, ["symbol", parse_day(feed["date"])])

@@ -119,7 +119,7 @@ UNFIT = {price: f"(isnan({price}) OR abs(round({price}, 6)) >= 1e9)" for price i
 }
 IS_UNFIT = f"coalesce({' OR '.join(UNFIT.values())}, false)"
 IS_NEGATIVE = f"coalesce({listed('{0} < 0', MEASURES, ' OR ')}, false)"
-# Through text, a half is judged on the number as it is written, not on its binary neighbour.
+# Through text, a half is decided by the number as it is written, not its binary neighbour.
 STORED_VALUES = f"""{listed("try_cast({0}::VARCHAR AS DECIMAL(15, 6)) AS {0}", PRICES)},
     try_cast(round(volume) AS BIGINT) AS volume"""
 

@@ -1,58 +1,23 @@
-"""What the stored predictions said, and how they turned out.
+"""What the stored predictions said, and how they turned out."""
 
-A prediction is usable if its value is a non-empty JSON array of numbers, possibly wrapped in a
-JSON string. The length of that array is its horizon, whatever ``n_days_forward`` says.
-"""
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.functions.columns import exprs
-from barcast.functions.json_text import parse_number_array
-from barcast.functions.prices import array_mean
-from barcast.operators.forecasts import chart_lines, forecast_steps, with_price_path
-from barcast.operators.history import with_history_as_of
+from barcast.operators.forecasts import chart_lines, forecast_steps
+from barcast.operators.predictions import as_forecasts, mean_over_steps, usable, with_outcomes
 from barcast.operators.skew import with_global_rank
 from barcast.session import checkpoint
-from barcast.settings import LOOKBACK, require_positive
+from barcast.settings import LOOKBACK
 from barcast.sources.tables import read_bars, read_table
 
-
-def _usable_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    stored = read_table(spark, data_dir, "predictions")
-    parsed = stored.withColumn("predicted_returns", parse_number_array(stored["value"]))
-    return parsed.where("predicted_returns IS NOT NULL").drop("value")
-
-
-def _as_forecasts(predictions: DataFrame, bars: DataFrame, n_bars: int) -> DataFrame:
-    """Predictions with up to ``n_bars`` bars known on their day; those with none are left out."""
-    require_positive(n_bars=n_bars)
-    shown = f"least(n_known, {n_bars})"
-    return with_price_path(
-        with_history_as_of(predictions, bars, ["close"], "prediction_id")
-        .where("n_known > 0")
-        .withColumn("recent", F.expr(f"slice(history, n_known - {shown} + 1, {shown})"))
-        .selectExpr("*", "recent.date AS actual_dates", "recent.close AS actual_prices")
-    )
-
-
-def _with_outcomes(predictions: DataFrame, bars: DataFrame) -> DataFrame:
-    """Add ``realised``: the close returns of the kept bars after the prediction, step by step."""
-    realised = "slice(history, n_known + 1, size(predicted_returns)).close_r"
-    return (
-        with_history_as_of(predictions, bars, ["close_r"], "prediction_id")
-        .withColumn("realised", F.expr(f"coalesce({realised}, array())"))
-        .withColumn("n_scored", F.size("realised"))
-    )
-
-
-def _mean_over_steps(error: str) -> Column:
-    return array_mean(f"transform(realised, (actual, index) -> {error})")
+_MISS = "actual - predicted_returns[index]"
 
 
 def stored_prediction_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable prediction as prices on weekdays, from the last close known on its day."""
-    forecasts = _as_forecasts(_usable_predictions(spark, data_dir), read_bars(spark, data_dir), 1)
+    predictions = read_table(spark, data_dir, "predictions")
+    forecasts = as_forecasts(predictions, read_bars(spark, data_dir), n_bars=1)
     steps = forecast_steps(forecasts, "prediction_id", "symbol", "actual_dates[0] AS base_date")
     return steps.selectExpr(
         "prediction_id", "step", "symbol", "base_date", "date AS target_date", "price"
@@ -63,21 +28,22 @@ def stitched_forecast_line(
     spark: SparkSession, data_dir: str, *, n_bars: int = LOOKBACK
 ) -> DataFrame:
     """Chart lines of each symbol's latest usable prediction and of the prices that led up to it."""
-    newest = (
-        _usable_predictions(spark, data_dir)
+    newest = checkpoint(
+        usable(read_table(spark, data_dir, "predictions"))
         .groupBy("symbol")
-        .agg(F.expr("max(struct(date, prediction_id, predicted_returns)) AS newest"))
+        .agg(F.expr("max(struct(date, prediction_id, value)) AS newest"))
         .select("symbol", "newest.*")
     )
-    return chart_lines(_as_forecasts(newest, read_bars(spark, data_dir), n_bars), "prediction_id")
+    return chart_lines(as_forecasts(newest, read_bars(spark, data_dir), n_bars), "prediction_id")
 
 
 def score_stored_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors of each usable prediction over the steps that have happened; null if none has."""
-    return _with_outcomes(_usable_predictions(spark, data_dir), read_bars(spark, data_dir)).select(
+    scored = with_outcomes(read_table(spark, data_dir, "predictions"), read_bars(spark, data_dir))
+    return scored.select(
         *exprs("prediction_id", "size(predicted_returns) AS n_steps", "n_scored"),
-        _mean_over_steps("pow(actual - predicted_returns[index], 2)").alias("mse"),
-        _mean_over_steps("abs(actual - predicted_returns[index])").alias("mae"),
+        mean_over_steps(f"pow({_MISS}, 2)").alias("mse"),
+        mean_over_steps(f"abs({_MISS})").alias("mae"),
     )
 
 
@@ -87,17 +53,12 @@ def stored_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     The baseline is replayed with the prediction's own day and lookback and scored on the same
     steps. Predictions for which that is impossible count for neither.
     """
-    scored = _with_outcomes(_usable_predictions(spark, data_dir), read_bars(spark, data_dir))
-    window = "slice(history, n_known - n_days_backward + 1, n_days_backward).close_r"
-    errors = (
-        scored.where("n_days_backward BETWEEN 1 AND n_known AND n_known < n_kept")
-        .withColumn("naive", array_mean(window))
-        .select(
-            "config",
-            "n_scored",
-            _mean_over_steps("abs(actual - predicted_returns[index])").alias("mae"),
-            _mean_over_steps("abs(actual - naive)").alias("naive_mae"),
-        )
+    scored = with_outcomes(read_table(spark, data_dir, "predictions"), read_bars(spark, data_dir))
+    errors = scored.where("n_days_backward BETWEEN 1 AND n_known AND n_known < n_kept").select(
+        "config",
+        "n_scored",
+        mean_over_steps(f"abs({_MISS})").alias("mae"),
+        mean_over_steps("abs(actual - naive)").alias("naive_mae"),
     )
     configs = errors.groupBy("config").agg(
         *exprs(

@@ -73,7 +73,7 @@ class Sampling:
 class Training:
     """How a network is trained, and when it stops.
 
-    The first ``warm_up`` epochs are not judged. After them, training ends once ``patience``
+    The first ``warm_up`` epochs are not monitored. After them, training ends once ``patience``
     epochs in a row have not lowered the least validation loss.
     """
 
@@ -90,9 +90,9 @@ class Training:
         )
 
     def best_epoch(self, validation_losses: list[float]) -> int | None:
-        """The first judged epoch, counted from 1, with the least loss; None while warming up."""
-        judged = validation_losses[self.warm_up :]
-        return self.warm_up + judged.index(min(judged)) + 1 if judged else None
+        """The first monitored epoch, counted from 1, with the least loss; None while warming up."""
+        monitored = validation_losses[self.warm_up :]
+        return self.warm_up + monitored.index(min(monitored)) + 1 if monitored else None
 
     def should_stop(self, validation_losses: list[float]) -> bool:
         """Whether patience has run out after the epochs with these losses."""

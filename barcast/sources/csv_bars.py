@@ -15,6 +15,7 @@ CSV_COLUMNS = ("date", "symbol", *MEASURES)
 # Quotes are doubled inside quoted fields, and white space is part of a field.
 CSV_DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -5,9 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from barcast.operators.validation import (
-    judge_stored_bars,
-    judge_stored_companies,
-    judge_stored_predictions,
+    validate_stored_bars,
+    validate_stored_companies,
+    validate_stored_predictions,
 )
 from barcast.session import run_together
 from barcast.store.derived import clear_returns, return_table
@@ -29,15 +29,15 @@ def fill_store(
     The other rows become the table's quarantine. Existing tables are left alone, so this also
     finishes a run that was stopped.
     """
-    judged_companies = judge_stored_companies(companies)
-    judged = {
-        "companies": (store.companies, judged_companies),
-        "daily_bars": (store.bars, judge_stored_bars(bars, judged_companies.where("is_valid"))),
-        "predictions": (store.predictions, judge_stored_predictions(predictions)),
+    checked_companies = validate_stored_companies(companies)
+    checked = {
+        "companies": (store.companies, checked_companies),
+        "daily_bars": (store.bars, validate_stored_bars(bars, checked_companies.where("is_valid"))),
+        "predictions": (store.predictions, validate_stored_predictions(predictions)),
     }
 
     def fill(name: str) -> None:
-        table, rows = judged[name]
+        table, rows = checked[name]
         if _is_vacant(table):
             store.quarantine(name).reset(rows.where("NOT is_valid"))
             table.reset(rows.where("is_valid"))

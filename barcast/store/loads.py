@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from barcast.operators.validation import (
     as_stored_bars,
-    judge_attempts,
-    judge_bar_records,
-    judge_listings,
-    judge_pages,
-    judge_responses,
+    validate_attempts,
+    validate_bar_records,
+    validate_listings,
+    validate_pages,
+    validate_responses,
 )
 from barcast.schemas import PREDICTION_KEY
 from barcast.session import cached, checkpoint, on_all_cores, run_together, task_count
@@ -33,59 +33,59 @@ def append_unseen(table: Table, rows: DataFrame) -> None:
     table.append(rows.select(held.columns).distinct().join(held, row_id, "left_anti"))
 
 
-def set_aside(store: MarketStore, source: str, judged: DataFrame) -> None:
-    """Quarantine the invalid ones among the judged rows of ``source``."""
-    append_unseen(store.quarantine(source), judged.where("NOT is_valid"))
+def set_aside(store: MarketStore, source: str, checked: DataFrame) -> None:
+    """Quarantine the invalid ones among the checked rows of ``source``."""
+    append_unseen(store.quarantine(source), checked.where("NOT is_valid"))
 
 
 def load_listings(store: MarketStore, listings: DataFrame) -> int | None:
     """Upsert valid company listings. Returns the table's new version, or None if none was valid."""
-    judged = judge_listings(listings)
-    valid = judged.where("is_valid").selectExpr(
+    checked = validate_listings(listings)
+    valid = checked.where("is_valid").selectExpr(
         "company.*", "fetched_at", "listing_id AS source_id"
     )
     return run_together(
         store.spark,
         lambda: store.companies.upsert(valid),
-        lambda: set_aside(store, "company_feed", judged),
+        lambda: set_aside(store, "company_feed", checked),
     )[0]
 
 
 def load_pages(store: MarketStore, pages: DataFrame) -> int | None:
     """Upsert the companies of every page that is valid as a whole."""
-    with cached(judge_pages(on_all_cores(pages))) as judged:
-        members = judged.where("is_valid").selectExpr(
+    with cached(validate_pages(on_all_cores(pages))) as checked:
+        members = checked.where("is_valid").selectExpr(
             "inline(members)", "fetched_at", "page_id AS source_id"
         )
         return run_together(
             store.spark,
             lambda: store.companies.upsert(members),
-            lambda: set_aside(store, "company_pages", judged),
+            lambda: set_aside(store, "company_pages", checked),
         )[0]
 
 
 def load_bar_records(store: MarketStore, records: DataFrame) -> int | None:
     """Upsert valid bar records. Returns the table's new version, or None if none was valid."""
-    judged = judge_bar_records(records, store.companies.read())
-    bars = as_stored_bars(judged.where("is_valid"), "fetched_at", "record_id AS source_id")
+    checked = validate_bar_records(records, store.companies.read())
+    bars = as_stored_bars(checked.where("is_valid"), "fetched_at", "record_id AS source_id")
     return run_together(
         store.spark,
         lambda: store.bars.upsert(bars),
-        lambda: set_aside(store, "bar_feed", judged),
+        lambda: set_aside(store, "bar_feed", checked),
     )[0]
 
 
 def load_responses(store: MarketStore, responses: DataFrame) -> int | None:
     """Upsert the bars of every response that is valid as a whole; queue the rate-limited ones."""
-    parsed = judge_responses(on_all_cores(responses), store.companies.read())
-    with cached(parsed.withColumn("body", F.expr("if(is_valid, NULL, body)"))) as judged:
-        entries = judged.where("is_valid").selectExpr("*", "inline(bars)")
+    parsed = validate_responses(on_all_cores(responses), store.companies.read())
+    with cached(parsed.withColumn("body", F.expr("if(is_valid, NULL, body)"))) as checked:
+        entries = checked.where("is_valid").selectExpr("*", "inline(bars)")
         bars = as_stored_bars(entries, "fetched_at", "response_id AS source_id", date="date")
         return run_together(
             store.spark,
             lambda: store.bars.upsert(bars),
-            lambda: append_unseen(store.retry_queue, judged.where("status = 'retry'")),
-            lambda: set_aside(store, "api_responses", judged.where("status != 'retry'")),
+            lambda: append_unseen(store.retry_queue, checked.where("status = 'retry'")),
+            lambda: set_aside(store, "api_responses", checked.where("status != 'retry'")),
         )[0]
 
 
@@ -93,10 +93,10 @@ def accept_csv_lines(
     store: MarketStore, lines: DataFrame, symbols: Sequence[str] | None = None
 ) -> DataFrame:
     """The well-formed lines as bars. The others replace the quarantine of the last reading."""
-    judged = with_line_fault(lines)
-    malformed = judged.where("fault != 'header'").selectExpr("*", "array(fault) AS reasons")
+    checked = with_line_fault(lines)
+    malformed = checked.where("fault != 'header'").selectExpr("*", "array(fault) AS reasons")
     store.quarantine("csv_lines").reset(malformed)
-    return parse_lines(judged.where("fault IS NULL"), symbols)
+    return parse_lines(checked.where("fault IS NULL"), symbols)
 
 
 def _with_unused_ids(rows: DataFrame, stored: DataFrame) -> DataFrame:
@@ -125,16 +125,16 @@ def store_predictions(store: MarketStore, offered: DataFrame) -> DataFrame:
 
 def load_attempts(store: MarketStore, attempts: DataFrame) -> DataFrame:
     """Offer the first valid attempt of each key to ``store_predictions``, and return its answer."""
-    judged = judge_attempts(attempts)
+    checked = validate_attempts(attempts)
     return run_together(
         store.spark,
-        lambda: store_predictions(store, first_attempts(judged)),
-        lambda: set_aside(store, "prediction_feed", judged),
+        lambda: store_predictions(store, first_attempts(checked)),
+        lambda: set_aside(store, "prediction_feed", checked),
     )[0]
 
 
-def first_attempts(judged: DataFrame) -> DataFrame:
+def first_attempts(checked: DataFrame) -> DataFrame:
     """Per key, the ``attempt_id`` and ``value`` of the earliest valid attempt."""
     first = F.expr("min(struct(attempt_id, value)) AS first")
-    firsts = judged.where("is_valid").groupBy(*PREDICTION_KEY).agg(first)
+    firsts = checked.where("is_valid").groupBy(*PREDICTION_KEY).agg(first)
     return firsts.select("first.attempt_id", *PREDICTION_KEY, "first.value")

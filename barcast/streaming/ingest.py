@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barcast.operators.validation import judge_attempts
+from barcast.operators.validation import validate_attempts
 from barcast.schemas import BAR_COLUMNS, COMPANY_COLUMNS, PREDICTION_KEY, SCHEMAS
 from barcast.session import checkpoint
 from barcast.store.loads import (
@@ -65,10 +65,10 @@ def stream_prediction_store(
     stored_attempts = store.table("stored_attempts", schema)
 
     def load(attempts: DataFrame) -> None:
-        judged = judge_attempts(attempts)
-        set_aside(store, "prediction_feed", judged)
+        checked = validate_attempts(attempts)
+        set_aside(store, "prediction_feed", checked)
         taken = store.predictions.read().select(*PREDICTION_KEY).distinct()
-        fresh = checkpoint(first_attempts(judged).join(taken, taken.columns, "left_anti"))
+        fresh = checkpoint(first_attempts(checked).join(taken, taken.columns, "left_anti"))
         append_unseen(stored_attempts, fresh)
         store_predictions(store, fresh)
 

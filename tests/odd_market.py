@@ -1,6 +1,7 @@
 """A small market of awkward rows. All of it, the corrupted payloads included, is made up."""
 
 import json
+import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -111,6 +112,15 @@ def body(series, **others):
     return json.dumps({"Meta Data": {"Information": "nested"}, SERIES: series} | others)
 
 
+def damaged(texts, count):
+    """Copies of the JSON texts, each with a character or two inserted, removed or replaced."""
+    rng, copies = random.Random(0), []
+    for text in rng.choices(texts, k=count):
+        place, inserted = rng.randrange(len(text) + 1), rng.choice(["", *"{}[]\",:'\\ 0xe.+\n/-"])
+        copies.append(text[:place] + inserted + text[place + rng.randrange(3) :])
+    return copies
+
+
 def _api_responses():
     good, one = body({"2024-06-03": entry()}), json.dumps(entry())
     numbers = ["-1", "1e9", " +1.5E2 ", "", "1,204.5", "NaN", "1d", "0x10", None, 3, 2.5e-3, True]

@@ -1,3 +1,4 @@
+import contextlib
 import json
 import math
 import random
@@ -15,6 +16,7 @@ from barcast.functions.json_text import parse_number_array
 from barcast.functions.prices import compounded, to_cents, weekday_after
 from barcast.functions.text import parse_day, parse_positive_int, tidy
 from barcast.settings import Sampling, Training
+from tests.odd_market import damaged
 
 
 def apply(spark, function, values, data_type="string"):
@@ -52,6 +54,20 @@ def test_parse_number_array_handles_long_and_wrapped_arrays(spark):
     assert apply(spark, parse_number_array, texts) == [numbers, numbers, None, None]
 
 
+def test_parse_number_array_agrees_with_a_strict_parser(spark):
+    def by_python(text):
+        with contextlib.suppress(ValueError):
+            items = json.loads(text)
+            items = json.loads(items) if isinstance(items, str) else items
+            if isinstance(items, list) and items and {*map(type, items)} <= {int, float}:
+                return items
+
+    # Made-up values, deliberately corrupted.
+    texts = damaged(["[0.5, -12, 3e-2]", '"[0.5, -12]"', " [7] "], 6000)
+    parsed = zip(texts, apply(spark, parse_number_array, texts), strict=True)
+    assert {text: items for text, items in parsed if items != by_python(text)} == {}
+
+
 def test_weekday_after_agrees_with_pandas(spark):
     days = [date(2024, 2, 20) + timedelta(offset) for offset in range(14)]
 

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from barcast.operators.returns import kept_bars, with_targets
-from barcast.operators.samples import with_split, with_trim_verdict
+from barcast.operators.samples import with_split, with_trim_check
 from barcast.operators.series import with_trailing_means
 from barcast.schemas import SCHEMAS
 from barcast.settings import SPLITS, Sampling
@@ -41,8 +41,8 @@ def test_a_bad_value_costs_two_days_and_targets_skip_them(spark, bad_close):
     [([3, 1, 2, 4], [2, 3]), ([1, 1, 2, 3, 3], [2]), ([5, 5, 5], []), ([7], [])],
 )
 def test_the_trim_is_strict_so_ties_at_a_bound_all_go(spark, values, survivors):
-    judged = with_trim_verdict(close_returns(spark, values), Sampling(trim_on=("close_r",)))
-    assert [value for (value,) in tuples(judged.where("is_typical"), "close_r")] == survivors
+    checked = with_trim_check(close_returns(spark, values), Sampling(trim_on=("close_r",)))
+    assert [value for (value,) in tuples(checked.where("is_typical"), "close_r")] == survivors
 
 
 @pytest.mark.parametrize(

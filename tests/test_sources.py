@@ -1,19 +1,23 @@
 """Parsers of raw payloads. All pages, bodies and lines here are made up, the broken ones too."""
 
+import contextlib
+import csv
 import html
 import json
 import random
 import re
 from datetime import date
+from itertools import product
 
 import pandas as pd
 
-from barcast.plans.extraction import html_table_rows, response_status, scan_csv_bars
+from barcast.plans.extraction import html_table_rows, json_bars, response_status, scan_csv_bars
 from barcast.plans.loading import refresh_company_list
 from barcast.sources.csv_bars import last_restatements, read_csv_lines
+from barcast.sources.responses import BAR_FIELDS
 from barcast.store.loads import accept_csv_lines
 from barcast.store.market import MarketStore
-from tests.odd_market import SERIES, at, body, entry, page
+from tests.odd_market import SERIES, at, body, damaged, entry, page
 from tests.support import settings, tuples, write_tables
 
 HEADER = "<tr><th>Symbol</th></tr>"
@@ -100,20 +104,28 @@ def status_by_python(text):
     return ("ok", len(series)) if isinstance(series, dict) else ("malformed", None)
 
 
-def test_status_of_damaged_bodies_agrees_with_a_strict_parser(spark, tmp_path):
-    rng = random.Random(0)
-    series = {"2024-06-03": entry(1.5), "2024-06-04": {"a": [None, True]}}
+def bars_by_python(text):
+    def number(fields, name):
+        value = fields.get(name) if isinstance(fields, dict) else None
+        with contextlib.suppress(TypeError, ValueError):
+            return None if isinstance(value, bool) else float(value)
+
+    series = json.loads(text)[SERIES] if status_by_python(text)[0] == "ok" else {}
+    names = BAR_FIELDS.values()
+    return [(key, *(number(series[key], name) for name in names)) for key in sorted(series)]
+
+
+def test_damaged_bodies_are_read_as_a_strict_parser_does(spark, tmp_path):
+    series = {"2024-06-03": entry(1.5), "2024-06-04": {"a": [None, True]}, "2024-06-030": entry()}
     intact = [body(series), body(series, Information="x"), body(5, **{"Error Message": [1]})]
-    bodies = [intact[0][:length] for length in range(len(intact[0]))]
-    for _ in range(6000):
-        text = rng.choice(intact)
-        place = rng.randrange(len(text) + 1)
-        inserted = rng.choice(["", *"{}[]\",:'\\ 0x\n/-"])
-        bodies.append(text[:place] + inserted + text[place + rng.randrange(3) :])
+    bodies = [intact[0][:length] for length in range(len(intact[0]))] + damaged(intact, 6000)
     responses = [(number, at(3), "A", "full", text) for number, text in enumerate(bodies)]
-    statuses = tuples(response_status(spark, write_tables(tmp_path, api_responses=responses)))
-    judged = zip(bodies, (row[2:] for row in statuses), strict=True)
-    assert [(text, got) for text, got in judged if got != status_by_python(text)] == []
+    data_dir = write_tables(tmp_path, api_responses=responses)
+    statuses = [row[2:] for row in tuples(response_status(spark, data_dir))]
+    assert statuses == list(map(status_by_python, bodies))
+    assert tuples(json_bars(spark, data_dir).drop("symbol", "date")) == [
+        (number, *row) for number, text in enumerate(bodies) for row in bars_by_python(text)
+    ]
 
 
 def test_csv_filter_and_quarantine(spark, odd_dir, store_dir):
@@ -162,3 +174,18 @@ def test_the_sample_pages_agree_with_a_simpler_reading(spark, sample_dir):
             companies |= {row[0]: (*row, fetched.page_id) for row in tidy}
     assert tuples(html_table_rows(spark, sample_dir)) == sorted(extracted)
     assert tuples(refresh_company_list(spark, sample_dir)) == sorted(companies.values())
+
+
+def test_csv_symbols_are_read_as_a_strict_reader_does(spark, tmp_path):
+    characters = ['"', ",", "\\", " ", "\t", "#", "\0", "😀", "a"]
+    fields = ("".join(chosen) for size in range(5) for chosen in product(characters, repeat=size))
+    lines = [f"2024-01-05,{field},1,1,1,1,{number}" for number, field in enumerate(fields)]
+    expected = []
+    for number, line in enumerate(lines):
+        with contextlib.suppress(csv.Error):
+            (row,) = csv.reader([line], strict=True)
+            if len(row) == 7 and row[1]:
+                expected.append((number, row[1]))
+    rows = [(number, 1, line) for number, line in enumerate(lines)]
+    scanned = scan_csv_bars(spark, write_tables(tmp_path, csv_lines=rows))
+    assert tuples(scanned, "volume", "symbol") == expected
