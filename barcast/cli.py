@@ -82,6 +82,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[places], help="run a job over the whole market")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE")
+    run.add_argument("--symbol", action="append", help="keep only these symbols in the result")
     run.add_argument("--output", help="new folder for the result; else its first rows are shown")
 
     one = commands.add_parser("predict", parents=[places], help="forecast one symbol, as JSON")
@@ -112,6 +113,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         except (KeyError, TypeError, ValueError) as error:
             parser.error(f"bad option for {args.job}: {error}")
         result = job(build_session(args.master), args.data, **options)
+        if args.symbol:
+            result = result.where(result["symbol"].isin(args.symbol))
         if args.output:
             result.write.parquet(args.output)
         else:

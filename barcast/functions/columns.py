@@ -16,6 +16,11 @@ def each(template: str, names: Iterable[object]) -> list[str]:
     return [template.format(name) for name in names]
 
 
+def as_rows(structs: Iterable[str]) -> Column:
+    """One row per SQL struct. The structs may hold aggregates, all computed in the same pass."""
+    return F.expr(f"inline(array({', '.join(structs)}))")
+
+
 def row_per(label: str, names: Iterable[str], **fields: str) -> Column:
     """Unpivot: one row per name, holding the name as ``label`` and each field's template filled.
 
@@ -23,8 +28,7 @@ def row_per(label: str, names: Iterable[str], **fields: str) -> Column:
     needs no second shuffle.
     """
     columns = [f"'{{0}}' AS {label}", *(f"{text} AS {name}" for name, text in fields.items())]
-    rows = each(f"struct({', '.join(columns)})", names)
-    return F.expr(f"inline(array({', '.join(rows)}))")
+    return as_rows(each(f"struct({', '.join(columns)})", names))
 
 
 def labels_where(conditions: Mapping[str, str]) -> Column:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barcast.functions.columns import each, exprs, row_per
+from barcast.functions.columns import as_rows, each, exprs, row_per
 from barcast.operators.baseline import baseline_predictions, baseline_windows, with_baseline
 from barcast.operators.returns import kept_bars, with_targets
 from barcast.operators.samples import sample_rows
@@ -126,8 +126,7 @@ def lookback_horizon_sweep(
         for lookback in lookbacks
         for horizon in horizons
     )
-    packed = rows.groupBy("symbol").agg(*exprs(f"array({', '.join(scores)}) AS scores"))
-    return packed.selectExpr("symbol", "inline(scores)").where("n_windows > 0")
+    return rows.groupBy("symbol").agg(as_rows(scores)).where("n_windows > 0")
 
 
 def csv_baseline_experiment(

@@ -5,7 +5,15 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barcast.functions.columns import any_of, each, exprs, first_label_where, labels_where, row_per
+from barcast.functions.columns import (
+    any_of,
+    as_rows,
+    each,
+    exprs,
+    first_label_where,
+    labels_where,
+    row_per,
+)
 from barcast.operators.returns import kept_bars, labelled_rows, with_returns, with_targets
 from barcast.operators.samples import (
     sample_rows,
@@ -149,8 +157,7 @@ def split_periods(
     rows = with_position(trimmed_rows(read_bars(spark, data_dir), sampling))
     return (
         rows.groupBy("symbol")
-        .agg(*exprs(f"array({', '.join(periods)}) AS periods"))
-        .selectExpr("symbol", "inline(periods)")
+        .agg(as_rows(periods))
         .selectExpr("*", f"greatest(n_rows - {sampling.lookback - 1}, 0) AS n_windows")
         .selectExpr("*", f"ceil(n_windows / {batch_size}) AS n_batches")
     )

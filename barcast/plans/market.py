@@ -1,32 +1,20 @@
-"""Statistics pooled over sectors or the whole market.
-
-These groups grow with the data, so each is reduced to a sketch or to bins before the shuffle.
-What is broadcast back to the rows has one row per return, so five at most.
-"""
+"""Statistics of sectors and of the whole market."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from barcast.functions.columns import each, exprs, row_per
-from barcast.operators.distributions import (
-    CURVE_POINTS,
-    EXPLANATORY_RETURNS,
-    SMOOTHING,
-    bin_of,
-    grid_x,
+
+from barcast.functions.columns import exprs
+from barcast.operators.pooling import (
+    estimated_boxes,
+    estimated_densities,
+    estimated_limits,
+    scatter_counts,
 )
 from barcast.operators.returns import kept_bars, labelled_rows
 from barcast.operators.samples import training_rows, trimmed_rows
 from barcast.operators.sectors import with_sector
-from barcast.schemas import RETURNS
-from barcast.session import checkpoint
 from barcast.settings import Sampling
 from barcast.sources.tables import read_bars, read_table
 
-# Values are merged into cells of this fraction of a bandwidth, and a cell weighs on the grid
-# points within this many bandwidths. Together they keep the curve within 0.3% of its peak.
-_CELLS_PER_BANDWIDTH = 64
-_KERNEL_REACH = 9
 # Sketches keep the 2^14 least hashes: exact up to that count, then about 0.8% standard error.
 _SKETCH_BITS = 14
 
@@ -36,114 +24,36 @@ def market_trim_limits_approx(
 ) -> DataFrame:
     """Market-wide trim limits of each return, off by at most ``1 / accuracy`` in rank.
 
-    ``n_inside`` is counted exactly against the reported limits. They are fixed by a checkpoint
-    first, because a sketch may come out differently when it is merged again.
+    They show how a symbol's own limits compare, and serve where it has too few rows for any.
     """
-    lower, upper = sampling.trim_quantiles
-    rows = checkpoint(labelled_rows(read_bars(spark, data_dir), sampling.horizon).select(*RETURNS))
-    sketch = f"percentile_approx({{0}}, array({lower}D, {upper}D), {accuracy}) AS {{0}}"
-    pooled = rows.selectExpr(*each(sketch, RETURNS))
-    limits = pooled.select(row_per("feature", RETURNS, lower_bound="{0}[0]", upper_bound="{0}[1]"))
-    return (
-        rows.select(row_per("feature", RETURNS, value="{0}"))
-        .join(F.broadcast(checkpoint(limits)), "feature")
-        .groupBy("feature")
-        .agg(
-            *exprs(
-                "count(*) AS n_rows",
-                "first(lower_bound) AS lower_bound",
-                "first(upper_bound) AS upper_bound",
-                "count_if(value > lower_bound AND value < upper_bound) AS n_inside",
-            )
-        )
-    )
+    rows = labelled_rows(read_bars(spark, data_dir), sampling.horizon)
+    return estimated_limits(rows, *sampling.trim_quantiles, accuracy)
 
 
 def sector_box_stats_approx(
     spark: SparkSession, data_dir: str, *, accuracy: int = 4_000
 ) -> DataFrame:
-    """Each sector's exact range and estimated quartiles of every untrimmed return."""
+    """Box plots of every untrimmed return by sector, off by at most ``1 / accuracy`` in rank."""
     companies = read_table(spark, data_dir, "companies")
     rows = with_sector(kept_bars(read_bars(spark, data_dir)), companies)
-    summary = f"""struct(min({{0}}) AS minimum, max({{0}}) AS maximum,
-        percentile_approx({{0}}, array(0.25D, 0.5D, 0.75D), {accuracy}) AS quartiles) AS {{0}}"""
-    sectors = rows.groupBy("sector").agg(*exprs("count(*) AS n_rows", *each(summary, RETURNS)))
-    per_feature = row_per(
-        "feature",
-        RETURNS,
-        n_rows="n_rows",
-        minimum="{0}.minimum",
-        q1="{0}.quartiles[0]",
-        median="{0}.quartiles[1]",
-        q3="{0}.quartiles[2]",
-        maximum="{0}.maximum",
-    )
-    return sectors.select("sector", per_feature)
+    return estimated_boxes(rows, "sector", accuracy)
 
 
 def market_return_kde_approx(
     spark: SparkSession, data_dir: str, *, sampling: Sampling = Sampling()
 ) -> DataFrame:
-    """The market-wide density curve of each trimmed return, from narrow cells of values.
-
-    Each cell stands at the mean of its values and weighs as many as it holds, so the cost of the
-    curve no longer depends on the number of rows.
-    """
-    rows = checkpoint(trimmed_rows(read_bars(spark, data_dir), sampling).select(*RETURNS))
-    values = rows.select(row_per("feature", RETURNS, value="{0}"))
-    ranges = values.groupBy("feature").agg(
-        *exprs(
-            "count(*) AS n_rows",
-            "min(value) AS minimum",
-            "max(value) AS maximum",
-            f"{SMOOTHING} * stddev_samp(value) * pow(count(*), -0.2) AS bandwidth",
-        )
-    )
-    features = checkpoint(ranges.where("minimum < maximum"))
-    cell = F.expr(f"floor((value - minimum) / bandwidth * {_CELLS_PER_BANDWIDTH}) AS cell")
-    cells = (
-        values.join(F.broadcast(features), "feature")
-        .groupBy("feature", cell)
-        .agg(*exprs("count(*) AS weight", "avg(value) AS centre"))
-    )
-    last_point = CURVE_POINTS - 1
-    point_at = f"(centre + {{0}} * bandwidth - minimum) / (maximum - minimum) * {last_point}"
-    first, last = each(point_at, (-_KERNEL_REACH, _KERNEL_REACH))
-    reached = f"sequence(int(greatest(floor({first}), 0)), int(least(ceil({last}), {last_point})))"
-    kernel = f"exp(-0.5 * pow(({grid_x('point')} - centre) / bandwidth, 2))"
-    masses = (
-        cells.join(F.broadcast(features), "feature")
-        .selectExpr("*", f"explode({reached}) AS point")
-        .groupBy("feature", "point")
-        .agg(F.expr(f"sum(weight * {kernel}) AS mass"))
-    )
-    grid = features.selectExpr("*", f"explode(sequence(0, {last_point})) AS point")
-    return grid.join(masses, ["feature", "point"], "left").selectExpr(
-        "feature",
-        "point",
-        f"{grid_x('point')} AS x",
-        "n_rows",
-        "bandwidth",
-        "coalesce(mass, 0) / (n_rows * bandwidth * sqrt(2 * pi())) AS density",
-    )
+    """The market-wide density curve of each trimmed return: what the pooled models learn from."""
+    return estimated_densities(trimmed_rows(read_bars(spark, data_dir), sampling))
 
 
 def return_pair_density(
     spark: SparkSession, data_dir: str, *, sampling: Sampling = Sampling()
 ) -> DataFrame:
-    """The market's open and volume returns against close returns, counted on a 20 by 20 grid."""
-    training = training_rows(read_bars(spark, data_dir), sampling)
-    rows = checkpoint(training.select("symbol", "close_r", *EXPLANATORY_RETURNS))
-    points = rows.select("symbol", row_per("feature", EXPLANATORY_RETURNS, x="{0}", y="close_r"))
-    axes = points.groupBy("feature").agg(
-        *exprs(*each("min({0}) AS {0}_min", "xy"), *each("max({0}) AS {0}_max", "xy"))
-    )
-    bins = each(bin_of("{0}", "{0}_min", "{0}_max") + " AS {0}_bin", "xy")
-    return (
-        points.join(F.broadcast(axes), "feature")
-        .groupBy("feature", *exprs(*bins))
-        .agg(*exprs("count(*) AS n_rows", "count(DISTINCT symbol) AS n_symbols"))
-    )
+    """The market's open and volume returns against close returns, counted on a 20 by 20 grid.
+
+    It stands in for a scatter plot of all training rows, which would have too many points to draw.
+    """
+    return scatter_counts(training_rows(read_bars(spark, data_dir), sampling))
 
 
 def feed_overlap_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.functions.columns import exprs, labels_where
+from barcast.functions.columns import as_rows, exprs, labels_where
 from barcast.functions.text import parse_day, strip
 from barcast.operators.skew import has_hot_key, lookup, with_previous, with_previous_in_blocks
 from barcast.operators.validation import (
@@ -45,7 +45,7 @@ def check_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
                 count_if({is_out_of_range(column)}) AS n_violations)"""
             for column in columns
         )
-        return read_table(spark, data_dir, table).selectExpr(f"inline(array({', '.join(counts)}))")
+        return read_table(spark, data_dir, table).select(as_rows(counts))
 
     return _stack(
         bar_feed=count("bar_feed", MEASURES), prediction_feed=count("prediction_feed", DAY_COUNTS)
@@ -69,7 +69,7 @@ def check_domain(spark: SparkSession, data_dir: str) -> DataFrame:
             for rule, tests in rules.items()
             for column, test in tests.items()
         )
-        return rows.selectExpr(f"inline(array({', '.join(counts)}))")
+        return rows.select(as_rows(counts))
 
     listings = with_tidy_company(read_table(spark, data_dir, "company_feed")).select("company.*")
     records = read_table(spark, data_dir, "bar_feed").withColumn("day", parse_day(F.col("date")))

@@ -44,6 +44,11 @@ def test_the_series_is_sorted_once(spark, small_dir, capsys):
     assert physical_plan(backtests.evaluate_naive(spark, small_dir), capsys).count("Sort [") == 1
 
 
+def test_a_filter_on_the_result_reaches_the_scan(spark, small_dir, capsys):
+    backtests.evaluate_naive(spark, small_dir).where("symbol = 'A'").explain("formatted")
+    assert "EqualTo(symbol,A)" in capsys.readouterr().out
+
+
 def test_a_job_on_closes_shuffles_only_closes(spark, small_dir, capsys):
     plan = physical_plan(charts.price_line(spark, small_dir), capsys)
     above_the_shuffle = plan.split("Exchange")[0]
