@@ -62,14 +62,6 @@ def latest(rows: DataFrame, count: int) -> DataFrame:
     return with_position(rows).withColumn("row_no", row_no).where("row_no >= 0")
 
 
-def never_broadcast(packed: DataFrame) -> DataFrame:
-    """Have rows that hold long arrays joined by sort-merge.
-
-    Spark sizes an array as if it had one element, and would broadcast far too much of them.
-    """
-    return packed.hint("merge")
-
-
 def pack(rows: DataFrame, columns: Sequence[str], name: str, series: Series = SYMBOL) -> DataFrame:
     """One row per series, with its rows' dates and ``columns`` in order as the array ``name``."""
     ordered = f"sort_array(collect_list(struct(date, {', '.join(columns)}))) AS {name}"

@@ -21,6 +21,15 @@ MAX_CUTS = 1024
 _SAMPLED_PER_HOT_KEY = 200
 
 
+def never_broadcast(wide: DataFrame) -> DataFrame:
+    """Have rows that hold long arrays or texts joined by sort-merge.
+
+    Spark takes an array for one element and a text for a few bytes, and so would find such a side
+    small enough to broadcast long after it has ceased to be.
+    """
+    return wide.hint("merge")
+
+
 def has_hot_key(rows: DataFrame, key: Sequence[Column | str], limit: int = HOT_KEY_ROWS) -> bool:
     """Whether some key comes near ``limit`` rows, going by a sample. It only picks a plan."""
     share = min(1.0, _SAMPLED_PER_HOT_KEY / limit)
@@ -53,7 +62,7 @@ def lookup(
 
     spread = salted(rows, f"pmod(xxhash64({row_id}), coalesce(_salts, 1))")
     copied = salted(answers, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-    return spread.join(copied.hint("merge"), [*key, "_salt"], "left").drop("_salt")
+    return spread.join(never_broadcast(copied), [*key, "_salt"], "left").drop("_salt")
 
 
 def with_membership(rows: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:

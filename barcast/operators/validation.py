@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barcast.functions.columns import any_of, each, labels_where
 from barcast.functions.text import parse_day, tidy
-from barcast.operators.skew import lookup, with_membership
+from barcast.operators.skew import lookup, never_broadcast, with_membership
 from barcast.schemas import (
     COMPANY_COLUMNS,
     DAY_COUNTS,
@@ -154,8 +154,13 @@ def validate_stored_bars(bars: DataFrame, companies: DataFrame) -> DataFrame:
     return _apply_rules(_with_listed(bars, companies), rules)
 
 
+def taken_keys(predictions: DataFrame) -> DataFrame:
+    """Each key of the predictions once, with ``existing_id``, the first row that has it."""
+    first = F.min("prediction_id").alias("existing_id")
+    return never_broadcast(predictions.groupBy(*PREDICTION_KEY).agg(first))
+
+
 def validate_stored_predictions(predictions: DataFrame) -> DataFrame:
     """Validate predictions that are taken over. Of those with one complete key, the first stays."""
-    firsts = predictions.groupBy(*PREDICTION_KEY).agg(F.min("prediction_id").alias("first_id"))
-    keyed = lookup(predictions, firsts, PREDICTION_KEY, "prediction_id")
-    return _apply_rules(keyed, _PREDICTION_RULES | {"repeated_key": "prediction_id > first_id"})
+    keyed = lookup(predictions, taken_keys(predictions), PREDICTION_KEY, "prediction_id")
+    return _apply_rules(keyed, _PREDICTION_RULES | {"repeated_key": "prediction_id > existing_id"})

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from barcast.functions.columns import exprs, first_label_where
 from barcast.functions.text import strip
 from barcast.operators.fetching import plan_loads
-from barcast.operators.skew import lookup
+from barcast.operators.skew import lookup, never_broadcast
 from barcast.operators.validation import validate_attempts
 from barcast.schemas import BAR_COLUMNS, COMPANY_COLUMNS, PREDICTION_KEY, PRICE_TYPE
 from barcast.session import checkpoint
@@ -189,7 +189,7 @@ def insert_predictions_if_absent(
             "repeat": "true",
         }
     )
-    return lookup(checked.distinct(), keys, PREDICTION_KEY, "attempt_id").select(
+    return lookup(checked.distinct(), never_broadcast(keys), PREDICTION_KEY, "attempt_id").select(
         "attempt_id",
         outcome.alias("outcome"),
         F.expr("if(is_valid AND existing_id IS NULL, first_id, NULL) AS winner_id"),

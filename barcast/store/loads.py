@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from barcast.operators.validation import (
     as_stored_bars,
+    taken_keys,
     validate_attempts,
     validate_bar_records,
     validate_listings,
@@ -115,8 +116,7 @@ def store_predictions(store: MarketStore, offered: DataFrame) -> DataFrame:
     Returns ``offered`` with ``existing_id``, the first stored row that had the key, or null.
     """
     stored = store.predictions.read()
-    existing = stored.groupBy(*PREDICTION_KEY).agg(F.min("prediction_id").alias("existing_id"))
-    matched = checkpoint(offered.join(existing, list(PREDICTION_KEY), "left"))
+    matched = checkpoint(offered.join(taken_keys(stored), list(PREDICTION_KEY), "left"))
     fresh = matched.where("existing_id IS NULL")
     if not fresh.isEmpty():
         store.predictions.append(_with_unused_ids(fresh, stored).select(stored.columns))

@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barcast.operators.validation import validate_attempts
+from barcast.operators.validation import taken_keys, validate_attempts
 from barcast.schemas import BAR_COLUMNS, COMPANY_COLUMNS, PREDICTION_KEY, SCHEMAS
 from barcast.session import checkpoint
 from barcast.store.loads import (
@@ -67,8 +67,8 @@ def stream_prediction_store(
     def load(attempts: DataFrame) -> None:
         checked = validate_attempts(attempts)
         set_aside(store, "prediction_feed", checked)
-        taken = store.predictions.read().select(*PREDICTION_KEY).distinct()
-        fresh = checkpoint(first_attempts(checked).join(taken, taken.columns, "left_anti"))
+        taken = taken_keys(store.predictions.read())
+        fresh = checkpoint(first_attempts(checked).join(taken, list(PREDICTION_KEY), "left_anti"))
         append_unseen(stored_attempts, fresh)
         store_predictions(store, fresh)
 
