@@ -73,7 +73,7 @@ class _BlockReader(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__()
-        self.path, self.open = [_Element()], Counter()
+        self.path, self.open, self.in_unseen_element = [_Element()], Counter(), 0
         self.blocks: list[tuple[str, _Element, bool]] = []
         self.parts, self.home, self.only_links = [], None, True
 
@@ -83,7 +83,7 @@ class _BlockReader(HTMLParser):
         self.parts, self.home, self.only_links = [], None, True
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCKS and not self.path[-1].is_unseen:
+        if tag in _BLOCKS and not self.in_unseen_element:
             self.end_block()
             block = self.path[-1].block
             if (block == "p" and tag != "br") or (block == tag and tag in _ENDED_BY_NEXT):
@@ -91,13 +91,15 @@ class _BlockReader(HTMLParser):
         if tag not in _VOID:
             self.path.append(_child(self.path[-1], tag, dict(attrs)))
             self.open[tag] += 1
+            self.in_unseen_element += tag in _UNSEEN
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCKS and not self.path[-1].is_unseen:
+        if tag in _BLOCKS and not self.in_unseen_element:
             self.end_block()
         while self.open[tag]:
             closed = self.path.pop().tag
             self.open[closed] -= 1
+            self.in_unseen_element -= closed in _UNSEEN
             if closed == tag:
                 break
 
@@ -112,7 +114,8 @@ class _BlockReader(HTMLParser):
 def read_lines(html: str | None) -> list[Line]:
     """The page's blocks in order, references decoded and white space reduced to single spaces."""
     reader = _BlockReader()
-    reader.feed(html or "")
+    # The standard parser raises on unknown marked sections and on references of endless digits.
+    reader.feed(re.sub("&#[0-9]{99,}", "&#0", (html or "").replace("<![", "<! [")))
     reader.close()
     reader.end_block()
     regions = {home.region for _, home, _ in reader.blocks if not home.is_furniture}
