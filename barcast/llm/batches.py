@@ -64,5 +64,6 @@ def map_columns(
                 made = function(*(batch[name][span] for name in inputs))
                 kept = [batch[field.name][span] for field in carried]
                 yield pa.record_batch([*kept, *made], names=schema.names)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)

@@ -6,6 +6,8 @@ would be hot keys, are broadcast up to a fixed size and joined where the texts l
 through a shuffle join, and meanwhile each text waits as about two bytes per word.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,12 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders
 
-from barcast.llm.batches import BATCH_BYTES, as_lists, list_offsets, map_columns, offsets_of
+from barcast.llm.batches import as_lists, list_offsets, map_columns, offsets_of
 from barcast.llm.frames import row_key, stored
 from barcast.llm.tokenizer_files import encodes_word_by_word, encodings, load_tokenizer, split_words
 from barcast.operators.skew import BROADCAST_BYTES, never_broadcast
 
 _LONGEST_BROADCAST_WORD = 256
+# Distinct words and layouts grow manifold inside a task, so their batches are small.
+_DENSE_BATCH_BYTES = 2**18
 
 
 def word_table(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -29,20 +33,19 @@ def word_table(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         ids = [encoding.ids for encoding in encodings(shipped.value, words)]
         return [words, pa.array(ids, pa.list_(pa.int32()))]
 
-    counts = docs.select(F.explode(split_words(F.col("text"))).alias("word")).groupBy("word").count()
-    return map_columns(counts, ["word"], encode_words, "word string, ids array<int>", 2**18)
+    occurrences = docs.select(F.explode(split_words(F.col("text"))).alias("word"))
+    counts, columns = occurrences.groupBy("word").count(), "word string, ids array<int>"
+    return map_columns(counts, ["word"], encode_words, columns, _DENSE_BATCH_BYTES)
 
 
-def _frequent_words(table: DataFrame, max_bytes: int) -> pa.Table:
-    """The most frequent of the repeated words, in that order, as far as ``max_bytes`` hold them."""
-    repeated = table.where(f"count > 1 AND octet_length(word) <= {_LONGEST_BROADCAST_WORD}")
-    tiered = repeated.withColumn("tier", F.expr("floor(4 * log2(count))"))
-    sizes = tiered.groupBy("tier").agg(F.expr("sum(octet_length(word) + 4 * size(ids) + 8)"))
+def _is_frequent(table: DataFrame, max_bytes: int) -> Column:
+    """Whether a word is among the most frequent repeated ones, as far as ``max_bytes`` hold them."""
+    is_eligible = f"count > 1 AND octet_length(word) <= {_LONGEST_BROADCAST_WORD}"
+    tier = F.expr(f"if({is_eligible}, floor(4 * log2(count)), 0)")
+    sizes = table.groupBy(tier).agg(F.expr("sum(octet_length(word) + 4 * size(ids) + 8)"))
     tiers = sorted(sizes.collect(), reverse=True)
     totals = np.cumsum([size for _, size in tiers])
-    fitting = [tier for (tier, _), total in zip(tiers, totals) if total <= max_bytes]
-    chosen = tiered.where(F.col("tier").isin(fitting)).select("word", "ids", "count").toArrow()
-    return chosen.sort_by([("count", "descending")]).select(["word", "ids"])
+    return tier.isin([rank for (rank, _), total in zip(tiers, totals) if rank and total <= max_bytes])
 
 
 def _binaries(offsets: np.ndarray, data: np.ndarray) -> pa.Array:
@@ -74,43 +77,77 @@ def _unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return numbers, np.searchsorted(starts, offsets_of(pc.binary_length(packed).to_numpy()))
 
 
-def encode(docs: DataFrame, tokenizer_file: str, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Per row: ``doc_id`` and the token ``ids`` of the whole ``text``, without added special tokens.
+def _lay_out(words: pa.ListArray, frequent: pa.Array) -> list[pa.Array]:
+    """Two columns: each word's packed rank among the ``frequent``, from 1, and the other words.
 
-    The ids equal the tokenizers library's whatever ``broadcast_bytes`` is. A null or empty text has
-    none. Repeated rows and null ids each get their row, and no rows give none.
+    A rank of 0 stands for the next of those. The batch's words are hashed, being the fewer.
     """
-    tokenizer = load_tokenizer(tokenizer_file)
+    coded, offsets = words.flatten().dictionary_encode(), list_offsets(words)
+    entries = pc.index_in(frequent, coded.dictionary).fill_null(-1).to_numpy()
+    rank_of = np.zeros(len(coded.dictionary), np.int32)
+    rank_of[entries[entries >= 0]] = np.flatnonzero(entries >= 0) + 1
+    ranks = rank_of[coded.indices.to_numpy()]
+    rare = np.flatnonzero(ranks == 0)
+    rare_words = as_lists(np.searchsorted(rare, offsets), words.flatten().take(rare))
+    return [_pack(ranks, offsets), rare_words]
+
+
+def _fill_in(layouts: pa.Array, rare_ids: pa.ListArray, frequent_ids: pa.ListArray) -> pa.ListArray:
+    """Each text's ids, from the ids of the word at each of its positions."""
+    ranks, offsets = _unpack(layouts)
+    known, joined = frequent_ids.take(ranks[ranks > 0] - 1), rare_ids.flatten()
+    places = np.where(ranks > 0, np.cumsum(ranks > 0), len(known) + np.cumsum(ranks == 0)) - 1
+    per_word = pa.concat_arrays([known, joined.cast(known.type)]).take(places)
+    return as_lists(list_offsets(per_word)[offsets], per_word.flatten())
+
+
+def _encode_into(
+    docs: DataFrame,
+    tokenizer: Tokenizer,
+    broadcast_bytes: int,
+    finish: Callable[[pa.ListArray], list[pa.Array]],
+    columns: str,
+) -> DataFrame:
+    """``doc_id`` and the ``columns`` that ``finish`` makes of the ids, in the task that has them."""
     if not encodes_word_by_word(tokenizer):
-        raise ValueError(f"{tokenizer_file} makes tokens that reach across words")
+        raise ValueError("this tokenizer makes tokens that reach across words")
     table = stored(word_table(docs, tokenizer), "word-table")
-    frequent = _frequent_words(table, broadcast_bytes)
+    is_frequent = _is_frequent(table, broadcast_bytes)
+    frequent = table.where(is_frequent).toArrow().sort_by([("count", "descending")])
     context = docs.sparkSession.sparkContext
-    frequent_words = context.broadcast(frequent["word"].combine_chunks())
-    frequent_ids = context.broadcast(frequent["ids"].combine_chunks())
-
-    def lay_out(words: pa.ListArray) -> list[pa.Array]:
-        """Each word's rank among the frequent ones, from 1; a 0 stands for the next rare word."""
-        values, offsets = words.flatten(), list_offsets(words)
-        ranks = pc.index_in(values, frequent_words.value).fill_null(-1).to_numpy() + 1
-        rare = np.flatnonzero(ranks == 0)
-        return [_pack(ranks, offsets), as_lists(np.searchsorted(rare, offsets), values.take(rare))]
-
-    def fill_in(layouts: pa.Array, rare_ids: pa.ListArray) -> list[pa.Array]:
-        ranks, offsets = _unpack(layouts)
-        known, joined = frequent_ids.value, rare_ids.flatten()
-        ranks[ranks == 0] = len(known) + 1 + np.arange(len(joined))
-        per_word = pa.concat_arrays([known, joined.cast(known.type)]).take(ranks - 1)
-        return [as_lists(list_offsets(per_word)[offsets], per_word.flatten())]
-
-    split = docs.select(row_key("doc_id", "text").alias("doc"), split_words(F.col("text")).alias("words"))
-    laid_out = map_columns(split, ["words"], lay_out, "layout binary, rare array<string>", 2 * BATCH_BYTES)
+    words, ids = (context.broadcast(frequent[name].combine_chunks()) for name in ("word", "ids"))
+
+    key, split = row_key("doc_id", "text"), split_words(F.col("text"))
+    laid_out = map_columns(
+        docs.select(key.alias("doc"), split.alias("words")),
+        ["words"],
+        lambda batch: _lay_out(batch, words.value),
+        "layout binary, rare array<string>",
+    )
     rare = laid_out.select("doc", F.posexplode("rare").alias("position", "word"))
+    matched = rare.join(never_broadcast(table.where(~is_frequent)), "word")
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids"))).ids.alias("rare_ids")
-    rare_ids = rare.join(never_broadcast(table), "word").groupBy("doc").agg(in_order)
+    rare_ids = stored(matched.groupBy("doc").agg(in_order), "rare-word-ids")
     complete = laid_out.join(never_broadcast(rare_ids), "doc", "left")
-    rows = complete.selectExpr("doc.id AS doc_id", "layout", "rare_ids")
-    return map_columns(rows, ["layout", "rare_ids"], fill_in, "ids array<int>", 2**20)
+    return map_columns(
+        complete.selectExpr("doc.id AS doc_id", "layout", "rare_ids"),
+        ["layout", "rare_ids"],
+        lambda layouts, joined: finish(_fill_in(layouts, joined, ids.value)),
+        columns,
+        _DENSE_BATCH_BYTES,
+    )
+
+
+def encode(
+    docs: DataFrame, tokenizer_file: str, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """Per row: ``doc_id`` and the token ``ids`` of the whole ``text``, with no special ones added.
+
+    The ids equal the tokenizers library's whatever ``broadcast_bytes`` is. A null or empty text has
+    none. Repeated rows and null ids each get their row, and no rows give none.
+    """
+    tokenizer = load_tokenizer(tokenizer_file)
+    return _encode_into(docs, tokenizer, broadcast_bytes, lambda ids: [ids], "ids array<int>")
 
 
 def piece_table(tokenizer: Tokenizer) -> pa.Table:
@@ -130,8 +167,15 @@ def piece_table(tokenizer: Tokenizer) -> pa.Table:
     return pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": pieces})
 
 
+def _join_pieces(ids: pa.ListArray, pieces: pa.Table) -> pa.Array:
+    matches = pc.index_in(ids.flatten(), pieces["id"])
+    found = pieces["piece"].combine_chunks().take(matches).fill_null(b"")
+    texts = pc.binary_join(as_lists(list_offsets(ids), found), b"").to_pylist()
+    return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+
+
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Add or replace ``decoded``: the text that ``ids`` stand for, special tokens included.
+    """Per row: ``doc_id`` and ``decoded``, the text that its ``ids`` stand for, special ones too.
 
     The ids are hash-joined to the piece table, which has the vocabulary's size and is broadcast.
     The join runs on Arrow batches, which keeps a text's pieces together and in order, so they need
@@ -140,22 +184,24 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """
     context = encoded.sparkSession.sparkContext
     pieces = context.broadcast(piece_table(load_tokenizer(tokenizer_file)))
+    rows = encoded.select("doc_id", "ids")
+    return map_columns(
+        rows, ["ids"], lambda ids: [_join_pieces(ids, pieces.value)], "decoded string"
+    )
 
-    @F.arrow_udf("string")
-    def join_pieces(ids: pa.Array) -> pa.Array:
-        matches = pc.index_in(ids.flatten(), pieces.value["id"])
-        found = pieces.value["piece"].combine_chunks().take(matches).fill_null(b"")
-        texts = pc.binary_join(as_lists(list_offsets(ids), found), b"").to_pylist()
-        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
-
-    return encoded.withColumn("decoded", join_pieces("ids"))
 
+def encode_and_decode(
+    docs: DataFrame, tokenizer_file: str, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """``encode`` and then ``decode`` in one Python worker: ``doc_id``, ``tokens`` and ``decoded``.
 
-def as_uint32(ids: Column | str) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers, the layout of training files."""
+    ``tokens`` holds the ids as little-endian unsigned 32-bit integers, as training files do.
+    """
+    tokenizer = load_tokenizer(tokenizer_file)
+    pieces = docs.sparkSession.sparkContext.broadcast(piece_table(tokenizer))
 
-    @F.arrow_udf("binary")
-    def to_bytes(lists: pa.Array) -> pa.Array:
-        return _binaries(4 * list_offsets(lists), lists.flatten().to_numpy().astype("<u4"))
+    def finish(ids: pa.ListArray) -> list[pa.Array]:
+        tokens = _binaries(4 * list_offsets(ids), ids.flatten().to_numpy().astype("<u4"))
+        return [tokens, _join_pieces(ids, pieces.value)]
 
-    return to_bytes(ids)
+    return _encode_into(docs, tokenizer, broadcast_bytes, finish, "tokens binary, decoded string")

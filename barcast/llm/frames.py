@@ -14,6 +14,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 # The salts that a key uses are the bits of one bigint. Adaptive execution splits what is still
 # large after that, because both sides of a salted join come straight from a shuffle.
 _SALTS = 64
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def row_key(id_column: str, *content: str) -> Column:
@@ -30,10 +31,18 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def stored(rows: DataFrame, name: str, path: str | None = None) -> DataFrame:
-    """Write ``rows`` to a new Parquet table, by default in the shared folder, and read it back."""
-    path = path or new_folder(rows.sparkSession, name)
-    rows.write.parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Write ``rows`` to a new Parquet table, by default in the shared folder, and read it back.
+
+    The shuffles that made the table are released at once, not when garbage is next collected.
+    """
+    spark = rows.sparkSession
+    path, setting = path or new_folder(spark, name), spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, setting)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def is_small(table: DataFrame, row_bytes: str) -> bool:

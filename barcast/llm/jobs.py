@@ -109,20 +109,19 @@ def shard_manifest(spark: SparkSession, data_dir: str, *, shards: int = 16) -> D
 
 
 def round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode and decode each text: the token count, digests of both results, and the ``ids``."""
-    path = tokenizer_path(ENCODING_TOKENIZER, tokenizer_dir)
-    return bpe.decode(bpe.encode(docs, path), path).select(
+    """Encode and decode each text: the token count, digests of both results, and the ``tokens``."""
+    return bpe.encode_and_decode(docs, tokenizer_path(ENCODING_TOKENIZER, tokenizer_dir)).selectExpr(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.as_uint32("ids"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        "ids",
+        "length(tokens) DIV 4 AS n_tokens",
+        "sha2(tokens, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+        "tokens",
     )
 
 
 def bpe_digests(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's token count, and the SHA-256 of its ids and of the text decoded from them."""
-    return round_trip(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
+    return round_trip(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir).drop("tokens")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

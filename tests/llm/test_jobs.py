@@ -2,6 +2,7 @@
 
 import inspect
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -72,7 +73,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
         survivors.append(sorted(row.doc_id for row in docs.collect()))
     assert survivors == [[0, 2, 3, 4, 5], [0, 3, 4, 5], [0, 3, 5], [0, 3], [0, 3]]
     tokenizer = load_tokenizer(tokenizer_path(jobs.ENCODING_TOKENIZER))
-    assert [tokenizer.decode(row.ids) for row in sorted(docs.collect())] == [clean, other]
+    ids = [np.frombuffer(row.tokens, "<u4").tolist() for row in sorted(docs.collect())]
+    assert tokenizer.decode_batch(ids) == [clean, other]
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])
