@@ -8,18 +8,32 @@ from barcast.functions.columns import let
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_whole(text: Column | str, data_type: str) -> Column:
-    """Parse text that is exactly one JSON value of ``data_type``; anything else gives null.
+def _parse_before(text: Column, mark: Column, data_type: str) -> Column:
+    """``text`` and ``mark`` as a JSON array of two; null unless that is all there is.
 
-    ``from_json`` ignores whatever follows the first value. Parsing the text as the first of two
-    array elements makes such a remainder an error.
+    ``from_json`` ignores whatever follows the first value, but inside an array that is an error. A
+    text could close the array by itself, so callers check that the mark is last. The mark holds the
+    text's own hash, which the text cannot.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", _STRICT)
-    return let(pair, lambda items: F.when(F.size(items) == 2, items[0]))
+    both = F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]"))
+    parsed = F.from_json(both, f"array<{data_type}>", _STRICT)
+    return let(parsed, lambda items: F.when(F.size(items) == 2, items))
+
+
+def object_keys(text: Column) -> Column:
+    """The keys of a text that is exactly one JSON object; null for anything else."""
+    pair = _parse_before(text, F.format_string('{"%s":""}', F.sha1(text)), "map<string,string>")
+    return let(pair, lambda both: F.when(both[1][F.sha1(text)].isNotNull(), F.map_keys(both[0])))
+
+
+def parse_string(text: Column) -> Column:
+    """The value of a text that is exactly one JSON string; null if anything follows it."""
+    pair = _parse_before(text, F.format_string('"%s"', F.sha1(text)), "string")
+    return let(pair, lambda both: F.when(both[1] == F.sha1(text), both[0]))
 
 
 def parse_number_array(text: Column) -> Column:
     """A non-empty JSON array of numbers, bare or wrapped once more as a JSON string."""
-    bare = F.when(text.rlike(r'\A\s*+"'), parse_whole(text, "string")).otherwise(text)
+    bare = F.when(text.rlike(r'\A\s*+"'), parse_string(text)).otherwise(text)
     only_numbers = bare.rlike(r"\A\s*+\[\s*+[-0-9][-+0-9.eE,\s]*+\]\s*+\z")
     return F.when(only_numbers, F.from_json(bare, "array<double>", _STRICT))

@@ -36,6 +36,13 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(rf"\A *+{NUMBER_PATTERN} *+\z"), text.try_cast("double"))
 
 
+def parse_decimal(text: Column, data_type: str) -> Column:
+    """A number's text as a decimal of up to 20 digits and 8 places, halves going up, or null."""
+    # Vast exponents are settled as doubles; decimal arithmetic would spell them out.
+    size = F.abs(text.try_cast("double"))
+    return F.when(size < 1e-9, "0").when(size < 1e20, text).try_cast(data_type)
+
+
 def parse_positive_int(text: Column | str) -> Column:
     """A 32-bit integer above zero in ASCII digits, with optional plus sign and outer spaces."""
     return F.regexp_extract(text, r"\A *+\+?0*+([0-9]++) *+\z", 1).try_cast("int")

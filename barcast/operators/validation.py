@@ -78,21 +78,24 @@ def validate_bar_records(records: DataFrame, companies: DataFrame) -> DataFrame:
     return _apply_rules(_with_listed(dated, companies), rules | _value_rules())
 
 
-def as_stored_bars(rows: DataFrame, *columns: str, date: str = "day") -> DataFrame:
+def as_stored_bars(rows: DataFrame, *columns: str) -> DataFrame:
     """Valid rows in the bar table's types, halves going up, followed by ``columns``."""
     prices = each(f"try_cast({{0}} AS {PRICE_TYPE}) AS {{0}}", PRICES)
     volume = "try_cast(round(volume) AS bigint) AS volume"
-    return rows.selectExpr("symbol", f"{date} AS date", *prices, volume, *columns)
+    return rows.selectExpr("symbol", "day AS date", *prices, volume, *columns)
 
 
 def validate_responses(responses: DataFrame, companies: DataFrame) -> DataFrame:
     """Validate each price-service response as a whole, adding ``status`` and the array ``bars``."""
     classified = classify_responses(_with_listed(responses, companies))
-    unpacked = classified.withColumn("bars", series_bars(classified["series"])).drop("series")
+    bars = series_bars(classified["series"], for_store=True)
+    unpacked = classified.withColumn("bars", bars).drop("series")
     bar_rules = {
         "bad_date": "bar.date IS NULL",
         "missing_value": any_of(each("bar.{0} IS NULL", MEASURES)),
-    } | _value_rules("bar.")
+        "negative": _value_rules("bar.")["negative"],
+        "unfit": any_of(each("bar.{0} IS NOT NULL AND bar.stored.{0} IS NULL", MEASURES)),
+    }
     rules = {
         **{status: f"status = '{status}'" for status in ("retry", "not_found", "malformed")},
         "unknown_symbol": "NOT is_listed",

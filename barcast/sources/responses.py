@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions.columns import let
-from barcast.functions.json_text import parse_whole
-from barcast.functions.text import parse_day, parse_number
+from barcast.functions.json_text import object_keys
+from barcast.functions.text import parse_day, parse_decimal, parse_number
+from barcast.schemas import PRICE_TYPE, PRICES
 
 # The keys of the service's JSON. Field 5, the adjusted close, is not kept.
 RATE_LIMIT_KEY = "Information"
@@ -28,7 +29,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     """
     parsed = responses.select(
         "*",
-        F.map_keys(parse_whole("body", "map<string,string>")).alias("keys"),
+        object_keys(F.col("body")).alias("keys"),
         F.from_json("body", f"`{SERIES_KEY}` map<string,string>")[SERIES_KEY].alias("series"),
     )
     status = (
@@ -56,8 +57,18 @@ def _last_of_each_key(series: Column) -> Column:
     )
 
 
-def series_bars(series: Column) -> Column:
-    """A ``series`` as an array of bars; a date or number that does not parse is null."""
+def _as_stored(texts: Column) -> Column:
+    prices = (parse_decimal(texts[BAR_FIELDS[name]], PRICE_TYPE).alias(name) for name in PRICES)
+    volume = parse_decimal(texts[BAR_FIELDS["volume"]], "decimal(20,0)").try_cast("bigint")
+    return F.struct(*prices, volume.alias("volume")).alias("stored")
+
+
+def series_bars(series: Column, for_store: bool = False) -> Column:
+    """A ``series`` as an array of bars; a date or number that does not parse is null.
+
+    ``for_store`` adds ``stored``: the values in the bar table's types, null where they do not fit.
+    They are rounded from the text, since a double cannot hold every volume.
+    """
     fields = ", ".join(f"`{field}` string" for field in BAR_FIELDS.values())
 
     def bar(entry: Column) -> Column:
@@ -67,6 +78,7 @@ def series_bars(series: Column) -> Column:
                 entry.key.alias("date_text"),
                 parse_day(entry.key).alias("date"),
                 *(parse_number(texts[field]).alias(name) for name, field in BAR_FIELDS.items()),
+                *([_as_stored(texts)] if for_store else []),
             ),
         )
 
