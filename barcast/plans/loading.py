@@ -111,26 +111,35 @@ def nightly_refresh(
     """The job to schedule daily: companies, then ``load_plan``, then bars; one report row each.
 
     Companies come first so that a new member's bars are accepted on the same night. Replacing a
-    company keeps its bars. After a stop at any point, simply run the job again.
+    company keeps its bars. After a stop at any point, simply run the job again: the report still
+    compares with the tables as they were before the first try.
     """
     store = MarketStore(spark, store_dir, data_dir)
-    company_version = load_listings(store, read_table(spark, data_dir, "company_feed"))
-    companies = store.companies.read().select("symbol", store.companies.action_in(company_version))
-    plan = store.publish("load_plan", plan_loads(companies, store.bars.read()))
-    bar_version = load_bar_records(store, read_table(spark, data_dir, "bar_feed"))
+    unfinished = store.table("unfinished_night", "companies int, bars int")
+    versions = unfinished.read().first()
+    if versions is None:
+        versions = store.companies.version(), store.bars.version()
+        unfinished.replace(spark.sql("SELECT ? AS companies, ? AS bars", args=list(versions)))
+    companies_before, bars_before = versions
+
+    load_listings(store, read_table(spark, data_dir, "company_feed"))
+    is_new = f"created_in > {companies_before} AS is_new"
+    companies = store.companies.read().selectExpr("symbol", is_new)
+    plan = store.publish("load_plan", plan_loads(companies, store.bars.read(bars_before)))
+    load_bar_records(store, read_table(spark, data_dir, "bar_feed"))
+    unfinished.replace(unfinished.read().limit(0))
 
-    bars = store.bars.read().select("symbol", "date", store.bars.action_in(bar_version))
+    bars = store.bars.read()
     loaded = bars.groupBy("symbol").agg(
         *exprs(
-            "count_if(action = 'inserted') AS n_inserted",
-            "count_if(action = 'replaced') AS n_replaced",
+            f"count_if(created_in > {bars_before}) AS n_inserted",
+            f"count_if(created_in <= {bars_before} AND updated_in > {bars_before}) AS n_replaced",
             "count(*) AS n_bars",
             "max(date) AS last_date",
         )
     )
     return (
-        companies.selectExpr("symbol", "action = 'inserted' AS is_new")
-        .join(plan.select("symbol", "output_size"), "symbol")
+        companies.join(plan.select("symbol", "output_size"), "symbol")
         .join(loaded, "symbol", "left")
         .fillna(0)
     )
@@ -214,7 +223,8 @@ def export_bars_csv(
 ) -> DataFrame:
     """Export the bar table to ``exports/daily_bars`` as CSV files, and return them read back.
 
-    A new export supersedes the last one.
+    A new export replaces the last one in a single step: ``exports/daily_bars/manifest.txt`` always
+    lists the files of the newest complete export, and no others.
     """
     store = MarketStore(spark, store_dir, data_dir)
     options = CSV_DIALECT | {"header": "true", "multiLine": "true", "lineSep": "\n"}
@@ -222,5 +232,6 @@ def export_bars_csv(
         "exports/daily_bars", csv_schema(PRICE_TYPE), file_format="csv", options=options
     )
     export.replace(store.bars.read().select(*CSV_COLUMNS))
+    export.write_manifest()
     # Spark reads an empty text as null; a bar's symbol is never null.
     return export.read().select(*BAR_COLUMNS).fillna({"symbol": ""})

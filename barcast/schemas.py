@@ -19,13 +19,15 @@ MAX_LENGTH = {"symbol": 10, "name": 100, "gics": 50}
 _PREDICTION = (
     "date date, config string, symbol string, n_days_backward int, n_days_forward int, value string"
 )
+_BAR = (
+    f"symbol string, date date, open {PRICE_TYPE}, high {PRICE_TYPE}, low {PRICE_TYPE}, "
+    f"close {PRICE_TYPE}, volume bigint"
+)
 
 SCHEMAS = {
     "companies": "symbol string, name string, gics string",
-    "daily_bars": (
-        f"symbol string, date date, open {PRICE_TYPE}, high {PRICE_TYPE}, low {PRICE_TYPE}, "
-        f"close {PRICE_TYPE}, volume bigint"
-    ),
+    "daily_bars": _BAR,
+    "archive_bars": _BAR,
     "predictions": f"prediction_id bigint, {_PREDICTION}",
     "bar_feed": (
         "record_id bigint, fetch_id bigint, fetched_at timestamp_ntz, symbol string, date string, "

@@ -1,24 +1,38 @@
 """The input tables, always read with their declared schemas."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barcast.functions.columns import each
-from barcast.schemas import PRICES, SCHEMAS
+from barcast.schemas import BAR_COLUMNS, PRICES, SCHEMAS
 from barcast.store.market import MarketStore
 from barcast.store.tables import empty_table
 
+# The symbols that a job is to read; None stands for all.
+Symbols = Sequence[str] | None
+
 
 def read_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<name>.parquet``, which is one file or a folder of them."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the tables in ``SCHEMAS``; if ``data_dir`` is a store that has it, from there."""
-    stored = MarketStore(spark, data_dir).main_tables.get(name)
+def read_table(spark: SparkSession, data_dir: str, name: str, symbols: Symbols = None) -> DataFrame:
+    """Read one of the tables in ``SCHEMAS``; if ``data_dir`` is a store that has it, from there.
+
+    ``symbols`` become a filter of the scan, and of a store's bars only their buckets are opened.
+    """
+    stored, only = MarketStore(spark, data_dir).main_tables.get(name), None
+    if symbols is not None:
+        names = F.lit(list(symbols)).cast("array<string>")
+        only = spark.range(1, numPartitions=1).select(F.explode(names).alias("symbol"))
     if stored and stored.version():
-        return stored.read().select(empty_table(spark, SCHEMAS[name]).columns)
-    return read_files(spark, data_dir, name)
+        rows = stored.read(only=only).select(empty_table(spark, SCHEMAS[name]).columns)
+    else:
+        rows = read_files(spark, data_dir, name)
+    return rows if symbols is None else rows.where(F.col("symbol").isin(list(symbols)))
 
 
 def with_double_prices(bars: DataFrame) -> DataFrame:
@@ -26,6 +40,16 @@ def with_double_prices(bars: DataFrame) -> DataFrame:
     return bars.selectExpr("symbol", "date", *each("double({0}) AS {0}", PRICES), "volume")
 
 
-def read_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_bars(spark: SparkSession, data_dir: str, symbols: Symbols = None) -> DataFrame:
     """Read the bar table for analysis."""
-    return with_double_prices(read_table(spark, data_dir, "daily_bars"))
+    return with_double_prices(read_table(spark, data_dir, "daily_bars", symbols))
+
+
+def read_long_history(spark: SparkSession, data_dir: str, symbols: Symbols = None) -> DataFrame:
+    """The bar table, extended by ``archive_bars`` on the days for which it has no bar."""
+    archived = with_double_prices(read_table(spark, data_dir, "archive_bars", symbols))
+    current = read_bars(spark, data_dir, symbols).selectExpr("*", "false AS is_archived")
+    both = current.unionByName(archived.selectExpr("*", "true AS is_archived"))
+    repeats_day = "date <=> lag(date) OVER (PARTITION BY symbol ORDER BY date, is_archived)"
+    marked = both.selectExpr("*", f"{repeats_day} AS is_superseded")
+    return marked.where("NOT is_superseded").select(*BAR_COLUMNS)

@@ -62,7 +62,9 @@ def refresh_returns(store: MarketStore) -> DataFrame:
     reflected = _reflected_version(table)
     symbols = _symbols_changed_since(store, reflected)
     before, after = _bars_of(store, symbols, reflected), _bars_of(store, symbols, version)
-    affected = checkpoint(affected_returns(before, after))
+    # A bar that was deleted with its returns and then fetched again unchanged is new all the same.
+    covered = before.join(table.read(only=symbols), list(BAR_KEY), "left_semi")
+    affected = checkpoint(affected_returns(covered, after))
     table.upsert(affected, f"{_LABEL_PREFIX}{version}")
     return affected
 

@@ -18,7 +18,7 @@ from barcast.operators.validation import (
     validate_pages,
     validate_responses,
 )
-from barcast.schemas import PREDICTION_KEY
+from barcast.schemas import BAR_KEY, PREDICTION_KEY
 from barcast.session import cached, checkpoint, on_all_cores, run_together, task_count
 from barcast.sources.csv_bars import parse_lines, with_line_fault
 from barcast.store.market import MarketStore
@@ -81,7 +81,7 @@ def load_responses(store: MarketStore, responses: DataFrame) -> int | None:
     parsed = validate_responses(on_all_cores(responses), store.companies.read())
     with cached(parsed.withColumn("body", F.expr("if(is_valid, NULL, body)"))) as checked:
         entries = checked.where("is_valid").selectExpr("*", "inline(bars)")
-        bars = as_stored_bars(entries, "fetched_at", "response_id AS source_id", date="date")
+        bars = entries.selectExpr(*BAR_KEY, "stored.*", "fetched_at", "response_id AS source_id")
         return run_together(
             store.spark,
             lambda: store.bars.upsert(bars),
@@ -100,12 +100,12 @@ def accept_csv_lines(
     return parse_lines(checked.where("fault IS NULL"), symbols)
 
 
-def _with_unused_ids(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Number new predictions above the stored ids, in interleaved lanes that count in parallel."""
+def _with_unused_ids(rows: DataFrame, newest: DataFrame) -> DataFrame:
+    """Number predictions above the ``newest`` ones, in interleaved lanes that count in parallel."""
     lanes = task_count(rows.sparkSession)
     key = ", ".join(PREDICTION_KEY)
     place = f"bigint(row_number() OVER (PARTITION BY lane ORDER BY {key}) - 1)"
-    first_id = (stored.agg(F.max("prediction_id")).first()[0] or 0) + 1
+    first_id = (newest.agg(F.max("prediction_id")).first()[0] or 0) + 1
     laned = rows.selectExpr("*", f"pmod(xxhash64({key}), {lanes}) AS lane")
     return laned.selectExpr("*", f"{first_id} + {place} * {lanes} + lane AS prediction_id")
 
@@ -115,11 +115,13 @@ def store_predictions(store: MarketStore, offered: DataFrame) -> DataFrame:
 
     Returns ``offered`` with ``existing_id``, the first stored row that had the key, or null.
     """
-    stored = store.predictions.read()
+    offered = checkpoint(offered)
+    stored = store.predictions.read(only=offered.select("date").distinct())
     matched = checkpoint(offered.join(taken_keys(stored), list(PREDICTION_KEY), "left"))
     fresh = matched.where("existing_id IS NULL")
     if not fresh.isEmpty():
-        store.predictions.append(_with_unused_ids(fresh, stored).select(stored.columns))
+        numbered = _with_unused_ids(fresh, store.predictions.last_written())
+        store.predictions.append(numbered.select(stored.columns))
     return matched
 
 
@@ -128,13 +130,13 @@ def load_attempts(store: MarketStore, attempts: DataFrame) -> DataFrame:
     checked = validate_attempts(attempts)
     return run_together(
         store.spark,
-        lambda: store_predictions(store, first_attempts(checked)),
+        lambda: store_predictions(store, first_attempts(checked.where("is_valid"))),
         lambda: set_aside(store, "prediction_feed", checked),
     )[0]
 
 
-def first_attempts(checked: DataFrame) -> DataFrame:
-    """Per key, the ``attempt_id`` and ``value`` of the earliest valid attempt."""
+def first_attempts(valid: DataFrame) -> DataFrame:
+    """Per key, the ``attempt_id`` and ``value`` of the earliest attempt."""
     first = F.expr("min(struct(attempt_id, value)) AS first")
-    firsts = checked.where("is_valid").groupBy(*PREDICTION_KEY).agg(first)
+    firsts = valid.groupBy(*PREDICTION_KEY).agg(first)
     return firsts.select("first.attempt_id", *PREDICTION_KEY, "first.value")

@@ -1,12 +1,13 @@
 """The folder that holds the company, bar and prediction tables and everything derived from them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barcast.schemas import BAR_KEY, SCHEMAS
 from barcast.session import new_folder
-from barcast.store.tables import KeyedTable, Table, empty_table, path_exists
+from barcast.store.tables import BY_MONTH, BY_SYMBOL, KeyedTable, Table, empty_table, path_exists
 
 
 class MarketStore:
@@ -22,15 +23,13 @@ class MarketStore:
         self.spark = spark
         self.root = root or new_folder(spark, "store")
         self.seed_dir = seed_dir
-        self.companies = self.keyed_table(
-            "companies", SCHEMAS["companies"], ["symbol"], lambda: self._seed("companies")
-        )
-        self.bars = self.keyed_table(
-            "daily_bars", SCHEMAS["daily_bars"], BAR_KEY, lambda: self._seed("daily_bars")
-        )
-        self.predictions = self.table(
-            "predictions", SCHEMAS["predictions"], seed=lambda: self._seed("predictions")
+        companies, bars, predictions = (
+            {"name": name, "schema": SCHEMAS[name], "seed": partial(self._seed, name)}
+            for name in ("companies", "daily_bars", "predictions")
         )
+        self.companies = self.keyed_table(**companies, key=["symbol"])
+        self.bars = self.keyed_table(**bars, key=BAR_KEY, layout=BY_SYMBOL)
+        self.predictions = self.table(**predictions, layout=BY_MONTH)
         self.retry_queue = self.table("retry_queue", SCHEMAS["api_responses"])
 
     @property
@@ -46,15 +45,9 @@ class MarketStore:
         """The table of this name; ``settings`` are those of ``Table``."""
         return Table(self.spark, f"{self.root}/{name}", schema, **settings)
 
-    def keyed_table(
-        self,
-        name: str,
-        schema: str,
-        key: Sequence[str],
-        seed: Callable[[], DataFrame] | None = None,
-    ) -> KeyedTable:
+    def keyed_table(self, name: str, schema: str, key: Sequence[str], **settings) -> KeyedTable:
         """The table of this name, with one row per ``key``."""
-        return KeyedTable(self.spark, f"{self.root}/{name}", schema, key, seed)
+        return KeyedTable(self.spark, f"{self.root}/{name}", schema, key, **settings)
 
     def quarantine(self, source: str) -> Table:
         """Where the refused rows of an input table are kept, as they came, with ``reasons``."""

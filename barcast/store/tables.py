@@ -7,12 +7,32 @@ table has one writer at a time.
 
 import re
 from collections.abc import Callable, Sequence
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _FOLDER_NAME = re.compile(r"(\d+)-(full|added)(?:-([\w.-]+))?")
+# A table that has been added to this often is next written whole, which keeps reads cheap to plan.
+APPENDS_PER_COMPACTION = 100
+
+
+class Layout(NamedTuple):
+    """Rows lie in subfolders by the integer SQL ``template`` of ``column``, sorted by ``order``."""
+
+    column: str
+    template: str
+    order: tuple[str, ...]
+
+    @property
+    def part(self) -> Column:
+        """The subfolder of a row."""
+        return F.expr(f"int({self.template.format(self.column)}) AS part")
+
+
+BY_SYMBOL = Layout("symbol", "pmod(xxhash64({0}), 16)", ("symbol", "date"))
+BY_MONTH = Layout("date", "coalesce(100 * year({0}) + month({0}), 0)", ("date", "symbol"))
 
 
 class _Folder(NamedTuple):
@@ -45,6 +65,7 @@ class Table:
         schema: declared columns; inferred from the files if not given.
         seed: gives the content that the table starts with. The first write copies it in.
         file_format, options: passed to Spark's reader and writer.
+        layout: lets a read of some values of one column open only their subfolders.
     """
 
     def __init__(
@@ -55,6 +76,7 @@ class Table:
         seed: Callable[[], DataFrame] | None = None,
         file_format: str = "parquet",
         options: dict[str, str] | None = None,
+        layout: Layout | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
@@ -62,6 +84,7 @@ class Table:
         self.seed = seed
         self.file_format = file_format
         self.options = options or {}
+        self.layout = layout
 
     def version(self) -> int:
         """The number of the latest finished change; 0 if there is none."""
@@ -71,9 +94,23 @@ class Table:
         """The note that the latest finished change was written with, if any."""
         return next((f.label for f in self._folders() if self._is_finished(f)), None)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table now, or as it was at ``version``. Later changes do not affect the result."""
-        return self._read(self._live_folders(version))
+    def read(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The table now, or as it was at ``version``. Later changes do not affect the result.
+
+        ``only`` narrows it to the values that it lists for some columns.
+        """
+        return self._read(self._live_folders(version), only)
+
+    def last_written(self) -> DataFrame:
+        """The rows of the latest finished change."""
+        return self._read(self._live_folders()[:1])
+
+    def write_manifest(self) -> None:
+        """List the current files in ``manifest.txt``, the one fixed path for outside readers."""
+        listing = "".join(f"{file}\n" for file in sorted(self.read().inputFiles()))
+        file_system, location = _locate(self.spark, f"{self.path}/manifest.txt")
+        with closing(file_system.create(location, True)) as manifest:
+            manifest.write(listing.encode())
 
     def added_since(self, version: int) -> DataFrame | None:
         """The rows added after ``version``; None if the table has been written whole since."""
@@ -94,8 +131,9 @@ class Table:
 
     def append(self, rows: DataFrame) -> int:
         """Add ``rows`` and return the new version."""
-        if self.seed and not self.version():
-            return self.replace(self.seed().unionByName(rows))
+        live = self._live_folders()
+        if (self.seed and not live) or len(live) > APPENDS_PER_COMPACTION:
+            return self.replace(self._read(live).unionByName(rows))
         return self._write(rows, "added")
 
     def compact(self) -> int:
@@ -127,10 +165,22 @@ class Table:
     def _next_version(self) -> int:
         return max((folder.version for folder in self._folders()), default=0) + 1
 
-    def _read(self, folders: list[_Folder]) -> DataFrame:
+    def _read(self, folders: list[_Folder], only: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(folders)
+        if only is not None:
+            if self.layout and folders and self.layout.column in only.columns:
+                parts = only.select(self.layout.part).distinct().collect()
+                rows = rows.where(F.col("part").isin([part for (part,) in parts]))
+            rows = rows.join(only, only.columns, "left_semi").select(rows.columns)
+        return rows.drop("part") if self.layout else rows
+
+    def _scan(self, folders: list[_Folder]) -> DataFrame:
         if folders:
             paths = [folder.path for folder in folders]
-            return self.spark.read.load(paths, self.file_format, self.schema, **self.options)
+            schema = f"{self.schema}, part int" if self.layout else self.schema
+            # Spark would otherwise refuse partitions that lie under several folders.
+            reader = self.spark.read.option("ignoreInvalidPartitionPaths", "true")
+            return reader.load(paths, self.file_format, schema, **self.options)
         if self.seed:
             return self.seed()
         if self.schema:
@@ -144,6 +194,9 @@ class Table:
         name = "-".join(filter(None, (f"{version:08d}", kind, label)))
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"a label may hold letters, digits, '_', '.' and '-', not {label!r}")
+        if self.layout:
+            dealt = rows.select("*", self.layout.part).hint("rebalance", "part")
+            rows, partition_by = dealt.sortWithinPartitions("part", *self.layout.order), ["part"]
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*partition_by).save(
             f"{self.path}/{name}", self.file_format, "errorifexists", **self.options
@@ -173,9 +226,10 @@ class KeyedTable(Table):
         schema: str,
         key: Sequence[str],
         seed: Callable[[], DataFrame] | None = None,
+        layout: Layout | None = None,
     ) -> None:
         stamped_seed = (lambda: self._stamp(seed(), 0)) if seed else None
-        super().__init__(spark, path, f"{schema}, {self._ORIGIN}", stamped_seed)
+        super().__init__(spark, path, f"{schema}, {self._ORIGIN}", stamped_seed, layout=layout)
         self.key = key
 
     def read(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
@@ -185,9 +239,7 @@ class KeyedTable(Table):
         per folder at most. Work that follows by that column reuses the shuffle.
         """
         folders = self._live_folders(version)
-        rows = self._read(folders)
-        if only is not None:
-            rows = rows.join(only, only.columns, "left_semi").select(rows.columns)
+        rows = self._read(folders, only)
         return self._newest(rows.repartition(self.key[0])) if len(folders) > 1 else rows
 
     def upsert(self, batch: DataFrame, label: str | None = None) -> int | None:

@@ -10,9 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barcast.operators.validation import taken_keys, validate_attempts
 from barcast.schemas import BAR_COLUMNS, COMPANY_COLUMNS, PREDICTION_KEY, SCHEMAS
-from barcast.session import checkpoint
 from barcast.store.loads import (
-    append_unseen,
     first_attempts,
     load_bar_records,
     load_pages,
@@ -21,6 +19,7 @@ from barcast.store.loads import (
     store_predictions,
 )
 from barcast.store.market import MarketStore
+from barcast.store.tables import BY_MONTH
 from barcast.streaming.runner import Pace, run_stream
 
 
@@ -56,21 +55,29 @@ def stream_prediction_store(
 ) -> DataFrame:
     """Store the first valid attempt of each prediction key, and return all that the stream added.
 
-    Attempts are expected to land in the order of their ids. Those about to be stored are first
-    noted in ``stored_attempts``: once their keys are in the prediction table, a repeated batch
-    could no longer tell that they were new.
+    Batches only put their candidates aside. A key is settled over all files that have landed, so
+    file times and batch borders do not choose the winner; once stored, it is final. Winners are
+    first noted in ``stored_attempts``, since a restart could not tell them from older predictions.
     """
-    store = MarketStore(spark, store_dir, data_dir)
+    store, key = MarketStore(spark, store_dir, data_dir), list(PREDICTION_KEY)
     schema = SCHEMAS["predictions"].replace("prediction_id", "attempt_id")
-    stored_attempts = store.table("stored_attempts", schema)
+    candidates = store.table("candidate_attempts", schema)
+    winners = store.table("stored_attempts", schema, layout=BY_MONTH)
 
     def load(attempts: DataFrame) -> None:
         checked = validate_attempts(attempts)
         set_aside(store, "prediction_feed", checked)
-        taken = taken_keys(store.predictions.read())
-        fresh = checkpoint(first_attempts(checked).join(taken, list(PREDICTION_KEY), "left_anti"))
-        append_unseen(stored_attempts, fresh)
-        store_predictions(store, fresh)
+        candidates.append(first_attempts(checked.where("is_valid")))
+
+    def settle() -> None:
+        waiting = candidates.read()
+        if waiting.isEmpty():
+            return
+        days = waiting.select("date").distinct()
+        taken = store.predictions.read(only=days).union(winners.read(only=days))
+        winners.append(first_attempts(waiting).join(taken_keys(taken), key, "left_anti"))
+        store_predictions(store, winners.read(only=days))
+        candidates.replace(waiting.limit(0))
 
-    run_stream(store, "predictions", data_dir, "prediction_feed", load, pace)
-    return stored_attempts.read()
+    run_stream(store, "predictions", data_dir, "prediction_feed", load, pace, settle)
+    return winners.read()

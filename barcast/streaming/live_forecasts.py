@@ -11,6 +11,7 @@ from barcast.sources.tables import with_double_prices
 from barcast.store.derived import refresh_forecasts
 from barcast.store.loads import load_bar_records
 from barcast.store.market import MarketStore
+from barcast.store.tables import BY_MONTH
 from barcast.streaming.runner import Pace, run_stream
 
 _DAILY_KEY = ["date", *QUESTION.keys]
@@ -28,21 +29,24 @@ def stream_forecast_requests(
     """Answer requests as they land, and return each day's forecasts with how often they were asked.
 
     ``stream_replies`` gets one reply per request id, and ``requested_forecasts`` one row per day,
-    symbol and day counts. Replies are written last, since they mark a request as dealt with.
+    symbol and day counts. Replies are written last, since they mark a request as dealt with. A
+    batch consults only what both tables hold for its own days.
     """
     store = MarketStore(spark, store_dir, data_dir)
-    sent = store.table("stream_replies", _REPLY_SCHEMA)
-    forecasts = store.table("requested_forecasts", _FORECAST_SCHEMA)
+    sent = store.table("stream_replies", _REPLY_SCHEMA, layout=BY_MONTH)
+    forecasts = store.table("requested_forecasts", _FORECAST_SCHEMA, layout=BY_MONTH)
 
     def load(requests: DataFrame) -> None:
-        unanswered = parse_requests(requests).join(sent.read(), "request_id", "left_anti")
+        parsed = parse_requests(requests)
+        days = parsed.select("date").distinct()
+        unanswered = parsed.join(sent.read(only=days), "request_id", "left_anti")
         bars = with_double_prices(store.bars.read(only=requests.select("symbol").distinct()))
         answers = checkpoint(answer_with_baseline(unanswered, bars))
         made = answers.where("status = 'ok'").selectExpr(
             *_DAILY_KEY, "predicted_return", "element_at(predicted_prices, -1) AS final_price"
         )
         daily = made.dropDuplicates(_DAILY_KEY)
-        forecasts.append(daily.join(forecasts.read(), _DAILY_KEY, "left_anti"))
+        forecasts.append(daily.join(forecasts.read(only=days), _DAILY_KEY, "left_anti"))
         sent.append(replies(answers, "date", "n_days_backward", "n_days_forward"))
 
     run_stream(store, "requests", data_dir, "forecast_requests", load, pace)

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 from barcast.schemas import SCHEMAS
 from barcast.store.market import MarketStore
 
+# By default Spark silently skips files that are dated over a week before the newest it has seen.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -30,20 +33,32 @@ def run_stream(
     source: str,
     load: Callable[[DataFrame], object],
     pace: Pace,
+    settle: Callable[[], object] | None = None,
 ) -> None:
     """Pass each batch of the landing table ``source`` to ``load``, until the stream ends.
 
     Progress is kept in the store under ``name``, so a new run on the same store goes on where the
     last one stopped. It may repeat the batch that was under way; ``load`` must be idempotent.
+
+    Batches take files by their times, which may be in any order. Work that needs all files landed
+    so far belongs in ``settle``. It runs when the stream has caught up; with an interval, every
+    batch then takes all that has landed.
     """
-    reader = store.spark.readStream.schema(SCHEMAS[source])
+    reader = store.spark.readStream.schema(SCHEMAS[source]).option("maxFileAge", _ANY_AGE)
+    settles_each_batch = settle and pace.interval
+    if not settles_each_batch:
+        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
+
+    def process(batch: DataFrame, _: int) -> None:
+        load(batch)
+        if settles_each_batch:
+            settle()
+
     # As a pattern, the path may name a single file as well as a folder.
-    rows = reader.option("maxFilesPerTrigger", pace.files_per_batch).parquet(
-        f"{data_dir}/{{{source}.parquet}}"
-    )
+    rows = reader.parquet(f"{data_dir}/{{{source}.parquet}}")
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
-        rows.writeStream.foreachBatch(lambda batch, _: load(batch))
+        rows.writeStream.foreachBatch(process)
         .option("checkpointLocation", f"{store.root}/streams/{name}")
         .trigger(**trigger)
         .start()
@@ -52,3 +67,5 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+    if settle:
+        settle()

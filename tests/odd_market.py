@@ -127,6 +127,7 @@ def _api_responses():
     numbers += ["1.0000005", ".5", "5.", "\t1", [1], "Infinity"]
     bodies = [
         *(None, "", "null", "[]", "{}", "7", '"text"', "<html>", f"[{good}]"),
+        *(good + ",null]", good + ",{}]", '{"Information": 1},{}] junk'),
         good.replace('"', "'"),
         *(good[:-1], good[:-9], good + " x", good + "}", f"{good},{good}", f" \n{good}\n "),
         *(body(series) for series in (None, {}, [], "{}", 5, "")),
@@ -270,6 +271,7 @@ def odd_tables():
     return {
         "companies": _companies(bars),
         "daily_bars": [bars[index] for index in np.random.default_rng(0).permutation(len(bars))],
+        "archive_bars": random_walk("LONG", 300, 8, date(2021, 2, 25)) + random_walk("GONE", 40, 9),
         "predictions": _predictions(),
         "bar_feed": _bar_feed(bars),
         "api_responses": _api_responses(),
