@@ -4,6 +4,8 @@ These groups grow with the data, so each is reduced to a sketch or to bins befor
 take two passes: the first gives one row of totals, which enters the second as constants.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from barcast.session import checkpoint
 _CELLS_PER_BANDWIDTH = 64
 _KERNEL_REACH = 9
 
+_SKETCHES_PER_MERGE = 64
+
 _RANGE = ("min({0}) AS {0}_min", "max({0}) AS {0}_max")
 
 
@@ -34,30 +38,55 @@ def _with_totals(rows: DataFrame, features: tuple[str, ...], *templates: str) ->
     return stored.withColumns({name: F.lit(row[name]).cast(kind) for name, kind in totals.dtypes})
 
 
-def estimated_limits(rows: DataFrame, lower: float, upper: float, accuracy: int) -> DataFrame:
+def sketched_quantiles(rows: DataFrame, group: str, shares: Sequence[float], k: int) -> DataFrame:
+    """Per ``group``: ``n_rows``, and each return's exact range and estimated ``_quantiles``.
+
+    KLL sketches of size ``k`` stay within about ``3 / k`` in rank. They are merged in a tree,
+    so that no task receives one from every input partition, however large a group is.
+    """
+    sketch = (*_RANGE, f"kll_sketch_agg_double({{0}}, {k}) AS {{0}}")
+    merge = ("min({0}_min) AS {0}_min", "max({0}_max) AS {0}_max")
+    merge += (f"kll_merge_agg_double({{0}}, {k}) AS {{0}}",)
+    levels = (
+        (f"spark_partition_id() DIV {_SKETCHES_PER_MERGE}", "count(*)", sketch),
+        (f"slot DIV {_SKETCHES_PER_MERGE}", "sum(n_rows)", merge),
+        ("0", "sum(n_rows)", merge),
+    )
+    for slot, n_rows, templates in levels:
+        summaries = (text.format(name) for text in templates for name in RETURNS)
+        slotted = rows.withColumn("slot", F.expr(slot)).groupBy(group, "slot")
+        rows = slotted.agg(*exprs(f"{n_rows} AS n_rows", *summaries))
+    ranks = f"array({', '.join(each('{0}D', shares))})"
+    quantiles = each(f"kll_sketch_get_quantile_double({{0}}, {ranks}) AS {{0}}_quantiles", RETURNS)
+    return rows.selectExpr("*", *quantiles).drop("slot", *RETURNS)
+
+
+def estimated_limits(rows: DataFrame, lower: float, upper: float, k: int) -> DataFrame:
     """Per return, estimates of two quantiles and the exact count strictly between them."""
-    sketch = f"percentile_approx({{0}}, array({lower}D, {upper}D), {accuracy}) AS {{0}}_limits"
+    pooled = checkpoint(rows.select(*RETURNS)).selectExpr("*", "'market' AS pool")
+    found = sketched_quantiles(pooled, "pool", (lower, upper), k).first()
+    limits = {
+        f"{name}_limits": F.lit(found[f"{name}_quantiles"] if found else [0.0, 0.0])
+        for name in RETURNS
+    }
     summary = """struct('{0}' AS feature, count(*) AS n_rows,
         first({0}_limits[0]) AS lower_bound, first({0}_limits[1]) AS upper_bound,
         count_if({0} > {0}_limits[0] AND {0} < {0}_limits[1]) AS n_inside)"""
-    limited = _with_totals(rows.select(*RETURNS), RETURNS, sketch)
-    return limited.select(as_rows(each(summary, RETURNS))).where("n_rows > 0")
+    return pooled.withColumns(limits).select(as_rows(each(summary, RETURNS))).where("n_rows > 0")
 
 
-def estimated_boxes(rows: DataFrame, group: str, accuracy: int) -> DataFrame:
+def estimated_boxes(rows: DataFrame, group: str, k: int) -> DataFrame:
     """Per ``group`` and return, the exact range and estimates of the quartiles."""
-    summary = f"""struct(min({{0}}) AS minimum, max({{0}}) AS maximum,
-        percentile_approx({{0}}, array(0.25D, 0.5D, 0.75D), {accuracy}) AS quartiles) AS {{0}}"""
-    groups = rows.groupBy(group).agg(*exprs("count(*) AS n_rows", *each(summary, RETURNS)))
+    groups = sketched_quantiles(rows.select(group, *RETURNS), group, (0.25, 0.5, 0.75), k)
     per_feature = row_per(
         "feature",
         RETURNS,
         n_rows="n_rows",
-        minimum="{0}.minimum",
-        q1="{0}.quartiles[0]",
-        median="{0}.quartiles[1]",
-        q3="{0}.quartiles[2]",
-        maximum="{0}.maximum",
+        minimum="{0}_min",
+        q1="{0}_quantiles[0]",
+        median="{0}_quantiles[1]",
+        q3="{0}_quantiles[2]",
+        maximum="{0}_max",
     )
     return groups.select(group, per_feature)
 

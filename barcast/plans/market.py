@@ -20,23 +20,23 @@ _SKETCH_BITS = 14
 
 
 def market_trim_limits_approx(
-    spark: SparkSession, data_dir: str, *, sampling: Sampling = Sampling(), accuracy: int = 20_000
+    spark: SparkSession, data_dir: str, *, sampling: Sampling = Sampling(), k: int = 65_535
 ) -> DataFrame:
-    """Market-wide trim limits of each return, off by at most ``1 / accuracy`` in rank.
+    """Market-wide trim limits of each return, within about ``3 / k`` in rank.
 
     They show how a symbol's own limits compare, and serve where it has too few rows for any.
     """
     rows = labelled_rows(read_bars(spark, data_dir), sampling.horizon)
-    return estimated_limits(rows, *sampling.trim_quantiles, accuracy)
+    return estimated_limits(rows, *sampling.trim_quantiles, k)
 
 
 def sector_box_stats_approx(
-    spark: SparkSession, data_dir: str, *, accuracy: int = 4_000
+    spark: SparkSession, data_dir: str, *, k: int = 16_384
 ) -> DataFrame:
-    """Box plots of every untrimmed return by sector, off by at most ``1 / accuracy`` in rank."""
+    """Box plots of every untrimmed return by sector, within about ``3 / k`` in rank."""
     companies = read_table(spark, data_dir, "companies")
     rows = with_sector(kept_bars(read_bars(spark, data_dir)), companies)
-    return estimated_boxes(rows, "sector", accuracy)
+    return estimated_boxes(rows, "sector", k)
 
 
 def market_return_kde_approx(

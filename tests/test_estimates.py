@@ -6,8 +6,10 @@ from datetime import date
 import numpy as np
 import pytest
 
+from barcast.operators.pooling import sketched_quantiles
 from barcast.plans import market
 from barcast.plans.shared_sql import SERIES, long_returns
+from barcast.schemas import RETURNS
 from tests.odd_market import at
 from tests.support import run_sql, tuples, write_tables
 
@@ -57,6 +59,24 @@ def test_sector_quartiles(spark, data_dir):
             assert_near_quantile(estimate, values, share, 0.001)
 
 
+@pytest.mark.parametrize(
+    ("job", "shares", "slack"),
+    [
+        (market.market_trim_limits_approx, (0.001, 0.999), 0.0002),
+        (market.sector_box_stats_approx, (0.25, 0.5, 0.75), 0.001),
+    ],
+)
+def test_compacted_sketches_keep_their_bounds_through_the_merge_tree(spark, job, shares, slack):
+    # Each value is its own rank, and there are thirty times as many as the larger sketch holds.
+    size = 2_000_003
+    values = (f"id * 7919 % {size} / {size} AS {name}" for name in RETURNS)
+    rows = spark.range(0, size, 1, 130).selectExpr("'all' AS pool", *values)
+    (found,) = sketched_quantiles(rows, "pool", shares, job.__kwdefaults__["k"]).collect()
+    assert found.n_rows == size
+    for name in RETURNS:
+        assert found[f"{name}_quantiles"] == pytest.approx(shares, abs=slack)
+
+
 def test_market_density(spark, data_dir):
     exact = pooled_values(data_dir, "trimmed")
     curves = market.market_return_kde_approx(spark, data_dir).toPandas().sort_values("point")
