@@ -2,7 +2,6 @@
 
 import argparse
 import ast
-import datetime
 import inspect
 import json
 from collections.abc import Callable, Sequence
@@ -14,6 +13,7 @@ from barcast.models.architectures import ARCHITECTURES
 from barcast.plans import (
     backtests,
     charts,
+    deployment,
     exploration,
     extraction,
     features,
@@ -34,8 +34,9 @@ from barcast.streaming import ingest, live_forecasts
 _JOB_MODULES = (
     *(extraction, quality, loading, ingest),
     *(features, windows, exploration, market, charts),
-    *(forecasts, live_forecasts, backtests, track_record, learning, networks),
+    *(forecasts, live_forecasts, backtests, track_record, learning, deployment, networks),
 )
+_STORING_MODULES = (loading, ingest, live_forecasts, deployment)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
@@ -58,7 +59,7 @@ def _literal(text: str) -> object:
 def job_options(job: Callable[..., DataFrame], assignments: Sequence[str]) -> dict:
     """Options from texts like ``horizon=10``, ``network=gru`` or ``sampling.lookback=60``."""
     defaults = {"sampling": Sampling(), "training": Training()} | (job.__kwdefaults__ or {})
-    options = {"run_date": datetime.date.today()} if "run_date" in defaults else {}
+    options = {}
     for assignment in assignments:
         target, _, text = assignment.partition("=")
         name, _, field = target.partition(".")
@@ -69,6 +70,18 @@ def job_options(job: Callable[..., DataFrame], assignments: Sequence[str]) -> di
     return options
 
 
+def _run_options(job: Callable[..., DataFrame], args: argparse.Namespace) -> dict:
+    """The job's options from the command line; raises if it lacks one or cannot take one."""
+    signature = inspect.signature(job)
+    is_lasting = inspect.getmodule(job) in _STORING_MODULES or "run_date" in signature.parameters
+    if is_lasting and not args.store:
+        raise ValueError("--store is required, or what this job writes would be lost")
+    places = {"store_dir": args.store, "symbols": args.symbol}
+    options = job_options(job, args.set) | {name: value for name, value in places.items() if value}
+    signature.bind_partial(**options)
+    return options
+
+
 def _parser() -> argparse.ArgumentParser:
     places = argparse.ArgumentParser(add_help=False)
     places.add_argument("--data", required=True, help="folder of the input tables")
@@ -82,7 +95,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[places], help="run a job over the whole market")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE")
-    run.add_argument("--symbol", action="append", help="keep only these symbols in the result")
+    run.add_argument("--symbol", action="append", help="run for this symbol only; may be repeated")
     run.add_argument("--output", help="new folder for the result; else its first rows are shown")
 
     one = commands.add_parser("predict", parents=[places], help="forecast one symbol, as JSON")
@@ -108,13 +121,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     else:
         job = JOBS[args.job]
         try:
-            options = job_options(job, args.set) | ({"store_dir": args.store} if args.store else {})
-            inspect.signature(job).bind_partial(**options)
+            options = _run_options(job, args)
         except (KeyError, TypeError, ValueError) as error:
             parser.error(f"bad option for {args.job}: {error}")
         result = job(build_session(args.master), args.data, **options)
-        if args.symbol:
-            result = result.where(result["symbol"].isin(args.symbol))
         if args.output:
             result.write.parquet(args.output)
         else:

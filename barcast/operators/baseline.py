@@ -21,11 +21,12 @@ def baseline_windows(samples: DataFrame, sampling: Sampling) -> DataFrame:
     return window_ends(with_baseline(samples, sampling.lookback), sampling)
 
 
-def baseline_predictions(samples: DataFrame, sampling: Sampling) -> DataFrame:
-    """One row per window: ``symbol, model, end_date, targets, predicted``."""
+def baseline_predictions(samples: DataFrame, sampling: Sampling, *columns: str) -> DataFrame:
+    """One row per window: ``symbol, model, end_date, targets, predicted`` and ``columns``."""
     predicted = f"array_repeat(naive, {sampling.horizon}) AS predicted"
-    windows = baseline_windows(samples, sampling)
-    return windows.selectExpr("symbol", "'naive' AS model", "end_date", "targets", predicted)
+    return baseline_windows(samples, sampling).selectExpr(
+        "symbol", "'naive' AS model", "end_date", "targets", predicted, *columns
+    )
 
 
 def baseline_forecasts(bars: DataFrame, lookback: int, horizon: int) -> DataFrame:

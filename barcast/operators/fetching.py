@@ -1,11 +1,16 @@
 """What to ask the price service for next."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barcast.functions.columns import exprs
+from barcast.operators.series import SYMBOL
 from barcast.operators.skew import lookup
 from barcast.session import checkpoint
 
+# The trading days that a compact fetch brings.
+COMPACT_DAYS = 100
+
 
 def plan_loads(companies: DataFrame, bars: DataFrame) -> DataFrame:
     """Per company: ``full`` if no bar of it is stored, else ``compact``, with what is stored."""
@@ -18,6 +23,42 @@ def plan_loads(companies: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
+def missing_runs(companies: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each company's runs of trading days without a bar since its first, and the fetch they need.
+
+    A trading day is a weekday on which any symbol has a bar. Days are numbered, so a gap is a jump
+    between two neighbouring bars and missing days are never listed. The calendar bounds the table
+    of days, which is why one task may number it and it may be broadcast.
+    """
+    calendar = checkpoint(
+        bars.select("date")
+        .distinct()
+        .selectExpr("date", "weekday(date) < 5 AS is_trading")
+        .selectExpr("*", "count_if(is_trading) OVER (ORDER BY date) AS day_no")
+    )
+    trading_days = calendar.where("is_trading").select("day_no", "date")
+    latest = trading_days.count()
+    runs = (
+        bars.join(companies, "symbol", "left_semi")
+        .join(F.broadcast(calendar), "date")
+        .selectExpr("*", f"lag(date) {SYMBOL.by_date} IS NULL AS is_first")
+        .where("is_trading OR is_first")
+        .selectExpr(
+            "symbol",
+            "day_no + 1 AS first_no",
+            f"lead(day_no, 1, {latest + 1}L) {SYMBOL.by_date} - 1 AS last_no",
+        )
+        .where("first_no <= last_no")
+    )
+    for end in ("first", "last"):
+        runs = runs.join(F.broadcast(trading_days.toDF(f"{end}_no", f"{end}_date")), f"{end}_no")
+    return runs.selectExpr(
+        *("symbol", "first_date", "last_date", "int(last_no - first_no + 1) AS n_days"),
+        f"last_no = {latest} AS is_open",
+        f"if(first_no > {latest - COMPACT_DAYS}, 'compact', 'full') AS output_size",
+    )
+
+
 def retry_history(responses: DataFrame) -> DataFrame:
     """Sum up each symbol's classified responses in the order in which they were fetched.
 

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions.columns import each
-from barcast.operators.returns import labelled_rows
-from barcast.operators.series import SYMBOL, Series, with_position
+from barcast.operators.returns import kept_bars, labelled_rows, with_targets
+from barcast.operators.series import SYMBOL, Series, latest, with_position
 from barcast.schemas import RETURNS
 from barcast.session import checkpoint
 from barcast.settings import Sampling
@@ -46,7 +46,7 @@ def split_borders(sampling: Sampling) -> dict[str, tuple[str, str]]:
     }
 
 
-def with_split(rows: DataFrame, sampling: Sampling) -> DataFrame:
+def with_split(rows: DataFrame, sampling: Sampling, series: Series = SYMBOL) -> DataFrame:
     """Add ``split``, ``row_no`` (from 0 within the split) and ``split_rows``, its size."""
     borders = split_borders(sampling)
 
@@ -57,7 +57,7 @@ def with_split(rows: DataFrame, sampling: Sampling) -> DataFrame:
         )
         return f"CASE {' '.join(branches)} END"
 
-    return with_position(rows).selectExpr(
+    return with_position(rows, series).selectExpr(
         *rows.columns,
         by_split("'{split}'") + " AS split",
         by_split("int(position - {start})") + " AS row_no",
@@ -75,9 +75,30 @@ def sample_rows(bars: DataFrame, sampling: Sampling) -> DataFrame:
     return with_split(trimmed_rows(bars, sampling), sampling)
 
 
+def latest_samples(bars: DataFrame, lookback: int) -> DataFrame:
+    """Each symbol's last kept bars, untrimmed, as the split ``latest``: one window, no targets."""
+    rows = latest(kept_bars(bars), lookback).where(f"series_rows >= {lookback}")
+    no_targets = "cast(array() AS array<double>) AS targets"
+    return rows.selectExpr("*", "'latest' AS split", f"{lookback} AS split_rows", no_targets)
+
+
+def samples_and_latest(bars: DataFrame, sampling: Sampling) -> DataFrame:
+    """``sample_rows`` and ``latest_samples`` in one pass; a bar that both need occurs twice."""
+    as_sample = "if(last_target_date IS NOT NULL, false, NULL)"
+    as_latest = f"if(series_rows - position <= {sampling.lookback}, true, NULL)"
+    rows = with_targets(kept_bars(bars), sampling.horizon)
+    uses = f"explode(array_compact(array({as_sample}, {as_latest}))) AS is_latest"
+    doubled, parts = with_position(rows).selectExpr(*rows.columns, uses), Series(
+        ("symbol", "is_latest")
+    )
+    typical = with_trim_check(doubled, sampling, parts).where("is_typical OR is_latest")
+    split = with_split(typical.select(doubled.columns), sampling, parts)
+    return split.withColumn("split", F.expr("if(is_latest, 'latest', split)")).drop("is_latest")
+
+
 def stored_samples(bars: DataFrame, sampling: Sampling) -> DataFrame:
     """What models need of ``sample_rows``, checkpointed for jobs that read it many times."""
-    columns = ("symbol", "date", "split", "row_no", "split_rows", *RETURNS, "targets")
+    columns = ("symbol", "date", "close", "split", "row_no", "split_rows", *RETURNS, "targets")
     return checkpoint(sample_rows(bars, sampling).selectExpr(*columns))
 
 

@@ -1,8 +1,5 @@
 """Standardise returns with statistics taken from the training windows alone."""
 
-from collections.abc import Mapping
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -81,12 +78,6 @@ def with_standard_scores(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", *scores)
 
 
-def standardize_array(returns: np.ndarray, statistics: Mapping[str, float]) -> np.ndarray:
-    """The same scores inside a task, for an array whose last axis holds the five returns."""
-    means, variances = np.reshape([statistics[name] for name in STATISTICS], (2, -1))
-    return (returns - means) / np.maximum(np.sqrt(variances), MIN_DEVIATION)
-
-
 def standardize(rows: DataFrame, scalers: DataFrame) -> DataFrame:
     """Apply fitted scalers to returns, for instance to the latest ones at prediction time."""
     return with_standard_scores(rows.join(scalers, "symbol"))

@@ -1,6 +1,10 @@
 """Errors of predictions, and the comparison of models with the baseline."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barcast.functions.columns import each, exprs
 
@@ -21,6 +25,12 @@ def mean_errors(targets: str, prediction: str, horizon: int) -> tuple[str, str,
     )
 
 
+def named_union(by_model: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all models together, each with its ``model``."""
+    named = (rows.withColumn("model", F.lit(name)) for name, rows in by_model.items())
+    return reduce(DataFrame.unionByName, named)
+
+
 def score_models(predictions: DataFrame, horizon: int) -> DataFrame:
     """Errors per ``symbol`` and ``model`` of windows with arrays ``targets`` and ``predicted``."""
     errors = mean_errors("targets", "predicted[{0}]", horizon)

@@ -14,7 +14,7 @@ from barcast.operators.series import SYMBOL, with_trailing_means
 from barcast.schemas import PRICE_RETURNS
 from barcast.settings import ANCHORS, HORIZON, LOOKBACK, Sampling, require_positive
 from barcast.sources.csv_bars import last_restatements, read_csv_lines
-from barcast.sources.tables import read_bars, read_table
+from barcast.sources.tables import Symbols, read_bars, read_table
 from barcast.store.loads import accept_csv_lines
 from barcast.store.market import MarketStore
 
@@ -24,18 +24,18 @@ def _test_windows(bars: DataFrame, sampling: Sampling) -> DataFrame:
 
 
 def naive_forecast(
-    spark: SparkSession, data_dir: str, *, sampling: Sampling = Sampling()
+    spark: SparkSession, data_dir: str, *, sampling: Sampling = Sampling(), symbols: Symbols = None
 ) -> DataFrame:
     """Predict every test window with the baseline, in the same shape as the learned models."""
-    test = sample_rows(read_bars(spark, data_dir), sampling).where("split = 'test'")
+    test = sample_rows(read_bars(spark, data_dir, symbols), sampling).where("split = 'test'")
     return prediction_steps(baseline_predictions(test, sampling))
 
 
 def evaluate_naive(
-    spark: SparkSession, data_dir: str, *, sampling: Sampling = Sampling()
+    spark: SparkSession, data_dir: str, *, sampling: Sampling = Sampling(), symbols: Symbols = None
 ) -> DataFrame:
     """The baseline's errors per symbol and split, with targets taken at either anchor."""
-    windows = baseline_windows(sample_rows(read_bars(spark, data_dir), sampling), sampling)
+    windows = baseline_windows(sample_rows(read_bars(spark, data_dir, symbols), sampling), sampling)
     anchored = row_per("anchor", ANCHORS, targets="{0}_targets")
     return (
         windows.select("symbol", "split", "naive", anchored)
@@ -45,14 +45,14 @@ def evaluate_naive(
 
 
 def sector_horizon_errors(
-    spark: SparkSession, data_dir: str, *, sampling: Sampling = Sampling()
+    spark: SparkSession, data_dir: str, *, sampling: Sampling = Sampling(), symbols: Symbols = None
 ) -> DataFrame:
     """The baseline's test errors by sector and day ahead, every window weighing the same.
 
     Errors are summed per symbol first, so a large sector adds only a few rows per symbol.
     """
     per_symbol = (
-        _test_windows(read_bars(spark, data_dir), sampling)
+        _test_windows(read_bars(spark, data_dir, symbols), sampling)
         .selectExpr("symbol", "naive", "posexplode(targets) AS (index, target)")
         .selectExpr("symbol", "index + 1 AS step", "target - naive AS miss")
         .groupBy("symbol", "step")
@@ -69,10 +69,10 @@ def sector_horizon_errors(
 
 
 def baseline_leaderboard(
-    spark: SparkSession, data_dir: str, *, sampling: Sampling = Sampling()
+    spark: SparkSession, data_dir: str, *, sampling: Sampling = Sampling(), symbols: Symbols = None
 ) -> DataFrame:
     """Rank by test error the baseline and two controls: no change, and the last return again."""
-    windows = _test_windows(read_bars(spark, data_dir), sampling)
+    windows = _test_windows(read_bars(spark, data_dir, symbols), sampling)
     scores = (
         windows.selectExpr("symbol", "targets", "naive", "0D AS zero", "close_r AS last")
         .select("symbol", "targets", row_per("model", ("naive", "zero", "last"), guess="{0}"))
@@ -83,13 +83,18 @@ def baseline_leaderboard(
 
 
 def rolling_naive_backtest(
-    spark: SparkSession, data_dir: str, *, lookback: int = LOOKBACK, horizon: int = HORIZON
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lookback: int = LOOKBACK,
+    horizon: int = HORIZON,
+    symbols: Symbols = None,
 ) -> DataFrame:
     """The price forecast that the baseline would have made on each past day, beside what came."""
     require_positive(lookback=lookback, horizon=horizon)
     later = each(f"lead(struct(date, close), {{0}}) {SYMBOL.by_date}", range(1, horizon + 1))
     return (
-        with_baseline(kept_bars(read_bars(spark, data_dir)), lookback)
+        with_baseline(kept_bars(read_bars(spark, data_dir, symbols)), lookback)
         .selectExpr("*", f"array({', '.join(later)}) AS later_bars")
         .where("naive IS NOT NULL")
         .selectExpr("*", "posexplode(later_bars) AS (index, later)")
@@ -110,6 +115,7 @@ def lookback_horizon_sweep(
     *,
     lookbacks: Sequence[int] = (20, 60, 100, 252),
     horizons: Sequence[int] = (1, 5, 10),
+    symbols: Symbols = None,
 ) -> DataFrame:
     """The baseline's errors on each symbol's untrimmed history for a grid of request parameters.
 
@@ -117,7 +123,7 @@ def lookback_horizon_sweep(
     """
     require_positive(lookback=min(lookbacks), horizon=min(horizons))
     rows = with_trailing_means(
-        with_targets(kept_bars(read_bars(spark, data_dir)), max(horizons)),
+        with_targets(kept_bars(read_bars(spark, data_dir, symbols)), max(horizons)),
         **{f"naive_{lookback}": ("close_r", lookback) for lookback in lookbacks},
     )
     scores = (

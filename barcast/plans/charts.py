@@ -7,30 +7,40 @@ from barcast.operators.returns import kept_bars
 from barcast.operators.series import latest, pack
 from barcast.schemas import BAR_COLUMNS, PRICE_RETURNS
 from barcast.settings import LOOKBACK, TRADING_DAYS_PER_YEAR
-from barcast.sources.tables import read_bars, read_table
+from barcast.sources.tables import Symbols, read_bars, read_table
 
 
-def candles(spark: SparkSession, data_dir: str, *, n_bars: int = LOOKBACK) -> DataFrame:
+def candles(
+    spark: SparkSession, data_dir: str, *, n_bars: int = LOOKBACK, symbols: Symbols = None
+) -> DataFrame:
     """Each symbol's last kept bars as candles, in slots that leave no gap for closed days."""
-    rows = latest(kept_bars(read_table(spark, data_dir, "daily_bars")), n_bars)
+    rows = latest(kept_bars(read_table(spark, data_dir, "daily_bars", symbols)), n_bars)
     return rows.selectExpr(
         *BAR_COLUMNS, "row_no AS slot", "if(close >= open, 'up', 'down') AS direction"
     )
 
 
 def return_panels(
-    spark: SparkSession, data_dir: str, *, n_bars: int = TRADING_DAYS_PER_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    n_bars: int = TRADING_DAYS_PER_YEAR,
+    symbols: Symbols = None,
 ) -> DataFrame:
     """The four price returns of each symbol's last trading year, in long form for panels."""
-    rows = latest(kept_bars(read_bars(spark, data_dir)), n_bars)
+    rows = latest(kept_bars(read_bars(spark, data_dir, symbols)), n_bars)
     return rows.select("symbol", "date", row_per("series", PRICE_RETURNS, value="{0}"))
 
 
 def price_line(
-    spark: SparkSession, data_dir: str, *, n_bars: int = TRADING_DAYS_PER_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    n_bars: int = TRADING_DAYS_PER_YEAR,
+    symbols: Symbols = None,
 ) -> DataFrame:
     """Each symbol's closes of its last trading year as one row of ``dates`` and ``prices``."""
-    rows = latest(kept_bars(read_bars(spark, data_dir)), n_bars)
+    rows = latest(kept_bars(read_bars(spark, data_dir, symbols)), n_bars)
     return pack(rows, ["close"], "points").selectExpr(
         "symbol", "size(points) AS n_points", "points.date AS dates", "points.close AS prices"
     )

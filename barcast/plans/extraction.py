@@ -1,12 +1,10 @@
 """Jobs that unpack landed payloads and decide what to fetch next."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.functions.columns import exprs
-from barcast.operators.fetching import plan_loads, retry_history
+from barcast.operators.fetching import missing_runs, plan_loads, retry_history
 from barcast.operators.series import SYMBOL
 from barcast.operators.validation import with_tidy_company
 from barcast.schemas import BAR_COLUMNS, COMPANY_COLUMNS, DAY_COUNTS
@@ -15,7 +13,7 @@ from barcast.sources.csv_bars import read_csv_lines
 from barcast.sources.pages import page_members
 from barcast.sources.requests import parse_requests
 from barcast.sources.responses import classify_responses, series_bars
-from barcast.sources.tables import read_bars, read_table
+from barcast.sources.tables import Symbols, read_bars, read_table
 from barcast.store.loads import accept_csv_lines
 from barcast.store.market import MarketStore
 
@@ -64,20 +62,39 @@ def fetch_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return retry_history(_classified_responses(spark, data_dir))
 
 
-def load_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_plan(spark: SparkSession, data_dir: str, *, symbols: Symbols = None) -> DataFrame:
     """For each company, whether to fetch its whole history or only its recent bars."""
     return plan_loads(
-        read_table(spark, data_dir, "companies"), read_table(spark, data_dir, "daily_bars")
+        read_table(spark, data_dir, "companies", symbols), read_table(
+            spark, data_dir, "daily_bars", symbols
+        )
     )
 
 
+def plan_gap_backfill(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None
+) -> DataFrame:
+    """The runs of trading days that each company's history lacks, written as ``gaps``.
+
+    ``backfill_plan`` gets a row per company: ``full`` if it has no bars or a gap that the nightly
+    compact fetch no longer reaches, and else ``compact``.
+    """
+    store = MarketStore(spark, store_dir)
+    companies, bars = (read_table(spark, data_dir, name) for name in ("companies", "daily_bars"))
+    gaps = store.publish("gaps", missing_runs(companies, bars))
+    needs = plan_loads(companies, bars).unionByName(gaps, allowMissingColumns=True)
+    largest = F.expr("if(bool_or(output_size = 'full'), 'full', 'compact') AS output_size")
+    store.publish("backfill_plan", needs.groupBy("symbol").agg(largest))
+    return gaps
+
+
 def scan_csv_bars(
     spark: SparkSession,
     data_dir: str,
     *,
     store_dir: str | None = None,
     csv_dir: str | None = None,
-    symbols: Sequence[str] | None = None,
+    symbols: Symbols = None,
 ) -> DataFrame:
     """One bar per well-formed line of the CSV exports; malformed lines are quarantined.
 

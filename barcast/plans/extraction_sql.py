@@ -64,3 +64,18 @@ FROM daily_bars WHERE symbol != '' AND symbol IN (SELECT symbol FROM forecast_re
 """
 
 REQUEST_PARAMS = f"WITH {REQUESTS} SELECT * EXCLUDE (date) FROM requests"
+
+MISSING_RUNS = """WITH
+days AS (
+    SELECT date, row_number() OVER (ORDER BY date DESC) AS age
+    FROM (SELECT DISTINCT date FROM daily_bars WHERE isodow(date) <= 5)),
+starts AS (
+    SELECT symbol, min(date) AS start FROM daily_bars SEMI JOIN companies USING (symbol)
+    GROUP BY symbol),
+missing AS (
+    SELECT symbol, date, age, age + row_number() OVER (PARTITION BY symbol ORDER BY date) AS run
+    FROM (FROM starts JOIN days ON date > start) ANTI JOIN daily_bars USING (symbol, date))
+SELECT symbol, min(date) AS first_date, max(date) AS last_date, count(*)::INT AS n_days,
+    min(age) = 1 AS is_open, if(max(age) <= 100, 'compact', 'full') AS output_size
+FROM missing GROUP BY symbol, run
+"""

@@ -14,6 +14,7 @@ from barcast.functions.columns import (
     labels_where,
     row_per,
 )
+from barcast.operators.indicators import Periods, indicators
 from barcast.operators.returns import kept_bars, labelled_rows, with_returns, with_targets
 from barcast.operators.samples import (
     sample_rows,
@@ -32,20 +33,20 @@ from barcast.settings import (
     LOOKBACK,
     Sampling,
 )
-from barcast.sources.tables import read_bars
+from barcast.sources.tables import Symbols, read_bars, read_long_history
 from barcast.store.market import MarketStore
 
 
-def log_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_returns(spark: SparkSession, data_dir: str, *, symbols: Symbols = None) -> DataFrame:
     """Every bar's five one-day log returns against the symbol's nearest earlier bar.
 
     No bar is dropped: a return is null where either value is missing or not positive.
     """
-    bars = with_returns(read_bars(spark, data_dir))
+    bars = with_returns(read_bars(spark, data_dir, symbols))
     return bars.select("symbol", "date", "previous_date", *RETURNS)
 
 
-def dropped_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def dropped_bars(spark: SparkSession, data_dir: str, *, symbols: Symbols = None) -> DataFrame:
     """The bars that never become features, with the ``reason`` and the ``missing`` returns.
 
     It shows where a repair of the bar table would win samples back: one bad value costs two days.
@@ -59,37 +60,60 @@ def dropped_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     missing = {name: f"{name} IS NULL" for name in RETURNS}
     return (
-        with_returns(read_bars(spark, data_dir))
+        with_returns(read_bars(spark, data_dir, symbols))
         .where(any_of(missing.values()))
         .select("symbol", "date", reason.alias("reason"), labels_where(missing).alias("missing"))
     )
 
 
 def build_feature_table(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, horizon: int = HORIZON
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    horizon: int = HORIZON,
+    symbols: Symbols = None,
 ) -> DataFrame:
     """Write ``features``: each kept bar with its returns and the close returns that follow it.
 
     ``close_r1`` is the next kept bar's close return, and so on. A symbol's last rows stay, with
     nulls, because they are the input of its next forecast.
     """
-    rows = with_targets(kept_bars(read_bars(spark, data_dir)), horizon)
+    rows = with_targets(kept_bars(read_bars(spark, data_dir, symbols)), horizon)
     targets = (f"targets[{index}] AS close_r{index + 1}" for index in range(horizon))
     features = rows.selectExpr(*BAR_COLUMNS, *RETURNS, *targets)
     return MarketStore(spark, store_dir).publish("features", features)
 
 
-def last_sample(spark: SparkSession, data_dir: str, *, lookback: int = LOOKBACK) -> DataFrame:
+def build_indicator_table(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    periods: Periods = Periods(),
+    symbols: Symbols = None,
+) -> DataFrame:
+    """Write ``indicators``: moving averages, MACD and relative strength of every positive close.
+
+    They run over a symbol's whole history, archived years included, and never look ahead.
+    """
+    rows = indicators(read_long_history(spark, data_dir, symbols), periods)
+    return MarketStore(spark, store_dir).publish("indicators", rows)
+
+
+def last_sample(
+    spark: SparkSession, data_dir: str, *, lookback: int = LOOKBACK, symbols: Symbols = None
+) -> DataFrame:
     """Each symbol's latest kept bars, untrimmed and numbered: the input of its next forecast."""
-    rows = latest(kept_bars(read_bars(spark, data_dir)), lookback)
+    rows = latest(kept_bars(read_bars(spark, data_dir, symbols)), lookback)
     return rows.select("symbol", "date", "row_no", "close", *RETURNS)
 
 
 def quantile_thresholds(
-    spark: SparkSession, data_dir: str, *, sampling: Sampling = Sampling()
+    spark: SparkSession, data_dir: str, *, sampling: Sampling = Sampling(), symbols: Symbols = None
 ) -> DataFrame:
     """The exact quantiles of each symbol and return beyond which the trim removes a day."""
-    rows = labelled_rows(read_bars(spark, data_dir), sampling.horizon)
+    rows = labelled_rows(read_bars(spark, data_dir, symbols), sampling.horizon)
     bounds = rows.groupBy("symbol").agg(*exprs("count(*) AS n_rows", *trim_bounds(sampling)))
     per_feature = row_per(
         "feature",
@@ -102,22 +126,28 @@ def quantile_thresholds(
 
 
 def drop_extremes(
-    spark: SparkSession, data_dir: str, *, sampling: Sampling = Sampling()
+    spark: SparkSession, data_dir: str, *, sampling: Sampling = Sampling(), symbols: Symbols = None
 ) -> DataFrame:
     """The rows fit for training, with their targets.
 
     Prices are unadjusted, so a share split looks like a crash. Days on which any return reaches
     its symbol's outer quantiles are left out.
     """
-    rows = trimmed_rows(read_bars(spark, data_dir), sampling)
+    rows = trimmed_rows(read_bars(spark, data_dir, symbols), sampling)
     return rows.select("symbol", "date", *RETURNS, "targets")
 
 
 def extreme_price_days(
-    spark: SparkSession, data_dir: str, *, sampling: Sampling = Sampling(trim_on=PRICE_RETURNS)
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sampling: Sampling = Sampling(trim_on=PRICE_RETURNS),
+    symbols: Symbols = None,
 ) -> DataFrame:
     """The days that a trim on the price returns removes, naming the returns at either limit."""
-    rows = with_trim_check(labelled_rows(read_bars(spark, data_dir), sampling.horizon), sampling)
+    rows = with_trim_check(
+        labelled_rows(read_bars(spark, data_dir, symbols), sampling.horizon), sampling
+    )
     too_low = labels_where({name: f"{name} <= {name}_bounds[0]" for name in sampling.trim_on})
     too_high = labels_where({name: f"{name} >= {name}_bounds[1]" for name in sampling.trim_on})
     return rows.where("NOT is_typical").select(
@@ -126,10 +156,10 @@ def extreme_price_days(
 
 
 def sequential_split(
-    spark: SparkSession, data_dir: str, *, sampling: Sampling = Sampling()
+    spark: SparkSession, data_dir: str, *, sampling: Sampling = Sampling(), symbols: Symbols = None
 ) -> DataFrame:
     """Each trimmed row's split and place in it. Models learn from the past and are tested later."""
-    rows = sample_rows(read_bars(spark, data_dir), sampling)
+    rows = sample_rows(read_bars(spark, data_dir, symbols), sampling)
     return rows.select("symbol", "date", "split", "row_no", "close_r")
 
 
@@ -140,6 +170,7 @@ def split_periods(
     sampling: Sampling = Sampling(),
     candidates: Sequence[tuple] = (EXPERIMENT_RATIOS, DEPLOYMENT_RATIOS, (0.8, 0.2, 0.2)),
     batch_size: int = BATCH_SIZE,
+    symbols: Symbols = None,
 ) -> DataFrame:
     """Rows, dates, windows and batches that each split would get under each candidate ratio.
 
@@ -154,7 +185,7 @@ def split_periods(
                     count(*) {inside} AS n_rows,
                     min(date) {inside} AS first_date, max(date) {inside} AS last_date)"""
             )
-    rows = with_position(trimmed_rows(read_bars(spark, data_dir), sampling))
+    rows = with_position(trimmed_rows(read_bars(spark, data_dir, symbols), sampling))
     return (
         rows.groupBy("symbol")
         .agg(as_rows(periods))

@@ -1,7 +1,5 @@
 """Baseline forecasts for the whole market and for single requests."""
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +8,9 @@ from barcast.operators.baseline import BASELINE_CONFIG, baseline_forecasts
 from barcast.operators.forecasts import as_predictions, forecast_table, in_cents, price_maps
 from barcast.operators.serving import ANSWER_COLUMNS, answer_with_baseline, replies
 from barcast.session import checkpoint
-from barcast.settings import DEFAULT_RUN_DATE, HORIZON, LOOKBACK
+from barcast.settings import HORIZON, LOOKBACK, RunDate
 from barcast.sources.requests import parse_requests
-from barcast.sources.tables import read_bars, read_table
+from barcast.sources.tables import Symbols, read_bars, read_table
 from barcast.store.loads import store_predictions
 from barcast.store.market import MarketStore
 
@@ -24,13 +22,14 @@ def forecast_all_symbols(
     store_dir: str | None = None,
     lookback: int = LOOKBACK,
     horizon: int = HORIZON,
+    symbols: Symbols = None,
 ) -> DataFrame:
     """Write ``forecasts``: each symbol's last actual closes, followed by its predicted ones.
 
     The mean close return of the last ``lookback`` kept bars is compounded over the next
     ``horizon`` weekdays. Symbols with a shorter history are not forecast.
     """
-    forecasts = baseline_forecasts(read_bars(spark, data_dir), lookback, horizon)
+    forecasts = baseline_forecasts(read_bars(spark, data_dir, symbols), lookback, horizon)
     return MarketStore(spark, store_dir).publish("forecasts", forecast_table(forecasts))
 
 
@@ -41,9 +40,10 @@ def forecast_response_json(
     store_dir: str | None = None,
     lookback: int = LOOKBACK,
     horizon: int = HORIZON,
+    symbols: Symbols = None,
 ) -> DataFrame:
     """Write ``forecast_documents``: each symbol's forecast as the JSON that the service returns."""
-    forecasts = in_cents(baseline_forecasts(read_bars(spark, data_dir), lookback, horizon))
+    forecasts = in_cents(baseline_forecasts(read_bars(spark, data_dir, symbols), lookback, horizon))
     end_points = exprs(
         "last_date",
         "element_at(actual_prices, -1) AS last_price",
@@ -62,16 +62,17 @@ def save_daily_forecasts(
     data_dir: str,
     *,
     store_dir: str | None = None,
-    run_date: datetime.date | str = DEFAULT_RUN_DATE,
+    run_date: RunDate = None,
     lookback: int = LOOKBACK,
     horizon: int = HORIZON,
+    symbols: Symbols = None,
 ) -> DataFrame:
     """Add each symbol's predicted returns to the prediction table, once per run date.
 
     Where the table already holds that forecast it stays as it is, and ``existing_id`` names it.
     """
-    forecasts = baseline_forecasts(read_bars(spark, data_dir), lookback, horizon)
-    offered = as_predictions(forecasts, F.lit(run_date), BASELINE_CONFIG)
+    forecasts = baseline_forecasts(read_bars(spark, data_dir, symbols), lookback, horizon)
+    offered = as_predictions(forecasts, run_date, BASELINE_CONFIG)
     return store_predictions(MarketStore(spark, store_dir, data_dir), offered).selectExpr(
         "symbol",
         "from_json(value, 'array<double>')[0] AS predicted_return",

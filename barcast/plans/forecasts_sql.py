@@ -10,6 +10,7 @@ SELECT symbol, {weekday_after("last_date", "step")}, 'predicted',
 FROM baseline, range(1, 6) AS steps(step)
 """
 
+# For a run on 2024-06-03.
 DAILY_FORECASTS = f"""WITH {SERIES}, {BASELINE},
 existing AS (
     SELECT symbol, min(prediction_id) AS existing_id FROM predictions

@@ -17,7 +17,7 @@ from barcast.schemas import RETURNS, STANDARD_SCORES
 from barcast.session import checkpoint
 from barcast.settings import ANCHORS, BATCH_SIZE, SEED, Sampling
 from barcast.sources.requests import parse_requests
-from barcast.sources.tables import read_bars, read_table
+from barcast.sources.tables import Symbols, read_bars, read_table
 from barcast.store.market import MarketStore
 
 # Packed rows are wide, and a reader may hold a whole row group of them at once.
@@ -33,6 +33,7 @@ def build_training_windows(
     store_dir: str | None = None,
     sampling: Sampling = Sampling(anchor="start"),
     spelled_out: bool = False,
+    symbols: Symbols = None,
 ) -> DataFrame:
     """Write ``training_windows``, one folder per split, and return the written windows row by row.
 
@@ -43,7 +44,7 @@ def build_training_windows(
     ``spelled_out`` stores each window by itself instead, which is ``lookback`` times the values.
     """
     store = MarketStore(spark, store_dir)
-    packed = segments(sample_rows(read_bars(spark, data_dir), sampling), sampling)
+    packed = segments(sample_rows(read_bars(spark, data_dir, symbols), sampling), sampling)
     if spelled_out:
         windows = expand_windows(packed)
         return store.publish("training_windows", windows, ["split"], options=_SPELLED_OUT_OPTIONS)
@@ -52,13 +53,13 @@ def build_training_windows(
 
 
 def forecast_windows(
-    spark: SparkSession, data_dir: str, *, sampling: Sampling = Sampling()
+    spark: SparkSession, data_dir: str, *, sampling: Sampling = Sampling(), symbols: Symbols = None
 ) -> DataFrame:
     """Flat windows whose targets follow them and stay clear of the next split.
 
     Each split gives up its last ``horizon`` rows, whose targets would belong to a later period.
     """
-    samples = sample_rows(read_bars(spark, data_dir), sampling)
+    samples = sample_rows(read_bars(spark, data_dir, symbols), sampling)
     shortened = samples.withColumn("split_rows", samples["split_rows"] - sampling.horizon)
     packed = segments(shortened.where("row_no < split_rows"), sampling)
     return expand_windows(packed, flat=True).drop("window_no")
@@ -82,18 +83,21 @@ def shuffled_window_batches(
     sampling: Sampling = Sampling(),
     batch_size: int = BATCH_SIZE,
     seed: int = SEED,
+    symbols: Symbols = None,
 ) -> DataFrame:
     """The batch and slot of every window after a seeded shuffle within its symbol and split."""
-    windows = window_ends(sample_rows(read_bars(spark, data_dir), sampling), sampling)
+    windows = window_ends(sample_rows(read_bars(spark, data_dir, symbols), sampling), sampling)
     placed = windows.select("symbol", "split", "window_no", "start_date", "n_windows")
     return with_shuffled_batches(placed, batch_size, seed)
 
 
 def window_feature_stats(
-    spark: SparkSession, data_dir: str, *, sampling: Sampling = Sampling()
+    spark: SparkSession, data_dir: str, *, sampling: Sampling = Sampling(), symbols: Symbols = None
 ) -> DataFrame:
     """Each symbol's normaliser: every return's mean and variance over all its training windows."""
-    scalers = fit_scalers(sample_rows(read_bars(spark, data_dir), sampling), sampling.lookback)
+    scalers = fit_scalers(
+        sample_rows(read_bars(spark, data_dir, symbols), sampling), sampling.lookback
+    )
     per_feature = row_per(
         "feature", RETURNS, n_windows="n_train", mean="{0}_mean", variance="{0}_variance"
     )
@@ -106,13 +110,14 @@ def standardized_features(
     *,
     store_dir: str | None = None,
     sampling: Sampling = Sampling(),
+    symbols: Symbols = None,
 ) -> DataFrame:
     """The returns of all splits as standard scores under the symbol's training statistics.
 
     The statistics are written to ``scalers``, so that later inputs can be scaled the same way.
     Symbols without a training window have none and are left out.
     """
-    samples = sample_rows(read_bars(spark, data_dir), sampling)
+    samples = sample_rows(read_bars(spark, data_dir, symbols), sampling)
     fitted = with_window_statistics(samples, sampling.lookback).where("n_train > 0")
     scaler = on_first_row("n_train", *STATISTICS).alias("scaler")
     scored = checkpoint(
@@ -124,7 +129,7 @@ def standardized_features(
 
 
 def target_leak_audit(
-    spark: SparkSession, data_dir: str, *, sampling: Sampling = Sampling()
+    spark: SparkSession, data_dir: str, *, sampling: Sampling = Sampling(), symbols: Symbols = None
 ) -> DataFrame:
     """Count, under both anchors, the windows whose targets a model should not get to see.
 
@@ -133,7 +138,7 @@ def target_leak_audit(
     after the anchor belongs to the window and is not later than the last target.
     """
     span = sampling.lookback - 1
-    dated = sample_rows(read_bars(spark, data_dir), sampling).selectExpr(
+    dated = sample_rows(read_bars(spark, data_dir, symbols), sampling).selectExpr(
         "*",
         f"lag(last_target_date, {span}) {SYMBOL.by_date} AS start_reach",
         f"lag(date, {span - 1}) {SYMBOL.by_date} AS start_next",

@@ -3,10 +3,9 @@
 import datetime
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
+from barcast.models.on_demand import answer_with_trainer
 from barcast.operators.serving import replies
-from barcast.plans.networks import answer_with_networks
 from barcast.settings import HORIZON, LOOKBACK
 from barcast.sources.requests import parse_requests
 from barcast.sources.tables import read_bars
@@ -25,16 +24,16 @@ def predict(
 ) -> dict:
     """Train on the symbol's history and return ``symbol``, ``actual`` and ``predicted`` prices.
 
-    This is ``serve_forecast_requests`` for one request of today, and reads only that symbol's bars.
-    A request that cannot be answered raises ``ValueError``.
+    This is ``serve_linear_requests`` for one request of today, and reads only that symbol's bars.
+    ``options`` go to ``answer_with_trainer``. A request that has no answer raises ``ValueError``.
     """
     request = spark.sql(
         "SELECT 0L AS request_id, ? AS received_at, ? AS symbol, ? AS backward, ? AS forward",
         args=[datetime.date.today(), symbol, str(backward), str(forward)],
     )
-    bars = read_bars(spark, data_dir).where(F.col("symbol") == symbol)
+    bars = read_bars(spark, data_dir, [symbol])
     store = MarketStore(spark, store_dir, data_dir)
-    reply = replies(answer_with_networks(store, parse_requests(request), bars, **options)).first()
+    reply = replies(answer_with_trainer(store, parse_requests(request), bars, **options)).first()
     if reply.error:
         raise ValueError(reply.error)
     prices = {kind: dict(sorted(reply[kind].items())) for kind in ("actual", "predicted")}

@@ -11,15 +11,15 @@ HORIZON = 5
 BATCH_SIZE = 64
 SEED = 42
 TRADING_DAYS_PER_YEAR = 252
-# Jobs never read the clock, so that a rerun stores nothing twice. Schedulers pass the day that
-# they run for, and the command line passes today.
-DEFAULT_RUN_DATE = datetime.date(2024, 6, 3)
 
 SPLITS = ("train", "validation", "test")
 ANCHORS = ("start", "end")
 EXPERIMENT_RATIOS = (0.8, 0.1, 0.1)
 DEPLOYMENT_RATIOS = (1, 0, 0)
 
+# The day that forecasts are filed under; None stands for today. A rerun passes the original day.
+RunDate = datetime.date | str | None
+
 
 def require_positive(**counts: int) -> None:
     """Raise unless every named count is a whole number above zero."""

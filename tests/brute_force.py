@@ -18,11 +18,20 @@ class Window(NamedTuple):
     targets: np.ndarray
 
 
-def kept_series(data_dir):
+def bar_series(data_dir, *older):
+    """Per symbol, its bars by date; ``older`` tables fill the days that the bar table lacks."""
+    tables = (pd.read_parquet(f"{data_dir}/{name}.parquet") for name in ("daily_bars", *older))
+    by_symbol = pd.concat(tables).drop_duplicates(["symbol", "date"]).groupby("symbol")
+    return {
+        symbol: bars.set_index("date").sort_index()[list(MEASURES)].astype(float)
+        for symbol, bars in by_symbol
+    }
+
+
+def kept_series(data_dir, *older):
     """Per symbol, a frame of its kept bars by date, with ``close`` and the five returns."""
     series = {}
-    for symbol, bars in pd.read_parquet(f"{data_dir}/daily_bars.parquet").groupby("symbol"):
-        levels = bars.set_index("date").sort_index()[list(MEASURES)].astype(float)
+    for symbol, levels in bar_series(data_dir, *older).items():
         positive = levels.where(levels > 0)
         returns = np.log(positive / positive.shift()).add_suffix("_r")
         series[symbol] = returns.assign(close=levels["close"]).dropna()

@@ -27,10 +27,12 @@ def physical_plan(frame, capsys):
         exploration.return_histogram,
         exploration.return_kde,
         exploration.return_pair_regression,
+        exploration.skewness_by_stage,
         backtests.evaluate_naive,
         backtests.baseline_leaderboard,
         backtests.rolling_naive_backtest,
         backtests.lookback_horizon_sweep,
+        learning.per_symbol_forecast,
         learning.walk_forward_backtest,
     ],
     ids=lambda job: job.__name__,
@@ -49,6 +51,16 @@ def test_a_filter_on_the_result_reaches_the_scan(spark, small_dir, capsys):
     assert "EqualTo(symbol,A)" in capsys.readouterr().out
 
 
+def test_the_symbols_option_reaches_the_scan(spark, small_dir, capsys):
+    learning.per_symbol_forecast(spark, small_dir, symbols=["A", "B"]).explain("formatted")
+    assert "In(symbol, [A,B])" in capsys.readouterr().out
+
+
+def test_deployment_windows_scan_the_bars_once(spark, small_dir, capsys):
+    plan = physical_plan(windows.deployment_windows(spark, small_dir), capsys)
+    assert len(re.findall("FileScan.*volume", plan)) == 1
+
+
 def test_a_job_on_closes_shuffles_only_closes(spark, small_dir, capsys):
     plan = physical_plan(charts.price_line(spark, small_dir), capsys)
     above_the_shuffle = plan.split("Exchange")[0]
