@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 
 from barcast.functions.columns import exprs
-from barcast.llm.frames import with_group_facts
-from barcast.session import checkpoint
+from barcast.llm.frames import stored, with_group_facts
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -33,11 +32,13 @@ def _are_stars(edges: DataFrame) -> bool:
 def connected_components(links: DataFrame) -> DataFrame:
     """Given two columns of linked ids: each ``node`` with its ``root``, the least id it reaches.
 
-    Roots themselves get no row. The number of passes grows with the logarithm of the longest chain,
-    each is checkpointed, and no task sees all neighbours of a node.
+    Roots themselves get no row. The passes grow with the logarithm of the longest chain, each is
+    written to the shared folder, and no task sees all neighbours of a node.
     """
     pairs = links.toDF("a", "b").where("a != b")
-    edges = checkpoint(pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
+    ordered = pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+    # A checkpoint would pass on Spark's size estimate, whose digits multiply with every pass.
+    edges = stored(ordered.distinct(), "links")
     while not _are_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
+        edges = stored(_small_star(_large_star(edges)), "links")
     return edges

@@ -106,7 +106,7 @@ def test_signatures_are_shifts_of_one_permutation_and_estimate_jaccard():
 
 def test_components_of_chains_stars_and_random_links(spark):
     rng = random.Random(2)
-    links = [(i, i + 1) for i in range(40)] + [(500, i) for i in range(400, 499)] + [(7, 7)]
+    links = [(i, i + 1) for i in range(1000, 3000)] + [(500, i) for i in range(400, 499)] + [(7, 7)]
     links += [(rng.randrange(100, 300), rng.randrange(100, 300)) for _ in range(150)]
     roots = least_reachable({node for link in links for node in link}, links)
     result = connected_components(frame(spark, {"a": pa.int64(), "b": pa.int64()}, links))
