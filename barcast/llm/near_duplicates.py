@@ -17,7 +17,6 @@ from barcast.llm.batches import map_columns
 from barcast.llm.components import connected_components
 from barcast.llm.frames import broadcast_if_small, salted_join, unused_name, with_group_facts
 from barcast.llm.minhash import CirculantMinHash, Similarity, shingle_sets, spanning_links
-from barcast.operators.skew import never_broadcast
 from barcast.session import checkpoint
 
 BLOCK_WEIGHT = 2**19
@@ -84,8 +83,12 @@ def _remaining_tiles(crowded: DataFrame, roots: DataFrame, block_weight: int) ->
     return dealt.selectExpr("doc_id", "array(core, least(own, other), greatest(own, other)) AS tile")
 
 
+def _among(rows: DataFrame, members: DataFrame) -> DataFrame:
+    return rows.join(broadcast_if_small(members.select("doc_id"), "16"), "doc_id", "left_semi")
+
+
 def _verified_links(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    filled = tiles.join(never_broadcast(sets), "doc_id").groupBy("tile")
+    filled = sets.join(broadcast_if_small(checkpoint(tiles), "64"), "doc_id").groupBy("tile")
     return filled.applyInArrow(lambda tile: spanning_links(tile, percent), "node long, root long")
 
 
@@ -94,16 +97,15 @@ def _similar_links(
 ) -> DataFrame:
     """Confirmed links between ``originals``, enough to connect whatever all such links connect."""
     members = checkpoint(_neighbourhoods(originals, block_weight))
-    wanted = broadcast_if_small(members.select("doc_id"), "16")
     to_sets = partial(shingle_sets, width=similarity.width)
-    candidates = texts.join(wanted, "doc_id", "left_semi")
+    candidates = _among(texts, members)
     sets = checkpoint(map_columns(candidates, ["text"], to_sets, "shingles array<long>"))
     links = _verified_links(_hub_tiles(members), sets, similarity.percent)
     crowded = members.where("blocks > 1")
     if crowded.isEmpty():
         return links
-    roots = connected_components(links)
-    loners = _loners(sets.join(crowded, "doc_id", "left_semi"), similarity.percent)
+    roots, sets = connected_components(links), checkpoint(_among(sets, crowded))
+    loners = _loners(sets, similarity.percent)
     tiles = _remaining_tiles(crowded.join(loners, "doc_id", "left_anti"), roots, block_weight)
     return roots.union(_verified_links(tiles, sets, similarity.percent))
 
