@@ -28,9 +28,10 @@ def _neighbourhoods(originals: DataFrame, block_weight: int) -> DataFrame:
     """Rows of ``hub``, ``doc_id``, its ``weight`` and the neighbourhood's number of ``blocks``."""
     bucketed = originals.selectExpr("doc_id", "explode(buckets) AS bucket")
     shared = with_group_facts(
-        bucketed, "bucket", "doc_id", "size > 1", hub="min(doc_id)", size="count(*)"
+        bucketed, "bucket", "doc_id", "hub < latest", hub="min(doc_id)", latest="max(doc_id)"
     )
-    weights = originals.selectExpr("doc_id", f"n_shingles + {_DOCUMENT_WEIGHT} AS weight")
+    weight = (F.max("n_shingles") + _DOCUMENT_WEIGHT).alias("weight")
+    weights = originals.groupBy("doc_id").agg(weight)
     members = checkpoint(shared.select("hub", "doc_id").distinct().join(weights, "doc_id"))
     return with_group_facts(members, "hub", "doc_id", blocks=f"ceil(sum(weight) / {block_weight})")
 
@@ -98,7 +99,7 @@ def _similar_links(
     """Confirmed links between ``originals``, enough to connect whatever all such links connect."""
     members = checkpoint(_neighbourhoods(originals, block_weight))
     to_sets = partial(shingle_sets, width=similarity.width)
-    candidates = _among(texts, members)
+    candidates = _among(texts, members).distinct()
     sets = checkpoint(map_columns(candidates, ["text"], to_sets, "shingles array<long>"))
     links = _verified_links(_hub_tiles(members), sets, similarity.percent)
     crowded = members.where("blocks > 1")

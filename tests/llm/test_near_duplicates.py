@@ -89,7 +89,7 @@ def test_large_groups_and_popular_passages_need_no_second_comparison(spark, monk
 def test_one_row_of_each_class_stays(spark):
     text, other = prose("a", 100), prose("b", 100)
     rows = [(1, text), (1, text), (2, edited(text, 0, 1)), (3, other), (4, ""), (5, ""), (None, text)]
-    kept = drop_near_duplicates(documents(spark, rows))
+    kept = drop_near_duplicates(documents(spark, rows + rows[:1] * 3000))
     assert_rows(kept, [(1, text), (3, other), (4, ""), (5, ""), (None, text)])
 
 
