@@ -67,13 +67,13 @@ def load_pages(store: MarketStore, pages: DataFrame) -> int | None:
 
 def load_bar_records(store: MarketStore, records: DataFrame) -> int | None:
     """Upsert valid bar records. Returns the table's new version, or None if none was valid."""
-    checked = validate_bar_records(records, store.companies.read())
-    bars = as_stored_bars(checked.where("is_valid"), "fetched_at", "record_id AS source_id")
-    return run_together(
-        store.spark,
-        lambda: store.bars.upsert(bars),
-        lambda: set_aside(store, "bar_feed", checked),
-    )[0]
+    with cached(validate_bar_records(records, store.companies.read())) as checked:
+        bars = as_stored_bars(checked.where("is_valid"), "fetched_at", "record_id AS source_id")
+        return run_together(
+            store.spark,
+            lambda: store.bars.upsert(bars),
+            lambda: set_aside(store, "bar_feed", checked),
+        )[0]
 
 
 def load_responses(store: MarketStore, responses: DataFrame) -> int | None:
