@@ -27,6 +27,12 @@ def as_lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def as_binaries(offsets: np.ndarray, data: np.ndarray | bytes) -> pa.Array:
+    """The bytes of ``data`` cut into values at ``offsets``."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def _byte_offsets(column: pa.Array) -> np.ndarray:
     if pa.types.is_list(column.type):
         return _byte_offsets(column.flatten())[list_offsets(column)]

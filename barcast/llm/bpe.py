@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders
 
-from barcast.llm.batches import as_lists, list_offsets, map_columns, offsets_of
+from barcast.llm.batches import as_binaries, as_lists, list_offsets, map_columns, offsets_of
 from barcast.llm.frames import row_key, stored
-from barcast.llm.tokenizer_files import encodes_word_by_word, encodings, load_tokenizer, split_words
+from barcast.llm.tokenizer_files import encodes_word_by_word, encodings, load_tokenizer, split_words, word_views
 from barcast.operators.skew import BROADCAST_BYTES, never_broadcast
 
 _LONGEST_BROADCAST_WORD = 256
@@ -48,11 +48,6 @@ def _is_frequent(table: DataFrame, max_bytes: int) -> Column:
     return tier.isin([rank for (rank, _), total in zip(tiers, totals) if rank and total <= max_bytes])
 
 
-def _binaries(offsets: np.ndarray, data: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
-
-
 def _pack(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Each run of numbers as bytes of seven bits, lowest first; the top bit marks a first byte."""
     width = max(-(-int(numbers.max(initial=0)).bit_length() // 7), 1)
@@ -62,7 +57,7 @@ def _pack(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
     digits = digits.astype(np.uint8) & 127
     digits[:, 0] |= 128
     data = digits[needed]
-    return _binaries(np.append(np.flatnonzero(data >= 128), len(data))[offsets], data)
+    return as_binaries(np.append(np.flatnonzero(data >= 128), len(data))[offsets], data)
 
 
 def _unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -77,11 +72,12 @@ def _unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return numbers, np.searchsorted(starts, offsets_of(pc.binary_length(packed).to_numpy()))
 
 
-def _lay_out(words: pa.ListArray, frequent: pa.Array) -> list[pa.Array]:
+def _lay_out(texts: pa.Array, frequent: pa.Array) -> list[pa.Array]:
     """Two columns: each word's packed rank among the ``frequent``, from 1, and the other words.
 
     A rank of 0 stands for the next of those. The batch's words are hashed, being the fewer.
     """
+    words = word_views(texts)
     coded, offsets = words.flatten().dictionary_encode(), list_offsets(words)
     entries = pc.index_in(frequent, coded.dictionary).fill_null(-1).to_numpy()
     rank_of = np.zeros(len(coded.dictionary), np.int32)
@@ -117,10 +113,9 @@ def _encode_into(
     context = docs.sparkSession.sparkContext
     words, ids = (context.broadcast(frequent[name].combine_chunks()) for name in ("word", "ids"))
 
-    key, split = row_key("doc_id", "text"), split_words(F.col("text"))
     laid_out = map_columns(
-        docs.select(key.alias("doc"), split.alias("words")),
-        ["words"],
+        docs.select(row_key("doc_id", "text").alias("doc"), F.make_valid_utf8("text").alias("text")),
+        ["text"],
         lambda batch: _lay_out(batch, words.value),
         "layout binary, rare array<string>",
     )
@@ -201,7 +196,7 @@ def encode_and_decode(
     pieces = docs.sparkSession.sparkContext.broadcast(piece_table(tokenizer))
 
     def finish(ids: pa.ListArray) -> list[pa.Array]:
-        tokens = _binaries(4 * list_offsets(ids), ids.flatten().to_numpy().astype("<u4"))
+        tokens = as_binaries(4 * list_offsets(ids), ids.flatten().to_numpy().astype("<u4"))
         return [tokens, _join_pieces(ids, pieces.value)]
 
     return _encode_into(docs, tokenizer, broadcast_bytes, finish, "tokens binary, decoded string")

@@ -1,22 +1,26 @@
 """Tokenizer files, and where a text may be cut without changing its tokens."""
 
 import os
+import re
 from collections.abc import Iterator
 from itertools import chain, product
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Encoding, Tokenizer
 
-from barcast.llm.batches import balanced_spans
+from barcast.llm.batches import as_binaries, as_lists, balanced_spans, offsets_of
 
 _CALL_BYTES = 32 * 2**10
+
+# Unicode's white space, as a class for Spark's patterns and spelled out.
 _SPACE = r"\x20\t-\r\x85\p{Z}"
-# A word takes the white space before it and ends at the next, or where a-z meets a punctuation mark.
-_WORD = rf"[{_SPACE}]*+(?:\p{{L}}++(?:(?= )|(?<=[a-z])(?=[.,;:!?]))|[^{_SPACE}]++)|[{_SPACE}]++"
+_ASCII_SPACES = b"\t\n\v\f\r "
+_WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+_STOPS = ".,;:!?"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -33,21 +37,46 @@ def load_tokenizer(path: str) -> Tokenizer:
 
 
 def split_words(text: Column) -> Column:
-    """The text as words that add up to it exactly; null has none."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), 0)
+    """The text as words that add up to it exactly; null has none.
+
+    A new word starts where white space begins, and at a punctuation mark that follows a-z.
+    """
+    rest = f"(?:[^{_SPACE}{_STOPS}]++|(?<![a-z])[{_STOPS}])*+"
+    word = f"[{_SPACE}]*+[^{_SPACE}]{rest}|[{_SPACE}]++"
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(word), 0)
+
+
+def word_views(texts: pa.Array) -> pa.ListArray:
+    """The words of ``split_words`` inside a task, as mere offsets into the texts' bytes."""
+    parts = texts.fill_null("").cast(pa.binary()).to_pylist()
+    data, offsets = b"".join(parts), offsets_of([len(part) for part in parts])
+
+    def among(wanted: bytes | range) -> np.ndarray:
+        return np.frombuffer(data.translate(bytes(byte in wanted for byte in range(256))), bool)
+
+    is_space = among(_ASCII_SPACES).copy()
+    for wide in re.finditer("|".join(map(chr, _WIDE_SPACES)).encode(), data):
+        is_space[wide.start() : wide.end()] = True
+    starts = np.zeros(len(data) + 1, bool)
+    starts[1:-1] = is_space[1:] & ~is_space[:-1]
+    starts[1:-1] |= among(_STOPS.encode())[1:] & among(range(ord("a"), ord("z") + 1))[:-1]
+    starts[offsets] = True
+    borders = np.flatnonzero(starts)
+    return as_lists(np.searchsorted(borders, offsets), as_binaries(borders, data).view(pa.string()))
 
 
 def encodes_word_by_word(tokenizer: Tokenizer) -> bool:
     """Whether ``split_words`` leaves the tokens as they are, tried on every kind of border."""
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    kinds = ("word", "É", "12", ".", ")", "'s", " ", "\n", " ")
+    kinds = ("word", "É", "12", ".", ")", "'s", " ", "\n", "\xa0")
     probes = ["".join(parts) for parts in product(kinds, repeat=3)]
     probes += [f"a{kind}{token}{kind}a" for token in added for kind in kinds]
 
     def ids(text: str) -> list[int]:
         return tokenizer.encode(text, add_special_tokens=False).ids
 
-    return all(ids(text) == [*chain(*map(ids, regex.findall(_WORD, text)))] for text in probes)
+    split = word_views(pa.array(probes)).to_pylist()
+    return all(ids(text) == [*chain(*map(ids, words))] for text, words in zip(probes, split))
 
 
 def encodings(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[Encoding]:
