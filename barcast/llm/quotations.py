@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions.columns import exprs, let
-from barcast.llm.frames import with_group_facts
+from barcast.llm.frames import broadcast_if_small, stored, with_group_facts
 from barcast.operators.skew import never_broadcast, with_previous_in_blocks
 from barcast.session import checkpoint
 from barcast.settings import require_positive
@@ -72,10 +72,18 @@ def _own_text(lines: Column) -> Column:
     return F.btrim(F.array_join(own.raw, "\n"), F.lit("\r\n"))
 
 
-def _quoted_messages(keyed: DataFrame) -> DataFrame:
-    """Per ``message`` that quotes earlier ones: the one ``quoted`` least deeply and most at length."""
-    found = keyed.select("message", F.inline(let(_lines(F.col("text")), _passages)))
-    passages = checkpoint(found.selectExpr("message", "level", "chars", "struct(message.conv_id, hash) AS passage"))
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Each row's key ``message``, its ``role``, its own ``text`` and its hashed ``passages``."""
+    message = F.struct("conv_id", "turn", F.xxhash64("role", "text").alias("content"))
+    split = messages.select(message.alias("message"), "role", _lines(F.col("text")).alias("lines"))
+    text, passages = _own_text(split.lines), _passages(split.lines)
+    return split.select("message", "role", text.alias("text"), passages.alias("passages"))
+
+
+def _quoted_messages(parsed: DataFrame) -> DataFrame:
+    """Per ``message`` that quotes earlier ones: the one ``quoted`` least deeply and most fully."""
+    found = parsed.selectExpr("message", "inline(passages)")
+    passages = found.withColumn("passage", F.xxhash64("message.conv_id", "hash")).drop("hash")
     traced = with_group_facts(
         passages,
         "passage",
@@ -84,7 +92,7 @@ def _quoted_messages(keyed: DataFrame) -> DataFrame:
         original="min(message) FILTER (WHERE level = 0)",
         deepest="max(level)",
     )
-    quotes = traced.where("level > 0 AND original < message")
+    quotes = traced.where("level > 0 AND original < message AND original.conv_id <=> message.conv_id")
     weighed = quotes.groupBy("message", "original", "level").agg(F.sum("chars").alias("chars"))
     return weighed.groupBy("message").agg(
         *exprs(
@@ -94,11 +102,11 @@ def _quoted_messages(keyed: DataFrame) -> DataFrame:
     )
 
 
-def _replies(keyed: DataFrame) -> DataFrame:
+def _replies(parsed: DataFrame) -> DataFrame:
     """Each ``message`` with its ``parent``: the one it quotes, or else the one before it."""
-    ids = keyed.selectExpr("message", "struct(message.conv_id) AS thread")
+    ids = parsed.selectExpr("message", "struct(message.conv_id) AS thread")
     chained = with_previous_in_blocks(ids, ["thread"], ["message"], ["message"])
-    return chained.join(_quoted_messages(keyed), "message", "left").selectExpr(
+    return chained.join(_quoted_messages(parsed), "message", "left").selectExpr(
         "message",
         "coalesce(quoted, previous.message) AS parent",
         "coalesce(quoted_turns, array()) AS quoted_turns",
@@ -109,18 +117,18 @@ def _branch_places(replies: DataFrame) -> DataFrame:
     """Each ``message`` with the ``head`` of its branch and its ``position`` there, from 0.
 
     A message's first answer continues its branch. Pointer doubling finds the heads in logarithmically
-    many joins, in which no key occurs more than twice, however long a conversation is.
+    many joins, in which no key occurs twice on a side, however long a conversation is.
     """
     heirs = replies.where("parent IS NOT NULL").groupBy("parent").agg(F.min("message").alias("message"))
     steps = replies.select("message").join(heirs, "message", "left")
     steps = steps.selectExpr("message", "coalesce(parent, message) AS head", "bigint(parent IS NOT NULL) AS position")
     inner = heirs.selectExpr("message AS head", "true AS goes_on")
     places = checkpoint(steps.join(inner, "head", "left").fillna({"goes_on": False}))
-    while not places.where("goes_on").isEmpty():
-        ahead = places.selectExpr("message AS via", "head", "position AS further", "goes_on")
-        behind = places.selectExpr("message", "if(goes_on, head, message) AS via", "if(goes_on, position, 0) AS so_far")
-        jumped = behind.join(ahead, "via")
-        places = checkpoint(jumped.selectExpr("message", "head", "so_far + further AS position", "goes_on"))
+    while not (moving := places.where("goes_on")).isEmpty():
+        behind = moving.selectExpr("message", "head AS via", "position AS so_far")
+        jumped = places.withColumnRenamed("message", "via").join(broadcast_if_small(behind, "128"), "via")
+        moved = jumped.selectExpr("message", "head", "so_far + position AS position", "goes_on")
+        places = stored(places.where("NOT goes_on").unionByName(moved), "branch-places")
     return places
 
 
@@ -135,11 +143,10 @@ def link_messages(messages: DataFrame) -> DataFrame:
     Repeated rows are one message. Different messages with one turn are ordered by their hash, and a
     null turn comes first. Rows without ``conv_id`` form one thread. A null text is empty.
     """
-    message = F.struct("conv_id", "turn", F.xxhash64("role", "text").alias("content"))
-    keyed = messages.select(message.alias("message"), "role", "text")
-    replies = checkpoint(_replies(keyed))
-    own = keyed.withColumn("text", _own_text(_lines(F.col("text")))).dropDuplicates(["message"])
-    placed = never_broadcast(own).join(replies.join(_branch_places(replies), "message"), "message")
+    parsed = stored(_parsed(messages), "parsed-messages")
+    replies = checkpoint(_replies(parsed))
+    own = never_broadcast(parsed.drop("passages").dropDuplicates(["message"]))
+    placed = own.join(replies.join(_branch_places(replies), "message"), "message")
     return placed.selectExpr(
         *("message.conv_id", "head AS branch", "position", "message.turn", "role", "text"),
         *("parent.turn AS reply_to", "quoted_turns"),
