@@ -1,6 +1,7 @@
 """Prepare text for training language models: extract, filter, deduplicate, tokenize and shard.
 
 Each operator takes and returns DataFrames and reads only the columns that it names, so other
-columns never clash with its own. ``jobs`` applies the operators to tables in a folder. Nothing else
-in barcast depends on this package.
+columns never clash with its own and may hold anything. A table without rows gives a result without
+rows, in the usual columns. ``jobs`` applies the operators to tables in a folder. Nothing else in
+barcast depends on this package.
 """

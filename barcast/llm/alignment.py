@@ -72,7 +72,7 @@ def _longest_rise(matches: list[Match]) -> list[Match]:
 
 
 def patience_diff(ours: Sequence[int], theirs: Sequence[int]) -> list[Match]:
-    """Match equal ends, then the lines unique to both sides, then likewise the gaps between them."""
+    """Match equal ends, then the lines unique to both sides, then likewise the gaps between."""
     matches, gaps = [], [(range(len(ours)), range(len(theirs)))]
     while gaps:
         ends, here, there = _equal_ends(ours, theirs, *gaps.pop())

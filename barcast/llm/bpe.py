@@ -17,7 +17,13 @@ from tokenizers import Tokenizer, decoders
 
 from barcast.llm.batches import as_binaries, as_lists, list_offsets, map_columns, offsets_of
 from barcast.llm.frames import row_key, stored
-from barcast.llm.tokenizer_files import encodes_word_by_word, encodings, load_tokenizer, split_words, word_views
+from barcast.llm.tokenizer_files import (
+    encodes_word_by_word,
+    encodings,
+    load_tokenizer,
+    split_words,
+    word_views,
+)
 from barcast.operators.skew import BROADCAST_BYTES, never_broadcast
 
 _LONGEST_BROADCAST_WORD = 256
@@ -39,13 +45,14 @@ def word_table(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 
 def _is_frequent(table: DataFrame, max_bytes: int) -> Column:
-    """Whether a word is among the most frequent repeated ones, as far as ``max_bytes`` hold them."""
+    """Whether a word is among the most frequent repeated ones, up to ``max_bytes`` of them."""
     is_eligible = f"count > 1 AND octet_length(word) <= {_LONGEST_BROADCAST_WORD}"
     tier = F.expr(f"if({is_eligible}, floor(4 * log2(count)), 0)")
     sizes = table.groupBy(tier).agg(F.expr("sum(octet_length(word) + 4 * size(ids) + 8)"))
     tiers = sorted(sizes.collect(), reverse=True)
     totals = np.cumsum([size for _, size in tiers])
-    return tier.isin([rank for (rank, _), total in zip(tiers, totals) if rank and total <= max_bytes])
+    fitting = [rank for (rank, _), total in zip(tiers, totals) if rank and total <= max_bytes]
+    return tier.isin(fitting)
 
 
 def _pack(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -104,7 +111,7 @@ def _encode_into(
     finish: Callable[[pa.ListArray], list[pa.Array]],
     columns: str,
 ) -> DataFrame:
-    """``doc_id`` and the ``columns`` that ``finish`` makes of the ids, in the task that has them."""
+    """``doc_id`` and the ``columns`` that ``finish`` makes of the ids, in the same task."""
     if not encodes_word_by_word(tokenizer):
         raise ValueError("this tokenizer makes tokens that reach across words")
     table = stored(word_table(docs, tokenizer), "word-table")
@@ -113,8 +120,9 @@ def _encode_into(
     context = docs.sparkSession.sparkContext
     words, ids = (context.broadcast(frequent[name].combine_chunks()) for name in ("word", "ids"))
 
+    key = row_key("doc_id", "text").alias("doc")
     laid_out = map_columns(
-        docs.select(row_key("doc_id", "text").alias("doc"), F.make_valid_utf8("text").alias("text")),
+        docs.select(key, F.make_valid_utf8("text").alias("text")),
         ["text"],
         lambda batch: _lay_out(batch, words.value),
         "layout binary, rare array<string>",

@@ -74,8 +74,10 @@ def _bit_filter(tokens: DataFrame) -> np.ndarray:
     return cells
 
 
-def _scan(texts: DataFrame, tokens: DataFrame, widths: Sequence[int], with_words: bool) -> DataFrame:
-    """Per text: ``n_words``, the shingles ``found`` that may be ``tokens``, and if any, its ``words``."""
+def _scan(
+    texts: DataFrame, tokens: DataFrame, widths: Sequence[int], with_words: bool
+) -> DataFrame:
+    """Per text: ``n_words``, shingles ``found`` that may be ``tokens`` and, if any, ``words``."""
     bits = texts.sparkSession.sparkContext.broadcast(_bit_filter(tokens.select("token").distinct()))
 
     def scan(batch: pa.Array) -> list[pa.Array | np.ndarray]:
@@ -163,12 +165,12 @@ def find_contamination(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, ``n_hit``, the ``item_ids`` met and ``contaminated``.
 
-    Words are runs of anything but ASCII punctuation, white space and controls, with A-Z lower-cased.
-    A word is hit if it lies in an occurrence of any window of ``benchmark`` (``item_id``, ``text``).
-    An item shorter than a window is one window, and one without words has none.
+    Words are runs of anything but ASCII punctuation, white space and controls, with A-Z in lower
+    case. A word is hit if it lies in an occurrence of any window of ``benchmark`` (``item_id``,
+    ``text``). An item shorter than a window is one window, and one without words has none.
 
     A null text has no words and is clean, as all texts are under an empty benchmark. Repeated rows
-    and null ids each get their row. An item is listed once; one without an id hits but is not listed.
+    and null ids each get their row. An item is listed once; one without an id hits unlisted.
     """
     judged = _judged(docs, benchmark, overlap)
     return judged.selectExpr("doc.id AS doc_id", "* EXCEPT (doc)")

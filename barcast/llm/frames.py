@@ -71,7 +71,7 @@ def _once_per_salt(groups: DataFrame) -> DataFrame:
 def with_group_facts(
     rows: DataFrame, key: str, spread_by: str, having: str = "true", **facts: str
 ) -> DataFrame:
-    """Add the SQL aggregates ``facts`` of each row's group, and keep the groups ``having`` holds for.
+    """Add the SQL aggregates ``facts`` of each row's group, and keep the groups ``having`` fits.
 
     This is a window over ``key`` in which no task sees a whole group: the aggregates are combined
     before they are shuffled, and return to the rows through a join salted by ``spread_by``.

@@ -7,7 +7,9 @@ from typing import NamedTuple
 
 # Element names of the HTML standard, by the part they play in a page's text.
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
-_UNSEEN = set("button canvas iframe noscript script select style svg template textarea title".split())
+_UNSEEN = set(
+    "button canvas iframe noscript script select style svg template textarea title".split()
+)
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | set("blockquote caption dd dt figcaption li p pre td th".split())
 _FURNITURE = set("aside dialog footer form header menu nav".split())
@@ -29,7 +31,7 @@ _LAYOUT_PREFIXES = ("has-", "no-", "with-", "category-", "tag-")
 
 
 class Line(NamedTuple):
-    """``label`` is ``prose`` in a declared article, ``furniture`` around it, and else ``unknown``."""
+    """``label`` is ``prose`` in a declared article, ``furniture`` around it, or ``unknown``."""
 
     text: str
     block: str

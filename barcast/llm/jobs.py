@@ -1,6 +1,7 @@
 """The text operators applied, with their production parameters, to whole tables in a folder.
 
-``data_dir`` holds ``documents``, ``benchmark``, ``pages`` and ``conversations`` as ``<name>.parquet``.
+``data_dir`` holds ``documents``, ``benchmark``, ``pages`` and ``conversations``, each as
+``<name>.parquet``.
 """
 
 from collections.abc import Sequence
@@ -34,7 +35,9 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str, *, ledger_dir: str | None = None) -> DataFrame:
+def quality_verdicts(
+    spark: SparkSession, data_dir: str, *, ledger_dir: str | None = None
+) -> DataFrame:
     """Each document's measurements and failure bits, and the verdicts of two policies.
 
     ``base_failed`` is the first policy's rejection and ``kept`` the current policy's acceptance.
@@ -110,7 +113,8 @@ def shard_manifest(spark: SparkSession, data_dir: str, *, shards: int = 16) -> D
 
 def round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each text: the token count, digests of both results, and the ``tokens``."""
-    return bpe.encode_and_decode(docs, tokenizer_path(ENCODING_TOKENIZER, tokenizer_dir)).selectExpr(
+    path = tokenizer_path(ENCODING_TOKENIZER, tokenizer_dir)
+    return bpe.encode_and_decode(docs, path).selectExpr(
         "doc_id",
         "length(tokens) DIV 4 AS n_tokens",
         "sha2(tokens, 256) AS ids_sha256",
@@ -119,13 +123,15 @@ def round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     )
 
 
-def bpe_digests(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_digests(
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's token count, and the SHA-256 of its ids and of the text decoded from them."""
     return round_trip(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir).drop("tokens")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's overlap with the benchmark; the items met are given as a count and a digest."""
+    """Each document's overlap with the benchmark; the items met come as a count and a digest."""
     docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     listed = "array_join(sort_array(cast(item_ids AS array<string>)), ',')"
     return find_contamination(docs, items).selectExpr(

@@ -100,7 +100,7 @@ def _intersections(sets: pa.ListArray, sizes: np.ndarray) -> np.ndarray:
 
 
 def spanning_links(tile: pa.Table, percent: int) -> pa.Table:
-    """Link each ``doc_id`` to the least that it reaches in the tile by exact Jaccard of ``shingles``."""
+    """Link each ``doc_id`` to the least it reaches in the tile, by Jaccard of ``shingles``."""
     tile = tile.sort_by("doc_id")
     sets = tile["shingles"].combine_chunks()
     sizes = np.diff(list_offsets(sets))

@@ -46,7 +46,7 @@ def _hub_tiles(members: DataFrame) -> DataFrame:
 def _loners(sets: DataFrame, percent: int) -> DataFrame:
     """The documents with too many shingles of their own to be linked with any other of ``sets``.
 
-    Texts that merely share a popular passage fill large buckets; this rules them out in linear time.
+    Texts that just share a popular passage fill large buckets; this rules them out in linear time.
     """
     held = sets.selectExpr("doc_id", "size(shingles) AS size", "explode(shingles) AS shingle")
     holders = held.groupBy("shingle").agg(
@@ -81,7 +81,9 @@ def _remaining_tiles(crowded: DataFrame, roots: DataFrame, block_weight: int) ->
         f"if(root = core, outside + pmod({draw}, inside), pmod({draw}, outside)) AS own",
         "explode(sequence(0, outside + if(root = core, 0, inside) - 1)) AS other",
     )
-    return dealt.selectExpr("doc_id", "array(core, least(own, other), greatest(own, other)) AS tile")
+    return dealt.selectExpr(
+        "doc_id", "array(core, least(own, other), greatest(own, other)) AS tile"
+    )
 
 
 def _among(rows: DataFrame, members: DataFrame) -> DataFrame:
@@ -126,7 +128,9 @@ def find_near_duplicates(
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
     signer = docs.sparkSession.sparkContext.broadcast(CirculantMinHash(similarity))
     columns = "n_shingles long, digest binary, buckets array<long>"
-    sketches = checkpoint(map_columns(texts, ["text"], lambda text: signer.value.sketch(text), columns))
+    sketches = checkpoint(
+        map_columns(texts, ["text"], lambda text: signer.value.sketch(text), columns)
+    )
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     equal = with_group_facts(
         linkable.select("doc_id", "digest"),

@@ -28,7 +28,7 @@ def _parse(pages: pa.Array) -> list[pa.Array]:
 
 
 def _neighbours(parsed: DataFrame) -> DataFrame:
-    """Each ``page`` beside the ``other`` pages just before and after it in its host's path order."""
+    """Each ``page`` beside the ``other`` pages before and after it in its host's path order."""
     located = parsed.select(
         "page",
         F.lower(F.regexp_extract("url", "://([^/?#]*)", 1)).alias("host"),
@@ -60,7 +60,9 @@ def _shared_lines(parsed: DataFrame, copy_share: float) -> DataFrame:
     outlines = never_broadcast(checkpoint(outlines.dropDuplicates(["page"])))
     others = outlines.selectExpr("page AS other", "ours AS theirs")
     pairs = _neighbours(parsed).join(others, "other").join(outlines, "page")
-    aligned = map_columns(pairs, ["paths", "ours", "theirs"], _align, "nearness int, shared array<int>")
+    aligned = map_columns(
+        pairs, ["paths", "ours", "theirs"], _align, "nearness int, shared array<int>"
+    )
     shared_size = "aggregate(shared, 0L, (total, place) -> total + sizes[place])"
     whole_size = "aggregate(sizes, 0L, (total, size) -> total + size)"
     nearest = F.expr("max(struct(nearness, other, shared)) AS nearest")
@@ -70,7 +72,7 @@ def _shared_lines(parsed: DataFrame, copy_share: float) -> DataFrame:
 
 
 def extract_main_text(pages: DataFrame, copy_share: float = COPY_SHARE) -> DataFrame:
-    """Per row: ``page_id``, ``url``, the main ``text`` of ``html``, a line per block, and its origin.
+    """Per row: ``page_id``, ``url``, the main ``text`` of ``html``, a line per block.
 
     ``neighbour_id`` is the page it was compared with, ``n_shared_lines`` went for being shared, and
     ``n_furniture_lines`` for their markup. A neighbour that holds ``copy_share`` of the page's text
@@ -84,7 +86,8 @@ def extract_main_text(pages: DataFrame, copy_share: float = COPY_SHARE) -> DataF
     keyed = pages.select(row_key("page_id", "url", "html").alias("page"), "url", "html")
     columns = "lines array<struct<text: string, block: string, label: string>>"
     parsed = stored(map_columns(keyed, ["html"], _parse, columns), "page-lines")
-    shared = broadcast_if_small(checkpoint(_shared_lines(parsed, copy_share)), "96 + 4 * size(shared)")
+    found = checkpoint(_shared_lines(parsed, copy_share))
+    shared = broadcast_if_small(found, "96 + 4 * size(shared)")
     differenced = parsed.join(shared, "page", "left").selectExpr(
         "*",
         "filter(coalesce(shared, array()), place -> lines[place].label != 'prose') AS deleted",

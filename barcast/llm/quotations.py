@@ -1,9 +1,9 @@
 """Chats from threads whose messages quote each other, in DataFrame functions only.
 
-Lines that start with ``>`` are quotations, one level per mark. Their normalised lines and paragraphs
-are hashed and joined to the message that first wrote them, which tells what each message answers.
-The quotations are then dropped, and each thread's reply tree is cut into linear conversations in
-which every message answers the one before it.
+Lines that start with ``>`` are quotations, one level per mark. Their normalised lines and
+paragraphs are hashed and joined to the message that first wrote them, which tells what each message
+answers. The quotations are then dropped, and each thread's reply tree is cut into linear
+conversations in which every message answers the one before it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -36,7 +36,8 @@ def _lines(text: Column) -> Column:
         def stays(line: Column, place: Column) -> Column:
             after = F.get(lines, place + 1)
             quoted = F.when(after.normal == "", F.get(lines, place + 2)).otherwise(after)
-            return ~((F.coalesce(quoted.level, F.lit(0)) > line.level) & line.normal.rlike(_ATTRIBUTION))
+            opens_quotation = F.coalesce(quoted.level, F.lit(0)) > line.level
+            return ~(opens_quotation & line.normal.rlike(_ATTRIBUTION))
 
         return F.filter(lines, stays)
 
@@ -44,10 +45,12 @@ def _lines(text: Column) -> Column:
 
 
 def _passages(lines: Column) -> Column:
-    """The distinct lines and paragraphs with their levels; paragraphs survive a re-wrapping."""
+    """Level, hash and length of every line and paragraph; paragraphs survive a re-wrapping."""
 
     def passage(level: Column, normal: Column) -> Column:
-        return F.struct(level.alias("level"), F.xxhash64(normal).alias("hash"), F.length(normal).alias("chars"))
+        return F.struct(
+            level.alias("level"), F.xxhash64(normal).alias("hash"), F.length(normal).alias("chars")
+        )
 
     def start_or_null(line: Column, place: Column) -> Column:
         before = F.get(lines, place - 1)
@@ -92,7 +95,9 @@ def _quoted_messages(parsed: DataFrame) -> DataFrame:
         original="min(message) FILTER (WHERE level = 0)",
         deepest="max(level)",
     )
-    quotes = traced.where("level > 0 AND original < message AND original.conv_id <=> message.conv_id")
+    quotes = traced.where(
+        "level > 0 AND original < message AND original.conv_id <=> message.conv_id"
+    )
     weighed = quotes.groupBy("message", "original", "level").agg(F.sum("chars").alias("chars"))
     return weighed.groupBy("message").agg(
         *exprs(
@@ -116,17 +121,21 @@ def _replies(parsed: DataFrame) -> DataFrame:
 def _branch_places(replies: DataFrame) -> DataFrame:
     """Each ``message`` with the ``head`` of its branch and its ``position`` there, from 0.
 
-    A message's first answer continues its branch. Pointer doubling finds the heads in logarithmically
-    many joins, in which no key occurs twice on a side, however long a conversation is.
+    A message's first answer continues its branch. Pointer doubling finds the heads in
+    logarithmically many joins without a repeated key, however long a conversation is.
     """
-    heirs = replies.where("parent IS NOT NULL").groupBy("parent").agg(F.min("message").alias("message"))
+    answers = replies.where("parent IS NOT NULL")
+    heirs = answers.groupBy("parent").agg(F.min("message").alias("message"))
     steps = replies.select("message").join(heirs, "message", "left")
-    steps = steps.selectExpr("message", "coalesce(parent, message) AS head", "bigint(parent IS NOT NULL) AS position")
+    steps = steps.selectExpr(
+        "message", "coalesce(parent, message) AS head", "bigint(parent IS NOT NULL) AS position"
+    )
     inner = heirs.selectExpr("message AS head", "true AS goes_on")
     places = checkpoint(steps.join(inner, "head", "left").fillna({"goes_on": False}))
     while not (moving := places.where("goes_on")).isEmpty():
         behind = moving.selectExpr("message", "head AS via", "position AS so_far")
-        jumped = places.withColumnRenamed("message", "via").join(broadcast_if_small(behind, "128"), "via")
+        ahead = places.withColumnRenamed("message", "via")
+        jumped = ahead.join(broadcast_if_small(behind, "128"), "via")
         moved = jumped.selectExpr("message", "head", "so_far + position AS position", "goes_on")
         places = stored(places.where("NOT goes_on").unionByName(moved), "branch-places")
     return places

@@ -11,7 +11,7 @@ from functools import partial
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.functions.columns import exprs, let
@@ -83,7 +83,8 @@ def _common_blocks(ours: list[int], theirs: list[int]) -> Iterator[list[int]]:
     for place, line in enumerate(ours):
         if place not in partner_of and line in first_place:
             onward = partner_of.get(place - 1, len(theirs)) + 1
-            partner_of[place] = onward if theirs[onward : onward + 1] == [line] else first_place[line]
+            continues_block = theirs[onward : onward + 1] == [line]
+            partner_of[place] = onward if continues_block else first_place[line]
     steps = enumerate(sorted(partner_of.items()))
     for _, block in groupby(steps, lambda step: (step[1][0] - step[0], step[1][1] - step[0])):
         yield [place for _, (place, _) in block]
@@ -139,7 +140,8 @@ def find_shared_blocks(docs: DataFrame, min_chars: int = MIN_BLOCK_CHARS) -> Dat
     aligned = map_columns(sides, ["hash", "chars", "number", "theirs"], align, "deleted array<int>")
     lines = aligned.selectExpr("doc", "source", "explode(deleted) AS line")
     return lines.groupBy("doc").agg(
-        *exprs("sort_array(collect_set(line)) AS deleted", "sort_array(collect_set(source)) AS sources")
+        F.sort_array(F.collect_set("line")).alias("deleted"),
+        F.sort_array(F.collect_set("source")).alias("sources"),
     )
 
 
@@ -152,7 +154,7 @@ def _with_outcome(docs: DataFrame, name: str, min_chars: int) -> DataFrame:
         edits.select(F.struct("*").alias(name)), row_key("doc_id", "text") == edit.doc, "left"
     )
 
-    def remaining(lines):
+    def remaining(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), edit.deleted)
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
@@ -183,7 +185,7 @@ def deduplicate_lines(docs: DataFrame, min_chars: int = MIN_BLOCK_CHARS) -> Data
 
 
 def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_BLOCK_CHARS) -> DataFrame:
-    """``docs`` with ``text`` as ``deduplicate_lines`` leaves it, and ``n_chars``, if there, to match.
+    """``docs`` with ``text`` as ``deduplicate_lines`` leaves it, and any ``n_chars`` to match.
 
     A document that loses its last word goes.
     """
@@ -191,6 +193,5 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_BLOCK_CHARS) -> Data
     text = F.col(name).text
     changes = {"text": text, "n_chars": F.length(text)}
     edited = _with_outcome(docs, name, min_chars).where(F.coalesce(text.rlike(WORD), F.lit(True)))
-    return edited.withColumns(
-        {column: F.coalesce(new, column) for column, new in changes.items() if column in docs.columns}
-    ).drop(name)
+    present = changes.keys() & docs.columns
+    return edited.withColumns({one: F.coalesce(changes[one], one) for one in present}).drop(name)

@@ -44,7 +44,7 @@ class Words:
         return np.diff(self.offsets)
 
     def shingles(self, width: int) -> list[np.ndarray]:
-        """Per text, its runs of ``width`` words in order. Fewer words, but not none, are one run."""
+        """Per text, its runs of ``width`` words in order. Fewer, but not none, are one run."""
         runs = hash_runs(self.hashes, width)
         return [
             runs[start : end - width + 1]

@@ -29,7 +29,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 def load_tokenizer(path: str) -> Tokenizer:
-    """A file of the tokenizers library, without truncation or padding. Executors need not have it."""
+    """A file of the tokenizers library, without truncation or padding; read locally once."""
     tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
     tokenizer.no_truncation()
     tokenizer.no_padding()

@@ -60,7 +60,7 @@ def judge_urls(
     A rule (see ``RULE_SCHEMA``) fits its host and all subdomains where the URL's path starts with
     the rule's. The longest rule wins; at equal length the longer host, then ``block``. Without a
     fitting rule, ``rule`` is null and the verdict is ``default``. A rule without a path fits every
-    path; one without a host or a known verdict, or whose path lacks the leading slash, fits nothing.
+    path; one without a host or a known verdict, or whose path lacks its first slash, fits nothing.
 
     The host is what follows the first ``://``, port included, with A-Z lower-cased. A null URL or
     one without ``://`` has an empty host and path. Repeated rows and null ids each get their row.

@@ -9,7 +9,9 @@ import pyarrow.parquet as pq
 def prose(seed, n_words, per_line=12):
     """Random words that no other seed shares a passage with."""
     rng = random.Random(seed)
-    words = ["".join(rng.choices("abcdefghijklmnoprstué", k=rng.randint(3, 8))) for _ in range(n_words)]
+    words = [
+        "".join(rng.choices("abcdefghijklmnoprstué", k=rng.randint(3, 8))) for _ in range(n_words)
+    ]
     return "\n".join(" ".join(words[i : i + per_line]) for i in range(0, n_words, per_line))
 
 
@@ -52,7 +54,7 @@ def documents(spark, rows):
 
 
 def with_odd_rows(texts):
-    """Numbered texts, then a repeated row, a repeated id with another text, and rows without an id."""
+    """Numbered texts, then a repeated row, an id with two texts, and rows without an id."""
     rows, twice = list(enumerate(texts)), (9001, prose("twice", 40))
     same_id = [(9002, prose("first", 40)), (9002, prose("second", 40))]
     return [*rows, twice, twice, *same_id, (None, prose("nameless", 40)), (None, None)]

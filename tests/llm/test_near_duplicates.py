@@ -50,11 +50,18 @@ def brute_force(rows):
 
 def tangled_texts():
     """A cloud around the threshold, a long chain, exact copies, and both sides of exactly 0.75."""
-    base, chain, border = prose("cloud", 200), prose("chain", 400).split(), prose("border", 204).split()
+    base, chain, border = prose("cloud", 200), prose("chain", 400).split(), prose(
+        "border", 204
+    ).split()
     texts = [edited(base, seed, 1 + seed % 8) for seed in range(90)]
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 10)]
     texts += [prose("copy", 50)] * 30 + [prose("copy", 50).replace("a", "A").replace(" ", "\t ")]
-    texts += [" ".join(border[:104]), " ".join(border[:79]), " ".join(border[100:]), " ".join(border[126:])]
+    texts += [
+        " ".join(border[:104]),
+        " ".join(border[:79]),
+        " ".join(border[100:]),
+        " ".join(border[126:]),
+    ]
     random.Random(1).shuffle(texts)
     return texts + ODD_TEXTS + ODD_TEXTS
 
@@ -88,7 +95,9 @@ def test_large_groups_and_popular_passages_need_no_second_comparison(spark, monk
 
 def test_one_row_of_each_class_stays(spark):
     text, other = prose("a", 100), prose("b", 100)
-    rows = [(1, text), (1, text), (2, edited(text, 0, 1)), (3, other), (4, ""), (5, ""), (None, text)]
+    rows = [
+        (1, text), (1, text), (2, edited(text, 0, 1)), (3, other), (4, ""), (5, ""), (None, text)
+    ]
     kept = drop_near_duplicates(documents(spark, rows + rows[:1] * 3000))
     assert_rows(kept, [(1, text), (3, other), (4, ""), (5, ""), (None, text)])
 
@@ -96,7 +105,9 @@ def test_one_row_of_each_class_stays(spark):
 def test_signatures_are_shifts_of_one_permutation_and_estimate_jaccard():
     signer = CirculantMinHash(Similarity())
     hashes = np.random.default_rng(0).integers(-(2**63), 2**63, (50, 2000))
-    left, right = signer.signatures(list(hashes[:, :1500])), signer.signatures(list(hashes[:, 500:]))
+    left, right = signer.signatures(list(hashes[:, :1500])), signer.signatures(
+        list(hashes[:, 500:])
+    )
     assert (left == right).mean() == pytest.approx(0.5, abs=0.02)
     size = len(signer.scatter)
     for shift in (0, 1, 191):

@@ -36,7 +36,10 @@ def test_worked_example(spark):
         (9, "Wrong thread.", None, [], 9, 0),
     ]
     linked = link_messages(messages)
-    assert_rows(linked.select("turn", "text", "reply_to", "quoted_turns", "branch.turn", "position"), expected)
+    assert_rows(
+        linked.select("turn", "text", "reply_to", "quoted_turns", "branch.turn", "position"),
+        expected,
+    )
     second_part = build_chats(messages, 2).where("part = 1").select("first_turn", "chat")
     assert_rows(second_part, [(0, "<|user|>\nIs it fast?\n<|assistant|>\nYes, if 3 > 2.")])
 
@@ -46,7 +49,9 @@ def test_random_reply_trees_are_recovered_from_their_nested_quotations(spark):
     for conv_id in range(8):
         sent, places, answered = [], [], set()
         for turn in range(30):
-            own, parent = prose(f"{conv_id}/{turn}", 20), rng.randrange(max(turn - 3, 0), turn) if turn else None
+            own, parent = prose(f"{conv_id}/{turn}", 20), rng.randrange(
+                max(turn - 3, 0), turn
+            ) if turn else None
             sent.append(f"{quoted(sent[parent])}\n\n{own}" if turn else own)
             goes_on = turn and parent not in answered
             places.append((places[parent][0], places[parent][1] + 1) if goes_on else (turn, 0))
@@ -54,7 +59,9 @@ def test_random_reply_trees_are_recovered_from_their_nested_quotations(spark):
             rows.append((conv_id, turn, "user", sent[-1]))
             expected.append((conv_id, turn, own, parent, *places[-1]))
     linked = link_messages(frame(spark, COLUMNS, rows))
-    assert_rows(linked.select("conv_id", "turn", "text", "reply_to", "branch.turn", "position"), expected)
+    assert_rows(
+        linked.select("conv_id", "turn", "text", "reply_to", "branch.turn", "position"), expected
+    )
 
 
 def test_a_very_long_conversation_goes_on_in_parts(spark):
@@ -67,8 +74,15 @@ def test_a_very_long_conversation_goes_on_in_parts(spark):
 def test_odd_rows(spark):
     long = prose("long", 40_000)
     rows = [(1, 0, "user", long), (1, 0, "user", long), (1, None, None, None), (1, 1, "user", "")]
-    rows += [(1, 2, "user", f"{quoted(long)}\n{'>' * 9000}\nagreed"), (None, 5, "a", "x"), (None, 5, "b", "x")]
-    chats = {(row.conv_id, row.first_turn): row for row in build_chats(frame(spark, COLUMNS, rows)).collect()}
+    rows += [
+        (1, 2, "user", f"{quoted(long)}\n{'>' * 9000}\nagreed"),
+        (None, 5, "a", "x"),
+        (None, 5, "b", "x"),
+    ]
+    chats = {
+        (row.conv_id, row.first_turn): row
+        for row in build_chats(frame(spark, COLUMNS, rows)).collect()
+    }
     assert chats.keys() == {(1, None), (1, 2), (None, 5)}
     assert chats[1, None].chat == f"<|unknown|>\n\n<|user|>\n{long}\n<|user|>\n"
     assert [(one.text, one.reply_to) for one in chats[1, 2].messages] == [("agreed", 0)]

@@ -17,10 +17,26 @@ RULES = [
     ("example.com", "/x/", "block"),
     ("a.example.com", "/", "allow"),
 ]
-UNUSABLE_RULES = [(None, "/", "block"), ("", "", "block"), ("com", "/", None), ("co", "m/", "block")]
-HOSTS = ["net", "example.net", "A.Example.NET", "badexample.net", "example.net.org", "example.net:80"]
+UNUSABLE_RULES = [
+    (None, "/", "block"), ("", "", "block"), ("com", "/", None), ("co", "m/", "block")
+]
+HOSTS = [
+    "net", "example.net", "A.Example.NET", "badexample.net", "example.net.org", "example.net:80"
+]
 HOSTS += ["É.example.com", "a.example.com", "example.org", ".org", "x." * 2000 + "org", ""]
-PATHS = ["", "/", "/en", "/en/", "/EN/", "/en/privateer", "/de/1?a=/b", "/x/", "?/fr/", "#/", "/fr/\n" * 999]
+PATHS = [
+    "",
+    "/",
+    "/en",
+    "/en/",
+    "/EN/",
+    "/en/privateer",
+    "/de/1?a=/b",
+    "/x/",
+    "?/fr/",
+    "#/",
+    "/fr/\n" * 999,
+]
 URLS = [f"https://{host}{path}" for host, path in itertools.product(HOSTS, PATHS)]
 URLS += [None, "", "example.net/en/", "://net/", "a://b/c://example.net/"]
 
@@ -39,7 +55,9 @@ def brute_force(rows, rules, default="allow"):
 
 
 @pytest.mark.parametrize(
-    ("rules", "prefix_bytes", "broadcast_bytes"), [(RULES, 4, 2**20), (RULES, 0, -1), ([], 4, 2**20)]
+    ("rules", "prefix_bytes", "broadcast_bytes"), [
+        (RULES, 4, 2**20), (RULES, 0, -1), ([], 4, 2**20)
+    ]
 )
 def test_verdicts_match_brute_force_even_if_all_prefixes_collide(
     spark, monkeypatch, rules, prefix_bytes, broadcast_bytes
@@ -47,7 +65,9 @@ def test_verdicts_match_brute_force_even_if_all_prefixes_collide(
     monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
     rows = [*enumerate(URLS), (1, URLS[1]), (1, URLS[14]), (None, URLS[1])]
     pages = frame(spark, {"page_id": pa.int64(), "url": pa.string()}, rows)
-    listed = frame(spark, dict.fromkeys(["host", "path", "verdict"], pa.string()), rules * 2 + UNUSABLE_RULES)
+    listed = frame(
+        spark, dict.fromkeys(["host", "path", "verdict"], pa.string()), rules * 2 + UNUSABLE_RULES
+    )
     assert_rows(judge_urls(pages, listed, "block", prefix_bytes), brute_force(rows, rules, "block"))
 
 
