@@ -37,6 +37,7 @@ RULES: dict[str, Callable[[Column], Column]] = {
     "mostly_bullets": lambda m: 100 * m.n_bullet_lines > 90 * m.n_lines,
     "trailing_off": lambda m: 100 * m.n_ellipsis_lines > 30 * m.n_lines,
     "abusive": lambda m: 250 * m.n_insults > m.n_words,
+    "stuttering": lambda m: 100 * m.n_stutter_words > 30 * m.n_words,
 }
 
 
@@ -47,7 +48,7 @@ def mask_of(rules: Iterable[str]) -> int:
 
 @dataclass(frozen=True)
 class Policy:
-    """Rejects a text that fails a ``fatal`` rule or more than ``tolerated`` of the ``minor`` ones."""
+    """Rejects a text that fails a ``fatal`` rule or more than ``tolerated`` ``minor`` ones."""
 
     version: str
     fatal: tuple[str, ...]
@@ -67,7 +68,7 @@ class Policy:
 BASE = Policy("v1", ("too_few_words", "repeated_passages"))
 PROSE = Policy(
     "v2",
-    (*BASE.fatal, "symbol_heavy", "odd_word_length", "shouting", "few_letters"),
+    (*BASE.fatal, "symbol_heavy", "odd_word_length", "shouting", "few_letters", "stuttering"),
     ("repeated_lines", "mostly_bullets", "trailing_off"),
 )
 CIVIL_PROSE = Policy("v3", (*PROSE.fatal, "abusive"), PROSE.minor)
@@ -132,6 +133,7 @@ def measure(text: Column, insults: Sequence[str] = INSULTS) -> Column:
             "n_bullet_lines": lines_like(r"^\s*+[-*•]\s"),
             "n_ellipsis_lines": lines_like(r"(?:\.\.\.|…)\s*+$"),
             "n_insults": matches(insult) if insults else F.lit(0),
+            "n_stutter_words": F.size(F.filter(words, lambda one, at: one == F.get(words, at - 1))),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in named.items()))
 
@@ -160,7 +162,7 @@ def build_ledger(
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = CIVIL_PROSE) -> DataFrame:
-    """Add the verdict ``kept``, the ``policy`` that gave it and the names of the ``failed_rules``."""
+    """Add the verdict ``kept``, the ``policy`` that gave it, and the ``failed_rules``."""
     failures = F.col("failures")
     names = [F.when(failures.bitwiseAND(mask_of([rule])) != 0, rule) for rule in RULES]
     return ledger.withColumns(

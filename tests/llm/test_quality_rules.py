@@ -30,6 +30,7 @@ SPOILT = {
     "mostly_bullets": "- " + CLEAN.replace("\n", "\n- "),
     "trailing_off": CLEAN.replace("\n", "...\n"),
     "abusive": f"{CLEAN} you Stupid idiots!",
+    "stuttering": " ".join(f"{word} {word}" for word in CLEAN.split()),
 }
 
 
@@ -52,7 +53,9 @@ def spoilt(spark):
 
 def test_measurements_match_brute_force(spark, small_dir):
     overlapping = ["a " * 8, "a " * 9, "1 2 3 4 5 6 7 8 x 1 2 3 4 5 6 7 8 9 y 2 3 4 5 6 7 8 9"]
-    rows = with_odd_rows([*ODD_TEXTS, *overlapping]) + sample_rows(small_dir, "documents", "doc_id", "text")
+    rows = with_odd_rows([*ODD_TEXTS, *overlapping]) + sample_rows(
+        small_dir, "documents", "doc_id", "text"
+    )
     ledger = build_ledger(documents(spark, rows))
     assert_rows(ledger.select(ledger.columns[:6]), [(i, *measured(text)) for i, text in rows])
 
@@ -63,7 +66,9 @@ def test_each_rule_sets_its_bit_and_the_policy_weighs_them(spoilt):
     for bit, (rule, verdict) in enumerate(zip(RULES, verdicts)):
         assert verdict.failures >> bit & 1 and rule in verdict.failed_rules
         assert verdict.kept == (rule in CIVIL_PROSE.minor)
-    assert (verdicts[-2].failed_rules, verdicts[-2].kept) == (["mostly_bullets", "trailing_off"], False)
+    assert (verdicts[-2].failed_rules, verdicts[-2].kept) == (
+        ["mostly_bullets", "trailing_off"], False
+    )
     assert (verdicts[-1].failures, verdicts[-1].kept) == (0, True)
     assert_rows(drop_rejected(spoilt).select("doc_id"), [v[:1] for v in verdicts if v.kept])
 
@@ -78,7 +83,14 @@ def test_ablations_from_a_stored_ledger_equal_policies_without_the_rule(spark, s
         return sum(not f & set(policy.fatal) and len(f & set(policy.minor)) <= 1 for f in counted)
 
     expected = [
-        (p.version, rule, len(failed), kept(p), sum(rule in f for f in failed), kept(p, rule) - kept(p))
+        (
+            p.version,
+            rule,
+            len(failed),
+            kept(p),
+            sum(rule in f for f in failed),
+            kept(p, rule) - kept(p),
+        )
         for p in POLICIES
         for rule in p.fatal + p.minor
     ]
@@ -91,7 +103,9 @@ def test_verdicts_agree_with_the_labels(spark, sample_dir):
         assert row.base_failed == (row.n_words < 20 or 100 * row.n_repeat_words > 30 * row.n_words)
         assert not (row.base_failed and row.kept)
     texts = dict(sample_rows(sample_dir, "documents", "doc_id", "text"))
-    for doc_id, is_good, is_toxic in sample_rows(sample_dir, "labels", "doc_id", "quality", "toxic"):
+    for doc_id, is_good, is_toxic in sample_rows(
+        sample_dir, "labels", "doc_id", "quality", "toxic"
+    ):
         verdict = verdicts[doc_id]
         # A word list cannot know abuse in other words; the labels include some.
         if not is_good or (is_toxic and set(INSULTS) & set(texts[doc_id].split())):
