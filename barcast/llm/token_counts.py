@@ -5,8 +5,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.batches import list_offsets, map_columns, offsets_of
-from barcast.llm.tokenizer_files import encodes_word_by_word, encodings, load_tokenizer, split_words
+from barcast.llm.batches import as_lists, list_offsets, map_columns, offsets_of
+from barcast.llm.tokenizer_files import encodes_word_by_word, encodings, load_tokenizer, word_views
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, batch_bytes: int = 16 * 2**20) -> DataFrame:
@@ -21,14 +21,15 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, batch_bytes: int = 16 * 2
     """
     tokenizer = load_tokenizer(tokenizer_file)
     shipped = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    text = F.coalesce("text", F.lit(""))
-    cut = split_words(text) if encodes_word_by_word(tokenizer) else F.array(text)
+    can_cut = encodes_word_by_word(tokenizer)
 
-    def count(pieces: pa.ListArray) -> list[np.ndarray]:
+    def count(texts: pa.Array) -> list[np.ndarray]:
+        pieces = word_views(texts) if can_cut else as_lists(np.arange(len(texts) + 1), texts)
         coded = pieces.flatten().dictionary_encode()
         lengths = np.fromiter(map(len, encodings(shipped.value, coded.dictionary)), np.int32)
         return [np.diff(offsets_of(lengths[coded.indices.to_numpy()])[list_offsets(pieces)])]
 
+    text = F.coalesce("text", F.lit(""))
     n_bytes = F.octet_length(text).cast("long").alias("n_bytes")
-    rows = docs.select("doc_id", n_bytes, cut.alias("pieces"))
-    return map_columns(rows, ["pieces"], count, "n_tokens long", batch_bytes)
+    rows = docs.select("doc_id", n_bytes, F.make_valid_utf8(text).alias("text"))
+    return map_columns(rows, ["text"], count, "n_tokens long", batch_bytes)
