@@ -1,5 +1,6 @@
 """Running Arrow functions over rows in batches of about equal bytes."""
 
+import ctypes
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
@@ -49,6 +50,13 @@ def balanced_spans(columns: Sequence[pa.Array], batch_bytes: int) -> Iterator[sl
     return (slice(start, end) for start, end in pairwise(cuts.tolist()))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system; a reused worker would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
 def map_columns(
     rows: DataFrame,
     inputs: Sequence[str],
@@ -65,11 +73,12 @@ def map_columns(
     schema = StructType([*carried, *StructType.fromDDL(outputs)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for batch in batches:
             for span in balanced_spans([batch[name] for name in inputs], batch_bytes):
                 made = function(*(batch[name][span] for name in inputs))
                 kept = [batch[field.name][span] for field in carried]
                 yield pa.record_batch([*kept, *made], names=schema.names)
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return rows.mapInArrow(run, schema)

@@ -11,11 +11,19 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders
 
-from barcast.llm.batches import as_binaries, as_lists, list_offsets, map_columns, offsets_of
+from barcast.llm.batches import (
+    as_binaries,
+    as_lists,
+    list_offsets,
+    map_columns,
+    offsets_of,
+    release_memory,
+)
 from barcast.llm.frames import row_key, stored
 from barcast.llm.tokenizer_files import (
     encodes_word_by_word,
@@ -55,6 +63,13 @@ def _is_frequent(table: DataFrame, max_bytes: int) -> Column:
     return tier.isin(fitting)
 
 
+def _broadcast_by_rank(frequent: DataFrame) -> list[Broadcast]:
+    """The words and their ids as two arrays, the most frequent first."""
+    rows, context = frequent.toArrow(), frequent.sparkSession.sparkContext
+    order = pc.sort_indices(rows, [("count", "descending")])
+    return [context.broadcast(rows[name].combine_chunks().take(order)) for name in ("word", "ids")]
+
+
 def _pack(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Each run of numbers as bytes of seven bits, lowest first; the top bit marks a first byte."""
     width = max(-(-int(numbers.max(initial=0)).bit_length() // 7), 1)
@@ -116,9 +131,8 @@ def _encode_into(
         raise ValueError("this tokenizer makes tokens that reach across words")
     table = stored(word_table(docs, tokenizer), "word-table")
     is_frequent = _is_frequent(table, broadcast_bytes)
-    frequent = table.where(is_frequent).toArrow().sort_by([("count", "descending")])
-    context = docs.sparkSession.sparkContext
-    words, ids = (context.broadcast(frequent[name].combine_chunks()) for name in ("word", "ids"))
+    words, ids = _broadcast_by_rank(table.where(is_frequent))
+    release_memory()
 
     key = row_key("doc_id", "text").alias("doc")
     laid_out = map_columns(
