@@ -1,35 +1,77 @@
 """Token counts by batch encoding; only lengths leave the Python workers."""
 
+from collections.abc import Callable, Iterator, Sized
+from dataclasses import dataclass
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
+
+from barcast.llm.batches import as_lists, balanced_spans, list_offsets, map_columns, offsets_of
+from barcast.llm.tokenizer_files import (
+    CALL_BYTES,
+    between_spaces,
+    encodes_word_by_word,
+    encodings,
+    keeps_tokens,
+    load_tokenizer,
+    word_views,
+)
+
+
+def _uncut(texts: pa.Array) -> pa.ListArray:
+    return as_lists(np.arange(len(texts) + 1), texts)
+
+
+def _sentence_pieces(model: SentencePieceProcessor, texts: pa.Array) -> Iterator[list[int]]:
+    for span in balanced_spans([texts], CALL_BYTES):
+        yield from model.encode(texts[span].to_pylist(), num_threads=1)
 
-from barcast.llm.batches import as_lists, list_offsets, map_columns, offsets_of
-from barcast.llm.tokenizer_files import encodes_word_by_word, encodings, load_tokenizer, word_views
+
+@dataclass(frozen=True)
+class TokenCounter:
+    """How a tokenizer's texts may be ``cut``, and how to ``encode`` each of the parts."""
+
+    cut: Callable[[pa.Array], pa.ListArray]
+    encode: Callable[[pa.Array], Iterator[Sized]]
+
+    @classmethod
+    def from_file(cls, path: str) -> "TokenCounter":
+        """Read a SentencePiece ``.model``, or else a file of the tokenizers library."""
+        if path.endswith(".model"):
+            model = SentencePieceProcessor(model_file=path)
+            can_cut = keeps_tokens(between_spaces, model.encode)
+            return cls(between_spaces if can_cut else _uncut, partial(_sentence_pieces, model))
+        tokenizer = load_tokenizer(path)
+        can_cut = encodes_word_by_word(tokenizer)
+        return cls(word_views if can_cut else _uncut, partial(encodings, tokenizer))
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """The tokens of each text; equal parts are encoded once."""
+        parts = self.cut(texts)
+        coded = parts.flatten().dictionary_encode()
+        lengths = np.fromiter(map(len, self.encode(coded.dictionary)), np.int32)
+        return np.diff(offsets_of(lengths[coded.indices.to_numpy()])[list_offsets(parts)])
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, batch_bytes: int = 16 * 2**20) -> DataFrame:
     """Per row: ``doc_id``, the ``n_bytes`` of ``text`` in UTF-8, and its ``n_tokens``.
 
-    Counts are the tokenizers library's, without added special tokens. Texts are cut at boundaries
-    that no token crosses, so a very long one needs no more memory than many short ones, and a piece
-    that recurs in a batch of ``batch_bytes`` is encoded once. A tokenizer that has no such
-    boundaries gets whole texts. Nothing is shuffled.
+    Counts are those of SentencePiece for a ``.model`` file and of the tokenizers library for any
+    other, without added special tokens. Texts are cut at boundaries that no token crosses, so a
+    very long one needs no more memory than many short ones, and a part that recurs in a batch of
+    ``batch_bytes`` is encoded once. A tokenizer that has no such boundaries gets whole texts.
+    Nothing is shuffled.
 
     A null text counts as empty. Repeated rows and null ids each get their row.
     """
-    tokenizer = load_tokenizer(tokenizer_file)
-    shipped = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    can_cut = encodes_word_by_word(tokenizer)
-
-    def count(texts: pa.Array) -> list[np.ndarray]:
-        pieces = word_views(texts) if can_cut else as_lists(np.arange(len(texts) + 1), texts)
-        coded = pieces.flatten().dictionary_encode()
-        lengths = np.fromiter(map(len, encodings(shipped.value, coded.dictionary)), np.int32)
-        return [np.diff(offsets_of(lengths[coded.indices.to_numpy()])[list_offsets(pieces)])]
-
+    counter = docs.sparkSession.sparkContext.broadcast(TokenCounter.from_file(tokenizer_file))
     text = F.coalesce("text", F.lit(""))
     n_bytes = F.octet_length(text).cast("long").alias("n_bytes")
     rows = docs.select("doc_id", n_bytes, F.make_valid_utf8(text).alias("text"))
-    return map_columns(rows, ["text"], count, "n_tokens long", batch_bytes)
+    return map_columns(
+        rows, ["text"], lambda texts: [counter.value.count(texts)], "n_tokens long", batch_bytes
+    )

@@ -2,25 +2,28 @@
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain, product
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Encoding, Tokenizer
 
 from barcast.llm.batches import as_binaries, as_lists, balanced_spans, offsets_of
 
-_CALL_BYTES = 32 * 2**10
+CALL_BYTES = 32 * 2**10
 
 # Unicode's white space, as a class for Spark's patterns and spelled out.
 _SPACE = r"\x20\t-\r\x85\p{Z}"
 _ASCII_SPACES = b"\t\n\v\f\r "
 _WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 _STOPS = ".,;:!?"
+# SentencePiece writes a space as U+2581, and so takes that character for one too.
+_LONE_SPACE = re.compile(r"(?<=\S)(?<!▁) (?=\S)".encode())
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -65,22 +68,39 @@ def word_views(texts: pa.Array) -> pa.ListArray:
     return as_lists(np.searchsorted(borders, offsets), as_binaries(borders, data).view(pa.string()))
 
 
-def encodes_word_by_word(tokenizer: Tokenizer) -> bool:
-    """Whether ``split_words`` leaves the tokens as they are, tried on every kind of border."""
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+def between_spaces(texts: pa.Array) -> pa.ListArray:
+    """Cut at lone spaces and drop them: SentencePiece puts one back before whatever it encodes."""
+    never_in_utf8 = b"\xff"
+    parts = texts.fill_null("").cast(pa.binary()).to_pylist()
+    marked = pa.array([_LONE_SPACE.sub(never_in_utf8, part) for part in parts], pa.binary())
+    return pc.split_pattern(marked, never_in_utf8).cast(pa.list_(pa.string()))
+
+
+def keeps_tokens(
+    cut: Callable[[pa.Array], pa.ListArray],
+    ids: Callable[[str], list[int]],
+    special: Sequence[str] = (),
+) -> bool:
+    """Whether the parts that ``cut`` makes have the ``ids`` of the whole, at any kind of border."""
     kinds = ("word", "É", "12", ".", ")", "'s", " ", "\n", "\xa0")
     probes = ["".join(parts) for parts in product(kinds, repeat=3)]
-    probes += [f"a{kind}{token}{kind}a" for token in added for kind in kinds]
+    probes += [f"a{kind}{token}{kind}a" for token in special for kind in kinds]
+    split = cut(pa.array(probes)).to_pylist()
+    return all(ids(text) == [*chain(*map(ids, parts))] for text, parts in zip(probes, split))
+
+
+def encodes_word_by_word(tokenizer: Tokenizer) -> bool:
+    """Whether ``split_words`` leaves the tokens as they are."""
 
     def ids(text: str) -> list[int]:
         return tokenizer.encode(text, add_special_tokens=False).ids
 
-    split = word_views(pa.array(probes)).to_pylist()
-    return all(ids(text) == [*chain(*map(ids, words))] for text, words in zip(probes, split))
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    return keeps_tokens(word_views, ids, added)
 
 
 def encodings(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[Encoding]:
     """Encode in calls of equal bytes: an encoding is a hundred times as large as its text."""
-    for span in balanced_spans([texts], _CALL_BYTES):
+    for span in balanced_spans([texts], CALL_BYTES):
         batch = texts[span].to_numpy(zero_copy_only=False).tolist()
         yield from tokenizer.encode_batch_fast(batch, add_special_tokens=False)
