@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 
 BATCH_BYTES = 4 * 2**20
 
+# Spark's own default of 64 MB is held outside the heap by the JVM and again by each Python worker.
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**20
+
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs starts, and last where they end."""
@@ -50,6 +53,19 @@ def balanced_spans(columns: Sequence[pa.Array], batch_bytes: int) -> Iterator[sl
     return (slice(start, end) for start, end in pairwise(cuts.tolist()))
 
 
+def _gathered(batches: Iterator[pa.RecordBatch], batch_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches for as long as they stay within ``batch_bytes``."""
+    held, size = [], 0
+    for batch in batches:
+        if held and size + batch.nbytes > batch_bytes:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+        held.append(batch)
+        size += batch.nbytes
+    if held:
+        yield pa.concat_batches(held)
+
+
 def release_memory() -> None:
     """Hand freed memory back to the system; a reused worker would otherwise keep its peak."""
     pa.default_memory_pool().release_unused()
@@ -66,15 +82,18 @@ def map_columns(
 ) -> DataFrame:
     """Replace the columns ``inputs`` by those that ``function`` makes of them, row for row.
 
-    ``outputs`` is their schema in DDL. Working memory follows ``batch_bytes`` and the longest row,
-    not the number of rows that Spark sends at once.
+    ``outputs`` is their schema in DDL. Working memory follows ``batch_bytes`` and the longest row.
+    To that end a session that names no size for Arrow transfers is given a small one. Spark reads
+    it only when the result is computed, so it stays set.
     """
+    if rows.sparkSession.conf.get(_TRANSFER_SETTING, None) is None:
+        rows.sparkSession.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
     carried = [field for field in rows.schema if field.name not in inputs]
     schema = StructType([*carried, *StructType.fromDDL(outputs)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_memory()
-        for batch in batches:
+        for batch in _gathered(batches, batch_bytes):
             for span in balanced_spans([batch[name] for name in inputs], batch_bytes):
                 made = function(*(batch[name][span] for name in inputs))
                 kept = [batch[field.name][span] for field in carried]
