@@ -133,7 +133,10 @@ def _occurrences(matched: DataFrame, prefixes: DataFrame, size: int) -> DataFram
     return fitting.where(same_words).select("doc", "start", "window")
 
 
-def _judged(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+def _search(
+    docs: DataFrame, benchmark: DataFrame, overlap: Overlap
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's word count, the windows' occurrences, and those once per ``item_id``."""
     texts = docs.select(row_key("doc_id", "text").alias("doc"), "text")
     windows = checkpoint(_windows(benchmark, overlap.window))
     widths = windows.selectExpr("collect_set(size(window) - size(tokens) + 1)").first()[0]
@@ -142,21 +145,21 @@ def _judged(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFram
     prefixes = checkpoint(_prefixes(windows, census))
     matched = _scan(texts, prefixes, widths, with_words=True)
     occurrences = checkpoint(_occurrences(matched, prefixes, overlap.window))
+    sources = _join_benchmark(occurrences, windows.select("window", "item_id"), "window")
+    return census.select("doc", "n_words"), occurrences, sources
+
 
+def _judged(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    lengths, occurrences, sources = _search(docs, benchmark, overlap)
     hit_words = occurrences.selectExpr("doc", "explode(sequence(start, start + size(window) - 1))")
     hits = hit_words.distinct().groupBy("doc").count()
-    sources = _join_benchmark(occurrences, windows.select("window", "item_id"), "window")
     items = sources.groupBy("doc").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
-    return (
-        census.select("doc", "n_words")
-        .join(never_broadcast(hits.join(items, "doc")), "doc", "left")
-        .selectExpr(
-            "doc",
-            "n_words",
-            "coalesce(count, 0) AS n_hit",
-            "coalesce(items, array()) AS item_ids",
-            f"n_hit > 0 AND 100 * n_hit >= {overlap.percent} * n_words AS contaminated",
-        )
+    return lengths.join(never_broadcast(hits.join(items, "doc")), "doc", "left").selectExpr(
+        "doc",
+        "n_words",
+        "coalesce(count, 0) AS n_hit",
+        "coalesce(items, array()) AS item_ids",
+        f"n_hit > 0 AND 100 * n_hit >= {overlap.percent} * n_words AS contaminated",
     )
 
 
@@ -176,6 +179,33 @@ def find_contamination(
     return judged.selectExpr("doc.id AS doc_id", "* EXCEPT (doc)")
 
 
+def find_passages(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+    """The evidence behind ``find_contamination``: a row per stretch of a text that an item covers.
+
+    Windows of one ``item_id`` that overlap or touch are one stretch. ``start`` and ``end`` count
+    the words of ``doc_id`` from 0, the end excluded, and ``passage`` spells them as they were
+    compared. Texts without a hit, null ones included, have no row. Repeated rows are reported once,
+    and items without an id count as one.
+    """
+    _, _, sources = _search(docs, benchmark, overlap)
+    in_order = "PARTITION BY doc, item_id ORDER BY start, size(window)"
+    earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    reached = sources.selectExpr("*", f"max(start + size(window)) OVER ({earlier}) AS reach")
+    numbered = reached.selectExpr(
+        *("doc", "item_id", "start"),
+        f"count_if(start > reach) OVER ({in_order}) AS stretch",
+        "slice(window, greatest(reach - start, 0) + 1, size(window)) AS fresh",
+    )
+    words = F.flatten(F.sort_array(F.collect_list(F.struct("start", "fresh"))).fresh)
+    stretches = numbered.groupBy("doc", "item_id", "stretch").agg(
+        F.min("start").alias("start"), words.alias("words")
+    )
+    return stretches.selectExpr(
+        *("doc.id AS doc_id", "item_id", "start", "start + size(words) AS end"),
+        "array_join(words, ' ') AS passage",
+    )
+
+
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:

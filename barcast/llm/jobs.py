@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.llm import bpe, quality_rules
-from barcast.llm.contamination import find_contamination
+from barcast.llm.contamination import find_contamination, find_passages
 from barcast.llm.near_duplicates import find_near_duplicates
 from barcast.llm.page_text import extract_main_text
 from barcast.llm.quotations import build_chats
-from barcast.llm.sharding import assign_shards, shard_of
+from barcast.llm.sharding import assign_shards, shard_of, write_shards
 from barcast.llm.shared_lines import deduplicate_lines
 from barcast.llm.token_counts import count_tokens
 from barcast.llm.tokenizer_files import tokenizer_path
 from barcast.llm.url_rules import judge_urls
+from barcast.session import new_folder
 
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 ENCODING_TOKENIZER = "byte_bpe_50k.json"
@@ -111,6 +112,20 @@ def shard_manifest(spark: SparkSession, data_dir: str, *, shards: int = 16) -> D
     return assign_shards(records, shards).select(*records.columns, "shard", "slot", grown)
 
 
+def export_document_shards(
+    spark: SparkSession, data_dir: str, *, shards: int = 16, shard_dir: str | None = None
+) -> DataFrame:
+    """Write the documents as shards, and count the rows and text bytes that each one holds.
+
+    ``shard_dir`` must be new; by default it lies in the shared folder.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    written = write_shards(docs, shard_dir or new_folder(spark, "shards"), shards)
+    return written.groupBy("shard").agg(
+        F.expr("count(*) AS n_documents"), F.expr("coalesce(sum(octet_length(text)), 0) AS n_bytes")
+    )
+
+
 def round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each text: the token count, digests of both results, and the ``tokens``."""
     path = tokenizer_path(ENCODING_TOKENIZER, tokenizer_dir)
@@ -141,6 +156,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage that a document shares with a benchmark item, and where it stands."""
+    docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_passages(docs, items)
+
+
 def line_deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the blocks of lines that earlier documents hold."""
     return deduplicate_lines(read_corpus_table(spark, data_dir, "documents"))

@@ -49,13 +49,16 @@ def shard_of(key: str, shards: int) -> Column:
 
 
 def assign_shards(
-    rows: DataFrame, shards: int, key: str = "doc_id", row_id: str = "doc_id"
+    rows: DataFrame, shards: int, key: str = "doc_id", row_id: str = "doc_id", ranged: bool = False
 ) -> DataFrame:
     """Add or replace ``shard`` and ``slot``, the row's place in its shard, gapless from 0.
 
     Slots follow a hash of ``row_id``, so each shard is a reproducible shuffle. They are counted in
     blocks of that hash, so no task sorts a whole shard, however many rows share one ``key``. Rows
     with the same or a null id get consecutive slots, in the order of their contents' hash.
+
+    With ``ranged``, the partitions hold rising ranges of shards and slots. Finding their borders
+    takes one more scan, but no further shuffle.
     """
     blocks = max(_BLOCKS // shards, 1)
     block, before = unused_name(rows, "block"), unused_name(rows, "before")
@@ -66,6 +69,9 @@ def assign_shards(
     so_far = F.sum("count").over(Window.partitionBy("shard").orderBy(block))
     sizes = placed.groupBy("shard", block).count()
     starts = sizes.select("shard", block, (so_far - F.col("count")).alias(before))
+    if ranged:
+        # There is one start per block, however many rows there are.
+        placed, starts = placed.repartitionByRange("shard", block), F.broadcast(starts)
     contents = F.xxhash64(F.to_json(F.struct("*")))
     in_block = Window.partitionBy("shard", block).orderBy(order, contents)
     slotted = placed.join(starts, ["shard", block]).withColumn(
@@ -74,6 +80,21 @@ def assign_shards(
     return slotted.drop(block, before)
 
 
+def write_shards(
+    rows: DataFrame, path: str, shards: int, key: str = "doc_id", row_id: str = "doc_id"
+) -> DataFrame:
+    """Write ``assign_shards`` to the new folder ``path`` as Parquet, and return it read back.
+
+    Each shard is a folder ``shard=<number>`` that many tasks may fill; its files, taken by name,
+    hold its rows in slot order. Every row is written, nulls and repeats too. A shard without rows
+    has no folder, and a ``path`` that exists is refused.
+    """
+    placed = assign_shards(rows, shards, key, row_id, ranged=True)
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    written = rows.sparkSession.read.schema(placed.schema).parquet(path)
+    return written.selectExpr("shard", "slot", "* EXCEPT (shard, slot)")
+
+
 def moves(rows: DataFrame, shards: int, grown: int, key: str = "doc_id") -> DataFrame:
     """The rows that move when ``shards`` become ``grown``, with ``shard`` and ``grown_shard``."""
     both = rows.withColumns({"shard": shard_of(key, shards), "grown_shard": shard_of(key, grown)})

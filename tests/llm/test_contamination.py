@@ -1,12 +1,13 @@
 import hashlib
 import re
 from collections import defaultdict
+from itertools import batched, product
 
 import pyarrow as pa
 import pytest
 
 from barcast.llm import contamination, frames, jobs
-from barcast.llm.contamination import drop_contaminated, find_contamination
+from barcast.llm.contamination import drop_contaminated, find_contamination, find_passages
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_rows,
@@ -96,3 +97,21 @@ def test_only_contaminated_rows_go(spark, items):
     rows = [*enumerate(TEXTS), (0, "same id but clean"), (None, TEXTS[0]), (20, None)]
     clean = [row for row, judged in zip(rows, brute_force(rows, items)) if not judged[-1]]
     assert_rows(drop_contaminated(documents(spark, rows), benchmark(spark, items)), clean)
+
+
+def passages_by_brute_force(rows, items):
+    for (doc_id, text), (item_id, item) in product(set(rows), set(items)):
+        words, asked = words_of(text), words_of(item)
+        size = min(len(asked), 13)
+        windows = {asked[start : start + size] for start in range(len(asked) - size + 1)}
+        starts = [start for start in range(len(words)) if words[start : start + size] in windows]
+        hit = {start + step for start in starts for step in range(size)}
+        for start, end in batched(sorted(hit ^ {place + 1 for place in hit}), 2):
+            yield doc_id, item_id, start, end, b" ".join(words[start:end]).decode()
+
+
+def test_passages_are_the_stretches_that_each_item_covers(spark):
+    apart = " ".join([*QUESTION[:15], "aside", *QUESTION[20:], "one one and one"])
+    rows = [*with_odd_rows([*TEXTS, apart, *ODD_TEXTS]), (0, TEXTS[0]), (None, TEXTS[2])]
+    result = find_passages(documents(spark, rows), benchmark(spark, ITEMS))
+    assert_rows(result, passages_by_brute_force(rows, ITEMS))
