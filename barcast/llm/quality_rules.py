@@ -75,37 +75,63 @@ CIVIL_PROSE = Policy("v3", (*PROSE.fatal, "abusive"), PROSE.minor)
 POLICIES = (BASE, PROSE, CIVIL_PROSE)
 
 
+def _window_hashes(words: Column) -> Column:
+    """A hash of every window, in order. Each pass joins two runs into one up to twice as long."""
+
+    def joined(runs: Column, step: int) -> Column:
+        def paired(known: Column) -> Column:
+            ahead = F.slice(known, step + 1, F.size(known))
+            return F.zip_with(known, ahead, lambda first, second: F.xxhash64(first, second))
+
+        return let(runs, paired)
+
+    runs, width = words, 1
+    while step := min(width, REPEAT_WINDOW - width):
+        runs, width = joined(runs, step), width + step
+    return F.slice(runs, 1, F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0)))
+
+
+def _twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their ``key`` with another; they must sort by that key first."""
+
+    def beside_an_equal(ordered: Column) -> Column:
+        def has_twin(one: Column, place: Column) -> Column:
+            return key(one).isin(key(F.get(ordered, place - 1)), key(F.get(ordered, place + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(items), beside_an_equal)
+
+
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a window that occurs twice or more.
 
-    Most texts have no such window, which distinct hashes prove without sorting.
+    Most texts have no such window, which distinct hashes prove without sorting. In the others, only
+    the windows whose hashes agree are spelled out and compared.
     """
-    count = F.size(words) - (REPEAT_WINDOW - 1)
-    starts = F.sequence(F.lit(1), count)
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, REPEAT_WINDOW)))
-
-    def window(start: Column) -> Column:
-        text = F.array_join(F.slice(words, start, REPEAT_WINDOW), " ")
-        return F.struct(text.alias("text"), start.alias("start"))
 
-    def starts_of_twins(ordered: Column) -> Column:
-        def has_twin(one: Column, place: Column) -> Column:
-            return one.text.isin(F.get(ordered, place - 1).text, F.get(ordered, place + 1).text)
+    def tag(window_hash: Column, start: Column) -> Column:
+        """Half the hash and the start in one number, which sorts much faster than a struct."""
+        return F.shiftleft(window_hash, 32) + start
 
-        return F.sort_array(F.filter(ordered, has_twin).start)
+    def window(tagged: Column) -> Column:
+        start = tagged.bitwiseAND(2**32 - 1).cast("int")
+        text = F.array_join(F.slice(words, start + 1, REPEAT_WINDOW), " ")
+        return F.struct(text.alias("text"), start.alias("start"))
 
-    def covered(begins: Column) -> Column:
+    def covered(starts: Column) -> Column:
         def fresh(start: Column, place: Column) -> Column:
-            return F.least(F.lit(REPEAT_WINDOW), F.get(begins, place + 1) - start)
+            return F.least(F.lit(REPEAT_WINDOW), F.get(starts, place + 1) - start)
 
-        return F.aggregate(F.transform(begins, fresh), F.lit(0), lambda total, more: total + more)
+        return F.aggregate(F.transform(starts, fresh), F.lit(0), lambda total, more: total + more)
 
-    repeated = let(F.sort_array(F.transform(starts, window)), starts_of_twins)
-    return (
-        F.when(count < 2, 0)
-        .when(F.size(F.array_distinct(hashes)) == count, 0)
-        .otherwise(let(repeated, covered))
-    )
+    def counted(hashes: Column) -> Column:
+        suspects = _twins(F.transform(hashes, tag), lambda tagged: F.shiftright(tagged, 32))
+        repeated = _twins(F.transform(suspects, window), lambda one: one.text)
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, 0).otherwise(let(F.sort_array(repeated.start), covered))
+
+    return let(_window_hashes(words), counted)
 
 
 def measure(text: Column, insults: Sequence[str] = INSULTS) -> Column:
