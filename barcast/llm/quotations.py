@@ -16,7 +16,9 @@ from barcast.session import checkpoint
 from barcast.settings import require_positive
 
 MESSAGES_PER_PART = 1000
-_MARKS = r"^[ \t>]*+"
+_MARKS = " \t>"
+# Any white space but a lone blank, which is by far the most common and needs no replacing.
+_ODD_SPACE = r"(?U)\s(?:\s++|(?<! ))"
 # How mail and forum software introduces a quotation, in English, German, French and Spanish.
 _ATTRIBUTION = r"(?:wrote|writes|said|schrieb[^:]{0,80}|a écrit|escribió) ?:$"
 
@@ -25,10 +27,11 @@ def _lines(text: Column) -> Column:
     """Each line's ``raw`` text, quote ``level`` and ``normal`` form, without attribution lines."""
 
     def parse(line: Column) -> Column:
-        body = F.regexp_replace(F.regexp_replace(line, _MARKS, ""), r"(?U)\s+", " ")
+        body = F.regexp_replace(F.ltrim(line, F.lit(_MARKS)), _ODD_SPACE, " ")
+        marks = F.regexp_count(F.regexp_extract(line, f"^[{_MARKS}]*+", 0), F.lit(">"))
         return F.struct(
             line.alias("raw"),
-            F.regexp_count(F.regexp_extract(line, _MARKS, 0), F.lit(">")).alias("level"),
+            F.when(line.contains(">"), marks).otherwise(0).alias("level"),
             F.lower(F.trim(body)).alias("normal"),
         )
 
