@@ -1,7 +1,7 @@
 """Line deduplication by pairwise alignment.
 
-Every stretch of lines that earlier documents also hold names one partner: the first holder of its
-rarest line. The pair is aligned by patience diff, and the common blocks leave the later document.
+Every stretch of lines that earlier documents also hold names one partner: the first to hold all of
+it. The pair is aligned by patience diff, and the common blocks leave the later document.
 So a passage that a million documents share makes a million pairs, not their square, and no
 frequency limit lets it through. Only line hashes are shuffled until the deletions are applied.
 """
@@ -11,7 +11,7 @@ from functools import partial
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barcast.functions.columns import exprs, let
@@ -46,33 +46,66 @@ def _outlines(docs: DataFrame) -> DataFrame:
     return named.select(row_key("doc_id", "text").alias("doc"), lines).dropDuplicates(["doc"])
 
 
-def _overlaps(outlines: DataFrame, min_chars: int) -> DataFrame:
-    """Pairs of a ``doc`` and an earlier ``partner``, with the places of the lines that tie them."""
+def _stretches(outlines: DataFrame, min_chars: int) -> DataFrame:
+    """Per ``doc``, each stretch of shared lines: its ``hash``, first ``place`` and line ``span``.
+
+    A stretch is the fewest lines with ``min_chars`` characters that start or end at a line, so
+    every block of that size is covered by the stretches inside it. Two adjacent lines of that size
+    are one as well, for the blank lines between them; if there are none, its ``span`` is null.
+    """
     lines = outlines.selectExpr("doc", "posexplode(lines) AS (place, line)")
-    counted = with_group_facts(
-        lines.select("doc", "place", "line.hash", "line.chars"),
+    shared = with_group_facts(
+        lines.select("doc", "place", "line.*"),
         "hash",
         "doc",
-        "copies > 1",
-        copies="count(*)",
-        origin="min(struct(doc, place))",
+        "is_shared",
+        is_shared="min(doc.id) < max(doc.id)",
     )
     in_order = Window.partitionBy("doc").orderBy("place")
-    seen = counted.where("origin.doc.id < doc.id").select(
-        "doc",
-        "chars",
-        F.struct("copies", "origin", "place").alias("tie"),
+    placed = shared.select(
+        "*",
         (F.col("place") - F.row_number().over(in_order)).alias("run"),
-        (F.sum("chars").over(in_order) - F.col("chars")).alias("offset"),
+        (F.sum("chars").over(in_order) - F.col("chars")).alias("start"),
+        F.sum("chars").over(in_order).alias("stop"),
+    )
+
+    def stretch(frame: WindowSpec) -> Column:
+        top, bottom = (end("number").over(frame) for end in (F.min, F.max))
+        described = F.struct(
+            F.xxhash64(F.collect_list("hash").over(frame)).alias("hash"),
+            F.min("place").over(frame).alias("place"),
+            F.struct(top.alias("top"), bottom.alias("bottom")).alias("span"),
+        )
+        return F.when(F.sum("chars").over(frame) >= min_chars, described)
+
+    in_run = Window.partitionBy("doc", "run")
+    framed = placed.select(
+        "doc",
+        stretch(in_run.orderBy("start").rangeBetween(0, min_chars - 1)).alias("ahead"),
+        stretch(in_run.orderBy("start").rowsBetween(0, 1)).alias("pair"),
+        stretch(in_run.orderBy("stop").rangeBetween(1 - min_chars, 0)).alias("behind"),
     )
-    stretch = Window.partitionBy("doc", "run").orderBy("offset").rangeBetween(0, min_chars - 1)
-    rarest = seen.select(
-        "doc", F.min("tie").over(stretch).alias("tie"), F.sum("chars").over(stretch).alias("chars")
+    span = framed.pair.span
+    pair = framed.pair.withField("span", F.when(span.bottom > span.top + 1, span))
+    kinds = F.array_distinct(F.array_compact(F.array("ahead", "behind", pair)))
+    return framed.select("doc", F.inline(kinds))
+
+
+def _overlaps(outlines: DataFrame, min_chars: int) -> DataFrame:
+    """Pairs of a ``doc`` and an earlier ``partner``, with the places and lines that tie them."""
+    traced = with_group_facts(
+        _stretches(outlines, min_chars),
+        "hash",
+        "doc",
+        "origin.doc.id < latest",
+        origin="min(struct(doc, place))",
+        latest="max(doc.id)",
     )
-    ties = rarest.where(F.col("chars") >= min_chars).select("doc", "tie.place", "tie.origin")
+    ties = traced.where("origin.doc.id < doc.id AND span IS NOT NULL")
     return ties.groupBy("doc", F.col("origin.doc").alias("partner")).agg(
         *exprs("min(place) AS first", "max(place) AS last"),
         *exprs("min(origin.place) AS their_first", "max(origin.place) AS their_last"),
+        F.expr("array_distinct(flatten(collect_list(sequence(span.top, span.bottom)))) AS tied"),
     )
 
 
@@ -112,7 +145,8 @@ def find_shared_blocks(docs: DataFrame, min_chars: int = MIN_BLOCK_CHARS) -> Dat
 
     A pair is aligned from ``min_chars`` lines before its first tie to as many after its last. Any
     stretch further out has named a partner of its own, so nothing is lost, and a long document is
-    not sent whole to everyone that shares a line with it.
+    not sent whole to everyone that shares a line with it. The stretches that tie a pair go even
+    where the diff matches their lines with other copies in the partner.
     """
     require_positive(min_chars=min_chars)
 
@@ -125,6 +159,7 @@ def find_shared_blocks(docs: DataFrame, min_chars: int = MIN_BLOCK_CHARS) -> Dat
     pairs = ours.selectExpr(
         "doc",
         "partner",
+        "tied",
         f"{around('lines', 'first', 'last')} AS ours",
         "their_first",
         "greatest(their_last, their_first + last - first) AS their_last",
@@ -133,12 +168,13 @@ def find_shared_blocks(docs: DataFrame, min_chars: int = MIN_BLOCK_CHARS) -> Dat
     sides = salted_join(checkpoint(pairs), partners, "partner", "doc").selectExpr(
         "doc",
         "partner.id AS source",
+        "tied",
         *("ours.hash", "ours.chars", "ours.number"),
         f"{around('lines', 'their_first', 'their_last')}.hash AS theirs",
     )
     align = partial(_deletions, min_chars=min_chars)
     aligned = map_columns(sides, ["hash", "chars", "number", "theirs"], align, "deleted array<int>")
-    lines = aligned.selectExpr("doc", "source", "explode(deleted) AS line")
+    lines = aligned.selectExpr("doc", "source", "explode(array_union(deleted, tied)) AS line")
     return lines.groupBy("doc").agg(
         F.sort_array(F.collect_set("line")).alias("deleted"),
         F.sort_array(F.collect_set("source")).alias("sources"),
