@@ -6,17 +6,20 @@ that differencing cannot know: adverts, menus and comments that change from page
 they are not shared, and the paragraphs of a declared article stay although they are.
 """
 
+from collections.abc import Iterator
+from functools import reduce
 from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barcast.functions.columns import exprs
 from barcast.llm.alignment import longest_common_subsequence
 from barcast.llm.batches import map_columns
-from barcast.llm.frames import broadcast_if_small, row_key, stored
+from barcast.llm.frames import broadcast_if_small, row_key, salted_join, stored
 from barcast.llm.html_lines import Line, read_lines
-from barcast.operators.skew import never_broadcast, with_previous_in_blocks
+from barcast.operators.skew import never_broadcast, with_global_rank, with_previous_in_blocks
 from barcast.session import checkpoint
 
 COPY_SHARE = 0.9
@@ -27,17 +30,22 @@ def _parse(pages: pa.Array) -> list[pa.Array]:
     return [pa.array([read_lines(html) for html in pages.to_pylist()], pa.list_(line_type))]
 
 
-def _neighbours(parsed: DataFrame) -> DataFrame:
-    """Each ``page`` beside the ``other`` pages before and after it in its host's path order."""
+def _located(parsed: DataFrame) -> DataFrame:
+    """Each ``page`` that has a ``host``, once, with its ``path``."""
     located = parsed.select(
         "page",
         F.lower(F.regexp_extract("url", "://([^/?#]*)", 1)).alias("host"),
         F.regexp_extract("url", "://[^/?#]*([^#]*)", 1).alias("path"),
-    ).where("host != ''")
+    )
+    return located.where("host != ''").distinct()
+
+
+def _neighbours(located: DataFrame) -> DataFrame:
+    """Each ``page`` beside the ``other`` pages before and after it in its host's path order."""
     chained = with_previous_in_blocks(located, ["host"], ["path", "page"], ["page", "path"])
     both_ways = "struct(page, previous.page AS other), struct(previous.page AS page, page AS other)"
     return chained.where("previous IS NOT NULL").selectExpr(
-        f"inline(array({both_ways}))", "array(path, previous.path) AS paths"
+        "page AS later", f"inline(array({both_ways}))", "array(path, previous.path) AS paths"
     )
 
 
@@ -50,6 +58,63 @@ def _align(paths: pa.Array, ours: pa.Array, theirs: pa.Array) -> list[pa.Array]:
     ]
 
 
+def _compared(pairs: DataFrame, outlines: DataFrame, copy_share: float) -> DataFrame:
+    """Add to each pair its ``nearness``, the lines ``shared``, and whether the page ``differs``."""
+    sides = pairs.join(outlines, "page")
+    aligned = map_columns(
+        sides, ["paths", "ours", "theirs"], _align, "nearness int, shared array<int>"
+    )
+    shared_size = "aggregate(shared, 0L, (total, place) -> total + sizes[place])"
+    whole_size = "aggregate(sizes, 0L, (total, size) -> total + size)"
+    differs = f"{shared_size} < {copy_share} * {whole_size} AS differs"
+    return checkpoint(aligned.where(f"{whole_size} > 0").selectExpr("*", differs).drop("sizes"))
+
+
+def _with_runs(located: DataFrame, adjacent: DataFrame) -> DataFrame:
+    """Add ``run``, which counts up in path order but for adjacent copies of each other."""
+    mutual = adjacent.where("NOT differs").groupBy("later").count().where("count = 2")
+    placed = with_global_rank(located, ["host", "path", "page"]).withColumnRenamed("rank", "place")
+    follows = mutual.selectExpr("later AS page", "true AS follows")
+    marked = checkpoint(placed.join(follows, "page", "left"))
+    heads = with_global_rank(marked.where("follows IS NULL"), ["place"])
+    followers = with_global_rank(marked.where("follows"), ["place"])
+    run = "if(follows, place - rank, rank) AS run"
+    return checkpoint(heads.unionByName(followers).selectExpr(*located.columns, run))
+
+
+def _nearest(compared: DataFrame) -> DataFrame:
+    """Per ``page``: the ``nearest`` that differs from it, or null, and whether it ``met_copy``."""
+    nearest = "max(struct(-distance, nearness, other, shared)) FILTER (WHERE differs) AS nearest"
+    return compared.groupBy("page").agg(*exprs(nearest, "bool_or(NOT differs) AS met_copy"))
+
+
+def _nearest_past_runs(
+    seeking: DataFrame, runs: DataFrame, outlines: DataFrame, copy_share: float
+) -> Iterator[DataFrame]:
+    """``_nearest`` for the pages ``seeking``, among the facing ends of the runs around their own.
+
+    A page that meets only copies looks twice as far each time, until its host has no more runs.
+    """
+    both = "struct(1 AS side, min(struct(path, page)) AS edge)"
+    both += ", struct(-1 AS side, max(struct(path, page)) AS edge)"
+    ends = runs.groupBy("host", "run").agg(F.expr(f"inline(array({both}))"))
+    ends = ends.selectExpr("struct(host, run, side) AS target", "edge.*").join(outlines, "page")
+    ends = ends.selectExpr("target", "page AS other", "path AS their_path", "ours AS theirs")
+    reach = 1
+    while not seeking.isEmpty():
+        steps = seeking.select("page").join(runs, "page")
+        steps = steps.selectExpr("*", f"explode(sequence({reach}, {2 * reach - 1})) AS distance")
+        aimed = steps.selectExpr("*", "explode(array(-1, 1)) AS side").selectExpr(
+            "page", "path", "distance", "struct(host, run + side * distance AS run, side) AS target"
+        )
+        pairs = salted_join(aimed, ends, "target", "page").selectExpr(
+            "page", "other", "distance", "theirs", "array(path, their_path) AS paths"
+        )
+        found = _nearest(_compared(pairs, outlines, copy_share))
+        yield found.where("nearest IS NOT NULL")
+        seeking, reach = found.where("nearest IS NULL"), 2 * reach
+
+
 def _shared_lines(parsed: DataFrame, copy_share: float) -> DataFrame:
     """Per ``page``: the nearest neighbour that is not a copy of it, and the lines ``shared``."""
     outlines = parsed.selectExpr(
@@ -59,15 +124,13 @@ def _shared_lines(parsed: DataFrame, copy_share: float) -> DataFrame:
     )
     outlines = never_broadcast(checkpoint(outlines.dropDuplicates(["page"])))
     others = outlines.selectExpr("page AS other", "ours AS theirs")
-    pairs = _neighbours(parsed).join(others, "other").join(outlines, "page")
-    aligned = map_columns(
-        pairs, ["paths", "ours", "theirs"], _align, "nearness int, shared array<int>"
-    )
-    shared_size = "aggregate(shared, 0L, (total, place) -> total + sizes[place])"
-    whole_size = "aggregate(sizes, 0L, (total, size) -> total + size)"
-    nearest = F.expr("max(struct(nearness, other, shared)) AS nearest")
-    differing = aligned.where(f"{shared_size} < {copy_share} * {whole_size}")
-    chosen = differing.groupBy("page").agg(nearest)
+    located = checkpoint(_located(parsed))
+    adjacent = _compared(_neighbours(located).join(others, "other"), outlines, copy_share)
+    found = _nearest(adjacent.withColumn("distance", F.lit(1)))
+    chosen, seeking = found.where("NOT met_copy"), found.where("met_copy")
+    if not seeking.isEmpty():
+        further = _nearest_past_runs(seeking, _with_runs(located, adjacent), outlines, copy_share)
+        chosen = reduce(DataFrame.unionByName, further, chosen)
     return chosen.selectExpr("page", "nearest.other.id AS neighbour_id", "nearest.shared")
 
 
@@ -76,8 +139,9 @@ def extract_main_text(pages: DataFrame, copy_share: float = COPY_SHARE) -> DataF
 
     ``neighbour_id`` is the page it was compared with, ``n_shared_lines`` went for being shared, and
     ``n_furniture_lines`` for their markup. A neighbour that holds ``copy_share`` of the page's text
-    is the same article under another URL, and the other neighbour is taken; equally near ones are
-    told apart by id. Without a usable neighbour or a host, markup alone decides.
+    is the same article under another URL. Adjacent copies of each other form a run, whose members
+    all take the nearest page before or after it that is no copy; equally near ones are told apart
+    by id. Without a usable neighbour or a host, markup alone decides.
 
     Null or empty HTML gives the empty text. Repeated rows and null ids each get their row. The HTML
     is parsed once; pairing and aligning move only URLs and line hashes, and a large host is ordered
