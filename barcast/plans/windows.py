@@ -14,7 +14,7 @@ from barcast.operators.series import SYMBOL
 from barcast.operators.serving import answerable_questions, question_windows
 from barcast.operators.windows import expand_windows, segments, window_ends, with_shuffled_batches
 from barcast.schemas import RETURNS, STANDARD_SCORES
-from barcast.session import checkpoint
+from barcast.session import checkpoint, sized_task_count
 from barcast.settings import ANCHORS, BATCH_SIZE, SEED, Sampling
 from barcast.sources.requests import parse_requests
 from barcast.sources.tables import Symbols, read_bars, read_table
@@ -24,6 +24,9 @@ from barcast.store.market import MarketStore
 _PACKED_OPTIONS = {"parquet.block.size": str(16 * 2**20), "parquet.enable.dictionary": "false"}
 # Neighbouring windows repeat each other's bytes. Zstandard finds that; dictionaries would hide it.
 _SPELLED_OUT_OPTIONS = {"compression": "zstd", "parquet.enable.dictionary": "false"}
+# Spelled out, this many bars make up to 64 MB of windows. Their returns also fit the dictionary of
+# one Parquet file, which then stores short references to them instead of every copy.
+_BARS_PER_TASK = 16_000
 
 
 def build_training_windows(
@@ -43,8 +46,8 @@ def build_training_windows(
     On storage, overlapping windows share their rows, and ``expand_windows`` reads them back.
     ``spelled_out`` stores each window by itself instead, which is ``lookback`` times the values.
     """
-    store = MarketStore(spark, store_dir)
-    packed = segments(sample_rows(read_bars(spark, data_dir, symbols), sampling), sampling)
+    store, bars = MarketStore(spark, store_dir), read_bars(spark, data_dir, symbols)
+    packed = segments(sample_rows(bars, sampling), sampling)
     if spelled_out:
         windows = expand_windows(packed)
         return store.publish("training_windows", windows, ["split"], options=_SPELLED_OUT_OPTIONS)
@@ -59,7 +62,9 @@ def forecast_windows(
 
     Each split gives up its last ``horizon`` rows, whose targets would belong to a later period.
     """
-    samples = sample_rows(read_bars(spark, data_dir, symbols), sampling)
+    bars = read_bars(spark, data_dir, symbols)
+    spread = bars.repartition(sized_task_count(bars, _BARS_PER_TASK), "symbol")
+    samples = sample_rows(spread, sampling)
     shortened = samples.withColumn("split_rows", samples["split_rows"] - sampling.horizon)
     packed = segments(shortened.where("row_no < split_rows"), sampling)
     return expand_windows(packed, flat=True).drop("window_no")
