@@ -52,7 +52,8 @@ def build_training_windows(
         windows = expand_windows(packed)
         return store.publish("training_windows", windows, ["split"], options=_SPELLED_OUT_OPTIONS)
     written = store.publish("training_windows", packed, ["split"], options=_PACKED_OPTIONS)
-    return expand_windows(written)
+    n_tasks = sized_task_count(bars, _BARS_PER_TASK)
+    return expand_windows(written.repartition(n_tasks, "symbol", "split", "first_window"))
 
 
 def forecast_windows(

@@ -78,3 +78,8 @@ def largest_partition_share(spark, folder, job):
 def test_flat_windows_come_in_more_partitions_for_more_bars(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(windows, "_BARS_PER_TASK", 80)
     assert largest_partition_share(spark, tmp_path, windows.forecast_windows) < 0.08
+
+
+def test_written_windows_come_in_more_partitions_for_more_bars(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(windows, "_BARS_PER_TASK", 80)
+    assert largest_partition_share(spark, tmp_path, windows.build_training_windows) < 0.08
