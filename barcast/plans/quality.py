@@ -17,11 +17,15 @@ from barcast.operators.validation import (
     with_tidy_company,
 )
 from barcast.schemas import BAR_KEY, COMPANY_COLUMNS, DAY_COUNTS, MEASURES, PREDICTION_KEY
-from barcast.session import cached, checkpoint, run_together
+from barcast.session import cached, checkpoint, run_together, sized_task_count
 from barcast.sources.tables import read_table
 from barcast.store.loads import set_aside
 from barcast.store.market import MarketStore
 
+# Nearly every key is different, so a task's hash tables hold all the rows that it gets.
+_KEYS_PER_TASK = 250_000
+_ID_SLICES_PER_TASK = 16
+
 
 def _stack(**reports: DataFrame) -> DataFrame:
     """The reports below each other, each headed by the name of the table that it is about."""
@@ -85,14 +89,20 @@ def check_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that different rows of one load share, given by their first and last row ids.
 
-    A row delivered twice is no conflict, and neither is a key with a null in it.
+    A row delivered twice is no conflict, and neither is a key with a null in it. Ids are
+    counted in slices first, so that a key with very many of them does not land in one task.
     """
 
     def conflicts(table: str, *key) -> DataFrame:
         rows = read_table(spark, data_dir, table)
-        keyed = rows.select(rows[0].alias("id"), *key).dropna().distinct()
+        n_tasks = sized_task_count(rows, _KEYS_PER_TASK)
+        keyed = rows.select(rows[0].alias("id"), *key).dropna()
+        names, id_slice = keyed.columns[1:], F.pmod(F.xxhash64("id"), n_tasks * _ID_SLICES_PER_TASK)
+        sliced = keyed.withColumn("id_slice", id_slice).repartition(n_tasks, "id_slice").distinct()
         ids = exprs("min(id) AS first_id", "max(id) AS last_id", "count(*) AS n_ids")
-        shared = keyed.groupBy(keyed.columns[1:]).agg(*ids).where("n_ids > 1")
+        parts = sliced.groupBy("id_slice", *names).agg(*ids).repartition(n_tasks, *names)
+        whole = exprs("min(first_id) AS first_id", "max(last_id) AS last_id", "sum(n_ids) AS n_ids")
+        shared = parts.groupBy(names).agg(*whole).where("n_ids > 1")
         return shared.select("first_id", "last_id", "n_ids")
 
     return _stack(

@@ -90,3 +90,12 @@ def test_the_retry_queue(spark, data_dir):
         ("A", 4, 3, "retry", "compact", 2, True, 3),
         ("B", 1, 0, "not_found", "full", 0, False, None),
     ]
+
+
+def test_key_conflicts_take_more_tasks_for_more_rows(spark, tmp_path, monkeypatch, capsys):
+    feed = [record(n, 1, "HOT" if n < 200 else f"S{n}", 5.0) for n in range(300)]
+    monkeypatch.setattr(quality, "_KEYS_PER_TASK", 4)
+    conflicts = quality.check_unique_keys(spark, write_tables(tmp_path, bar_feed=feed * 2))
+    conflicts.explain()
+    assert capsys.readouterr().out.count(", 150), REPARTITION_BY_NUM") == 2
+    assert tuples(conflicts) == [("bar_feed", 0, 199, 200)]
