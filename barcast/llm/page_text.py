@@ -20,7 +20,6 @@ from barcast.llm.batches import map_columns
 from barcast.llm.frames import broadcast_if_small, row_key, salted_join, stored
 from barcast.llm.html_lines import Line, read_lines
 from barcast.operators.skew import never_broadcast, with_global_rank, with_previous_in_blocks
-from barcast.session import checkpoint
 
 COPY_SHARE = 0.9
 
@@ -67,7 +66,8 @@ def _compared(pairs: DataFrame, outlines: DataFrame, copy_share: float) -> DataF
     shared_size = "aggregate(shared, 0L, (total, place) -> total + sizes[place])"
     whole_size = "aggregate(sizes, 0L, (total, size) -> total + size)"
     differs = f"{shared_size} < {copy_share} * {whole_size} AS differs"
-    return checkpoint(aligned.where(f"{whole_size} > 0").selectExpr("*", differs).drop("sizes"))
+    compared = aligned.where(f"{whole_size} > 0").selectExpr("*", differs).drop("sizes")
+    return stored(compared, "page-pairs")
 
 
 def _with_runs(located: DataFrame, adjacent: DataFrame) -> DataFrame:
@@ -75,11 +75,11 @@ def _with_runs(located: DataFrame, adjacent: DataFrame) -> DataFrame:
     mutual = adjacent.where("NOT differs").groupBy("later").count().where("count = 2")
     placed = with_global_rank(located, ["host", "path", "page"]).withColumnRenamed("rank", "place")
     follows = mutual.selectExpr("later AS page", "true AS follows")
-    marked = checkpoint(placed.join(follows, "page", "left"))
+    marked = stored(placed.join(follows, "page", "left"), "page-places")
     heads = with_global_rank(marked.where("follows IS NULL"), ["place"])
     followers = with_global_rank(marked.where("follows"), ["place"])
     run = "if(follows, place - rank, rank) AS run"
-    return checkpoint(heads.unionByName(followers).selectExpr(*located.columns, run))
+    return stored(heads.unionByName(followers).selectExpr(*located.columns, run), "page-runs")
 
 
 def _nearest(compared: DataFrame) -> DataFrame:
@@ -122,9 +122,9 @@ def _shared_lines(parsed: DataFrame, copy_share: float) -> DataFrame:
         "transform(lines, line -> xxhash64(line.block, line.text)) AS ours",
         "transform(lines, line -> if(line.label = 'furniture', 0, length(line.text))) AS sizes",
     )
-    outlines = never_broadcast(checkpoint(outlines.dropDuplicates(["page"])))
+    outlines = never_broadcast(stored(outlines.dropDuplicates(["page"]), "page-outlines"))
     others = outlines.selectExpr("page AS other", "ours AS theirs")
-    located = checkpoint(_located(parsed))
+    located = stored(_located(parsed), "page-paths")
     adjacent = _compared(_neighbours(located).join(others, "other"), outlines, copy_share)
     found = _nearest(adjacent.withColumn("distance", F.lit(1)))
     chosen, seeking = found.where("NOT met_copy"), found.where("met_copy")
@@ -150,7 +150,7 @@ def extract_main_text(pages: DataFrame, copy_share: float = COPY_SHARE) -> DataF
     keyed = pages.select(row_key("page_id", "url", "html").alias("page"), "url", "html")
     columns = "lines array<struct<text: string, block: string, label: string>>"
     parsed = stored(map_columns(keyed, ["html"], _parse, columns), "page-lines")
-    found = checkpoint(_shared_lines(parsed, copy_share))
+    found = stored(_shared_lines(parsed, copy_share), "page-shared-lines")
     shared = broadcast_if_small(found, "96 + 4 * size(shared)")
     differenced = parsed.join(shared, "page", "left").selectExpr(
         "*",
